@@ -82,3 +82,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/tokoshield/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tokoshield`` importable in Python workers of a local session.
+
+    Jobs with pandas functions (``applyInPandas``, ``mapInPandas``) run code
+    from this package on the workers. A cluster deployment passes the package
+    with ``--py-files`` or installs it; a local session started from anywhere
+    gets a zip of the package added to its context once.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        _SHIPPED.add(id(sc))
+        return
+    package_dir = os.path.dirname(importlib.util.find_spec("tokoshield").origin)
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tokoshield-py-"), "tokoshield.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
