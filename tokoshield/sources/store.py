@@ -69,6 +69,10 @@ class TableStore:
 
     # -- writes -------------------------------------------------------------
     def _writer(self, df: DataFrame, mode: str):
+        if self.partition_by:
+            # One shuffle on the partition columns with adaptive rebalancing:
+            # few files per partition, and a hot day is split across tasks.
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode(mode)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
