@@ -144,6 +144,11 @@ class Bronze:
         """Full load of every source row (the orders load)."""
         return self.load(table, source)
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append a batch as it is; a batch may bring new columns, which
+        older rows then read as null. Existing files are not rewritten."""
+        self.store(table).append(with_created_day(normalize_types(rows)))
+
 
 def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

@@ -13,7 +13,6 @@ checkpoint folder, and return the written table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tokoshield.operators.quality import failure_counts
 from tokoshield.plans import gold, silver
@@ -63,6 +62,23 @@ class Warehouse:
     def write_mart(self, name: str, mart: DataFrame) -> None:
         self.store(name).replace(mart.sortWithinPartitions(*gold.MART_SORT[name]))
 
+    # -- incremental runs -------------------------------------------------------------
+    def extend_dates(self, orders: DataFrame) -> None:
+        """Add unseen order dates to dim_date, keeping every existing date_id."""
+        self.write_dim_date(silver.dim_date_incremental(self.table("dim_date"), orders))
+
+    def add_unseen_orders(self, orders: DataFrame) -> None:
+        """Extend dim_date, then append fact rows for orders not loaded yet,
+        however back-dated; loaded rows are never rewritten."""
+        self.extend_dates(orders)
+        self.append_fact(silver.fact_order_new_rows(orders, self.table("dim_date"),
+                                                    self.table("fact_order")))
+
+    def build_fact(self, orders: DataFrame) -> None:
+        """Full build of dim_date and the fact from ``orders``."""
+        self.write_dim_date(silver.dim_date(orders))
+        self.write_fact(silver.fact_order(orders, self.table("dim_date")))
+
 
 def build_silver(wh: Warehouse, users: DataFrame, products: DataFrame,
                  orders: DataFrame) -> None:
@@ -142,24 +158,6 @@ def run_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.table("dim_date")
 
 
-INCREMENTAL_CUTOFF = "2026-03-01 00:00:00"
-
-
-def _before_cutoff(orders: DataFrame, cutoff: str) -> DataFrame:
-    return orders.filter(F.col("created_at") < F.lit(cutoff).cast("timestamp"))
-
-
-def run_dim_date_incremental(spark: SparkSession, base_dir: str,
-                             cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Build the date dimension from orders before ``cutoff``, then extend it
-    incrementally over all orders, keeping every existing date_id."""
-    _, _, orders = _sources(spark, base_dir)
-    wh = _warehouse(spark, "dim-date-incremental")
-    wh.write_dim_date(silver.dim_date(_before_cutoff(orders, cutoff)))
-    wh.write_dim_date(silver.dim_date_incremental(wh.table("dim_date"), orders))
-    return wh.table("dim_date")
-
-
 def run_dim_payment_method(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the payment-method dimension as a view."""
     _, _, orders = _sources(spark, base_dir)
@@ -190,23 +188,7 @@ def run_fact_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the order fact, partitioned by order day."""
     _, _, orders = _sources(spark, base_dir)
     wh = _warehouse(spark, "fact-order")
-    wh.write_dim_date(silver.dim_date(orders))
-    wh.write_fact(silver.fact_order(orders, wh.table("dim_date")))
-    return wh.table("fact_order")
-
-
-def run_fact_order_incremental(spark: SparkSession, base_dir: str,
-                               cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Build the fact from orders before ``cutoff``, then add every unseen
-    order of the full table without touching loaded rows."""
-    _, _, orders = _sources(spark, base_dir)
-    wh = _warehouse(spark, "fact-order-incremental")
-    first = _before_cutoff(orders, cutoff)
-    wh.write_dim_date(silver.dim_date(first))
-    wh.write_fact(silver.fact_order(first, wh.table("dim_date")))
-    wh.write_dim_date(silver.dim_date_incremental(wh.table("dim_date"), orders))
-    wh.append_fact(silver.fact_order_new_rows(orders, wh.table("dim_date"),
-                                              wh.table("fact_order")))
+    wh.build_fact(orders)
     return wh.table("fact_order")
 
 

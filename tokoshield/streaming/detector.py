@@ -22,15 +22,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tokoshield.operators import admission as adm
 from tokoshield.operators import decode as dec
 from tokoshield.operators.scoring import STORED_ORDER_COLUMNS
 from tokoshield.session import ensure_checkpoint_dir
+from tokoshield.streaming.sinks import BATCH, AppendOnceTable
 
 MESSAGE_SCHEMA = "message_id string, publish_time timestamp, data binary"
-BATCH = "_batch_id"
+STORED_SCHEMA = ", ".join([
+    "order_id string", "user_id bigint", "product_id bigint", "quantity bigint",
+    "amount string", "amount_numeric bigint", "country_code string", "payment_method string",
+    "card_brand string", "card_country string", "bank_code string",
+    "ewallet_provider string", "billing_address string", "status string",
+    "fraud_reasons string", "created_at timestamp", "message_id string",
+    "publish_time timestamp", f"{BATCH} bigint"])
 
 
 def detect(messages: DataFrame, users: DataFrame, products: DataFrame,
@@ -69,48 +75,34 @@ class FraudDetector:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _read(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return None
-
-    def _before(self, table: str, batch_id: int) -> DataFrame | None:
-        df = self._read(table)
-        return None if df is None else df.filter(F.col(BATCH) < batch_id)
-
-    def _append_once(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        existing = self._read(table)
-        if existing is not None and existing.filter(F.col(BATCH) == batch_id).limit(1).count():
-            return   # this batch already wrote here before a restart
-        rows.withColumn(BATCH, F.lit(batch_id).cast("long")) \
-            .write.mode("append").parquet(self.path(table))
+    def table(self, name: str) -> AppendOnceTable:
+        return AppendOnceTable(self.spark, self.path(name))
 
     def stored(self) -> DataFrame | None:
         """Orders stored so far, with their message id and publish time."""
-        return self._read("orders")
+        return self.table("orders").rows()
 
     def rejected(self) -> DataFrame | None:
-        return self._read("rejects")
+        return self.table("rejects").rows()
 
     # -- one micro-batch -------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
         screened = adm.screen(dec.distinct_messages(batch), self.users, self.products) \
             .checkpoint()
-        stored_before = self._before("orders", batch_id)
+        stored_before = self.table("orders").before(batch_id)
         stored_ids = self.stored_orders
         if stored_before is not None:
             stored_ids = stored_ids.unionByName(stored_before.select("order_id"))
         admitted = adm.admit(screened.filter(F.col("reason").isNull()), stored_ids,
-                             self._before("payloads", batch_id)).checkpoint()
-        self._append_once("payloads", admitted.select("order_id", "payload_hash"), batch_id)
-        self._append_once("orders", adm.stored_rows(admitted), batch_id)
+                             self.table("payloads").before(batch_id)).checkpoint()
+        self.table("payloads").append(admitted.select("order_id", "payload_hash"), batch_id)
+        self.table("orders").append(adm.stored_rows(admitted), batch_id)
         refused = adm.rejects(screened, admitted)
-        earlier = self._before("rejects", batch_id)
+        earlier = self.table("rejects").before(batch_id)
         if earlier is not None:
             refused = refused.join(earlier.select("message_id"), "message_id", "left_anti")
-        self._append_once("rejects", refused.dropDuplicates(["message_id"]), batch_id)
+        self.table("rejects").append(refused.dropDuplicates(["message_id"]), batch_id)
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):

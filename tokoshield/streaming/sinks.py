@@ -1,0 +1,54 @@
+"""Idempotent micro-batch sinks for ``foreachBatch``.
+
+``foreachBatch`` runs at least once per batch id: after a failure the same
+batch is replayed. An ``AppendOnceTable`` tags rows with the batch id and
+skips a batch it already holds, so replays add nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BATCH = "_batch_id"
+
+
+class AppendOnceTable:
+    """An append-only Parquet table written at most once per batch id."""
+
+    def __init__(self, spark: SparkSession, path: str,
+                 partition_by: Sequence[str] = ()) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = list(partition_by)
+
+    def read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """Rows written by earlier batches only."""
+        df = self.read()
+        return None if df is None else df.filter(F.col(BATCH) < batch_id)
+
+    def holds(self, batch_id: int) -> bool:
+        df = self.read()
+        return df is not None and df.filter(F.col(BATCH) == batch_id).limit(1).count() > 0
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if self.holds(batch_id):
+            return
+        out = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        writer = out.write.mode("append")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self.path)
+
+    def rows(self, drop_batch: bool = True) -> DataFrame | None:
+        df = self.read()
+        return df.drop(BATCH) if (df is not None and drop_batch) else df
