@@ -119,9 +119,12 @@ class Bronze:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._stores: dict[str, TableStore] = {}
 
     def store(self, table: str) -> TableStore:
-        return TableStore(self.spark, f"{self.root}/{table}", [PARTITION])
+        if table not in self._stores:
+            self._stores[table] = TableStore(self.spark, f"{self.root}/{table}", [PARTITION])
+        return self._stores[table]
 
     def table(self, table: str) -> DataFrame | None:
         return self.store(table).read()

@@ -31,11 +31,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._stores: dict[str, TableStore] = {}
 
     def store(self, model: str) -> TableStore:
-        partition = [silver.FACT_PARTITION] if model == "fact_order" else []
-        layer = "silver" if model in SILVER_MODELS else "gold"
-        return TableStore(self.spark, f"{self.root}/{layer}/{model}", partition)
+        if model not in self._stores:
+            partition = [silver.FACT_PARTITION] if model == "fact_order" else []
+            layer = "silver" if model in SILVER_MODELS else "gold"
+            self._stores[model] = TableStore(self.spark, f"{self.root}/{layer}/{model}",
+                                             partition)
+        return self._stores[model]
 
     def table(self, model: str) -> DataFrame | None:
         if model == "dim_payment_method":
@@ -193,9 +197,13 @@ def run_fact_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _mart_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    users, products, orders = _sources(spark, base_dir)
+    """Build the silver models the mart reads (date dimension, fact and, for
+    the product mart, the product dimension), then write the mart."""
+    _, products, orders = _sources(spark, base_dir)
     wh = _warehouse(spark, name.replace("_", "-"))
-    build_silver(wh, users, products, orders)
+    wh.build_fact(orders)
+    if name == "mart_fraud_by_product":
+        wh.store("dim_products").replace(silver.dim_products(products))
     fact, dates = wh.table("fact_order"), wh.table("dim_date")
     builders = {
         "mart_daily_sales_performance": lambda: gold.mart_daily_sales_performance(fact, dates),

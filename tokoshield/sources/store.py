@@ -35,6 +35,7 @@ class TableStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self._version: int | None = None
 
     # -- versions -----------------------------------------------------------
     def _log_path(self) -> str:
@@ -44,11 +45,16 @@ class TableStore:
         return f"{self.path}/v{version:06d}"
 
     def current_version(self) -> int | None:
+        """Newest committed version; remembered after this store's own
+        commits (one writer per table), read from the log otherwise."""
+        if self._version is not None:
+            return self._version
         try:
             row = self.spark.read.parquet(self._log_path()).agg(F.max("version")).first()
         except AnalysisException:
             return None
-        return None if row is None else row[0]
+        self._version = None if row is None else row[0]
+        return self._version
 
     def _commit(self, version: int, mode: str) -> None:
         (self.spark.range(1)
@@ -83,6 +89,7 @@ class TableStore:
         version = (self.current_version() or 0) + 1
         self._writer(df, "errorifexists").parquet(self._version_path(version))
         self._commit(version, "replace")
+        self._version = version
         return version
 
     def append(self, df: DataFrame) -> int:
