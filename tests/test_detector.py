@@ -149,3 +149,16 @@ def test_stream_with_restart_equals_batch(spark):
     got = sorted(tuple(r) for r in monitor.result().collect())
     want = sorted(tuple(r) for r in mon.hourly_fraud_windows(detector.stored()).collect())
     assert got == want
+
+
+def test_quarantine_reasons_daily_counts(spark):
+    from collections import Counter
+    from tokoshield.streaming.jobs import run_quarantine_reasons_daily
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    _, want_rejects = reference_admission(folder)
+    published = {r["message_id"]: r["publish_time"].date() for r in
+                 pq.read_table(os.path.join(folder, "order_messages.parquet")).to_pylist()}
+    want = Counter((published[m], reason) for m, reason in want_rejects.items())
+    got = {(r.publish_date, r.reason): r.messages
+           for r in run_quarantine_reasons_daily(spark, folder).collect()}
+    assert got == dict(want)

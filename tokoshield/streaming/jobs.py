@@ -176,3 +176,21 @@ def run_stream_dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFra
      .option("path", out).option("checkpointLocation", run.checkpoint("dedup"))
      .trigger(availableNow=True).start().awaitTermination())
     return spark.read.parquet(out)
+
+
+def quarantine_reasons_daily(rejects: DataFrame) -> DataFrame:
+    """Refused messages per UTC publish day and first reason."""
+    return (rejects.groupBy(F.to_date("publish_time").alias("publish_date"), "reason")
+            .agg(F.count("*").alias("messages"),
+                 F.count_distinct("order_id").alias("order_ids"),
+                 F.min("publish_time").alias("first_seen"),
+                 F.max("publish_time").alias("last_seen")))
+
+
+def run_quarantine_reasons_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refused order messages per publish day and reason (batch detector)."""
+    use_utc(spark)
+    from tokoshield.streaming.detector import detect
+    _, rejects = detect(tables.messages(spark, base_dir), tables.users(spark, base_dir),
+                        tables.products(spark, base_dir), tables.orders(spark, base_dir))
+    return quarantine_reasons_daily(rejects)
