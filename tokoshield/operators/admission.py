@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokoshield.operators import decode as dec
-from tokoshield.operators.joins import lookup_join
+from tokoshield.operators.joins import keys_present, lookup_join
 from tokoshield.operators.scoring import flatten_orders, wire_time, with_verdict
 
 LIMIT = "limit"
@@ -60,10 +60,13 @@ def screen(messages: DataFrame, user_ids: DataFrame, product_ids: DataFrame) ->
     ``user_ids`` and ``product_ids`` hold the existing keys (one column each).
     """
     classified = dec.classify_messages(messages)
-    users = user_ids.select(F.col("user_id").alias("_uid")).distinct() \
-        .withColumn("_user_ok", F.lit(True))
-    products = product_ids.select(F.col("product_id").alias("_pid")).distinct() \
-        .withColumn("_product_ok", F.lit(True))
+    # Look up only the keys the messages mention: the (possibly huge) user
+    # and product tables are filtered by the messages' distinct keys, and
+    # the few matches are joined back.
+    users = (keys_present(user_ids, classified, "user_id")
+             .select(F.col("user_id").alias("_uid"), F.lit(True).alias("_user_ok")))
+    products = (keys_present(product_ids, classified, "product_id")
+                .select(F.col("product_id").alias("_pid"), F.lit(True).alias("_product_ok")))
     checked = lookup_join(classified, users, classified["user_id"] == users["_uid"])
     checked = lookup_join(checked, products, checked["product_id"] == products["_pid"])
     fk_ok = ((F.col("user_id").isNull() | F.col("_user_ok").isNotNull())
@@ -93,8 +96,9 @@ def admit(candidates: DataFrame, stored_ids: DataFrame, seen_payloads: DataFrame
                     .agg(F.min("_first_of_payload").alias("_first_of_order")))
     decided = (with_hash.join(firsts, ["order_id", "payload_hash"])
                .join(order_firsts, "order_id"))
-    stored = stored_ids.select("order_id").distinct().withColumn("_in_store", F.lit(True))
-    decided = decided.join(stored, "order_id", "left")
+    stored = keys_present(stored_ids, candidates, "order_id").withColumn(
+        "_in_store", F.lit(True))
+    decided = lookup_join(decided, stored, "order_id")
     if seen_payloads is not None:
         seen = (seen_payloads.select("order_id", "payload_hash").distinct()
                 .withColumn("_seen", F.lit(True)))

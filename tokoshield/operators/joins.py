@@ -26,3 +26,16 @@ def lookup_join(big: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how:
     """Join ``big`` to ``lookup``; broadcast ``lookup`` when proven small."""
     side = F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
     return big.join(side, on=on, how=how)
+
+
+def keys_present(table: DataFrame, probe_keys: DataFrame, key: str,
+                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The distinct ``key`` values of ``probe_keys`` that occur in ``table``.
+
+    When the probe side (say, one micro-batch) is proven small it is
+    broadcast and ``table`` is only scanned and filtered, never shuffled;
+    otherwise both sides are shuffled on the key.
+    """
+    probe = probe_keys.select(key).filter(F.col(key).isNotNull()).distinct()
+    side = F.broadcast(probe) if is_small(probe, max_rows) else probe
+    return table.select(key).join(side, key, "left_semi").distinct()
