@@ -62,3 +62,36 @@ def test_generated_messages_decode_and_follow_shares(spark):
     signup = {r.user_id: r.created_at for r in users.collect()}
     assert all(d["created_date"] >= signup[d["user_id"]].strftime("%Y-%m-%dT%H:%M:%S")
                for d in decoded)
+
+
+def test_generated_users_and_products(spark):
+    from tokoshield.plans import catalog
+    users = catalog.generate_users(spark, 3000, seed=3).collect()
+    assert [u.user_id for u in users] == list(range(1, 3001))
+    gaps = {(b.created_at - a.created_at).total_seconds() for a, b in zip(users, users[1:])}
+    assert gaps == {3600.0}
+    providers = Counter(u.email.split("@")[1] for u in users)
+    assert abs(providers["gmail.com"] / 3000 - 0.75) < 0.03
+    for u in users:
+        first, last = u.name.split(" ")
+        local = u.email.split("@")[0]
+        assert local == f"{first.lower()}_{last.lower()}" or (
+            local.startswith(last.lower()) and 1 <= int(local[len(last):]) <= 99)
+    products = catalog.generate_products(spark, 3000, seed=3).collect()
+    assert all(p.category in catalog.CATEGORIES for p in products)
+    all_min = min(v[0] for v in catalog.PRICE_RANGES.values())
+    all_max = max(v[1] for v in catalog.PRICE_RANGES.values())
+    for p in products:
+        assert all_min - 10_000 <= p.price <= all_max + 10_000
+        assert p.price % 10_000 == 0
+
+
+def test_price_range_takes_longest_keyword(spark):
+    from tokoshield.plans import catalog
+    rows = spark.createDataFrame([(1, "eau de parfum"), (2, "parfum"), (3, "earrings")],
+                                 "row_id long, sub_category string")
+    priced = {r.row_id: r.price for r in catalog.assign_prices(rows, seed=1).collect()}
+    low, high = catalog.PRICE_RANGES["eau de parfum"][0], catalog.PRICE_RANGES["eau de parfum"][1]
+    assert low - 10_000 <= priced[1] <= high + 10_000
+    low, high = catalog.PRICE_RANGES["earrings"][0], catalog.PRICE_RANGES["earrings"][1]
+    assert low - 10_000 <= priced[3] <= high + 10_000

@@ -45,3 +45,17 @@ def with_rank_counts(df: DataFrame, column: str, prefix: str) -> DataFrame:
     counts = rank_counts(df, column).select(
         column, F.col("_below").alias(f"{prefix}_below"), F.col("_equal").alias(f"{prefix}_equal"))
     return lookup_join(df, counts, column, how="left")
+
+
+def top_k_groups(df: DataFrame, key: str, measure: str, k: int, predicate=None,
+                 measure_name: str | None = None) -> DataFrame:
+    """Filter, sum ``measure`` per ``key`` and keep the k largest sums (ties to
+    the smaller key), with their rank. The sums are partially aggregated and
+    only the top k rows reach the final single-task ordering."""
+    rows = df if predicate is None else df.filter(predicate)
+    name = measure_name or measure
+    sums = rows.groupBy(key).agg(F.sum(measure).alias(name))
+    order = [F.desc_nulls_last(name), F.asc(key)]
+    top = sums.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      key, name)

@@ -20,6 +20,7 @@ from tokoshield.functions.rules import (DEFAULT_RULES, FRAUDS, GENUINE, NETWORK_
 from tokoshield.functions.text import reason_labels, rupiah_label, strip_space
 from tokoshield.operators.joins import lookup_join
 from tokoshield.operators.measures import ratio
+from tokoshield.operators.ranking import top_k_groups
 from tokoshield.session import use_utc
 from tokoshield.sources import tables
 
@@ -195,14 +196,11 @@ def top_products_by_units(orders: DataFrame, products: DataFrame, year: int = 20
     """The k products with most genuine units in a UTC calendar year."""
     start = F.lit(f"{year}-01-01 00:00:00").cast("timestamp")
     end = F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp")
-    units = (orders.filter(_is_genuine() & F.col("product_id").isNotNull()
-                           & (F.col("created_at") >= start) & (F.col("created_at") < end))
-             .groupBy("product_id").agg(F.sum("quantity").alias("units")))
-    top = units.orderBy(F.desc("units"), F.asc("product_id")).limit(k)
+    keep = (_is_genuine() & F.col("product_id").isNotNull()
+            & (F.col("created_at") >= start) & (F.col("created_at") < end))
+    top = top_k_groups(orders, "product_id", "quantity", k, keep, measure_name="units")
     named = top.join(products.select("product_id", "product_name"), "product_id", "left")
-    order = Window.orderBy(F.desc("units"), F.asc("product_id"))
-    return named.select(F.row_number().over(order).cast("int").alias("rank"),
-                        "product_id", "product_name", "units")
+    return named.select("rank", "product_id", "product_name", "units")
 
 
 # -- audits of stored rows --------------------------------------------------------------

@@ -41,7 +41,9 @@ def pick(u: Column, choices) -> Column:
 
 
 def pick_even(u: Column, values) -> Column:
-    return pick(u, [(v, 1) for v in values])
+    """Uniform choice among ``values`` (an array lookup, not a branch chain)."""
+    index = F.least(F.floor(u * len(values)).cast("int") + 1, F.lit(len(values)))
+    return F.element_at(F.array(*[F.lit(v) for v in values]), index)
 
 
 def indexed(df: DataFrame, key: str) -> DataFrame:

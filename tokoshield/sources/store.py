@@ -99,3 +99,14 @@ class TableStore:
             return self.replace(df)
         self._writer(df, "append").parquet(self._version_path(version))
         return version
+
+
+def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                      cluster_by: Sequence[str] = ()) -> TableStore:
+    """Replace the table at ``path`` with ``df``, optionally partitioned, with
+    rows sorted inside each file by ``cluster_by`` so that Parquet min/max
+    statistics prune reads on those columns."""
+    store = TableStore(df.sparkSession, path, partition_by)
+    out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
+    store.replace(out)
+    return store

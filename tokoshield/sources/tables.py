@@ -67,6 +67,37 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return reader.load()
 
 
+def append_rows(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Insert rows into a relational table (users, products or scored orders)."""
+    df.write.jdbc(url, table, mode="append", properties=properties or {})
+
+
+def scan_snapshot(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The whole table as it is now."""
+    return read_table(spark, base_dir, name)
+
+
+def read_order_stream(spark: SparkSession, source_format: str, options: dict,
+                      path: str | None = None) -> DataFrame:
+    """Order messages from a stream source as (message_id, publish_time, data).
+
+    File sources (parquet) carry those columns already. A Kafka source maps
+    topic/partition/offset to the message id, the record timestamp to the
+    publish time and the value to the payload.
+    """
+    reader = spark.readStream.format(source_format)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    if source_format == "kafka":
+        raw = reader.load()
+        return raw.select(
+            F.concat_ws("-", "topic", F.col("partition").cast("string"),
+                        F.col("offset").cast("string")).alias("message_id"),
+            F.col("timestamp").alias("publish_time"), F.col("value").alias("data"))
+    reader = reader.schema("message_id string, publish_time timestamp, data binary")
+    return reader.load(path) if path else reader.load()
+
+
 def _as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
