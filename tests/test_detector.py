@@ -162,3 +162,16 @@ def test_quarantine_reasons_daily_counts(spark):
     got = {(r.publish_date, r.reason): r.messages
            for r in run_quarantine_reasons_daily(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_live_payment_mart_equals_batch_rebuild(spark):
+    from tokoshield.plans import gold, silver
+    from tokoshield.streaming.jobs import run_stream_live_payment_method_mart
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    messages, users, products, orders = _tables(spark, folder)
+    stored, _ = detect(messages, users, products, orders)
+    union = orders.unionByName(stored.drop("message_id", "publish_time"))
+    want = gold.mart_payment_method_analysis(silver.fact_order(union, silver.dim_date(union)))
+    got = run_stream_live_payment_method_mart(spark, folder)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(
+        (tuple(r) for r in want.collect()), key=repr)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokoshield.operators import decode as dec
-from tokoshield.operators.joins import keys_present, lookup_join
+from tokoshield.operators.joins import keys_present, lookup_join, restrict_to_keys
 from tokoshield.operators.scoring import flatten_orders, wire_time, with_verdict
 
 LIMIT = "limit"
@@ -100,9 +100,10 @@ def admit(candidates: DataFrame, stored_ids: DataFrame, seen_payloads: DataFrame
         "_in_store", F.lit(True))
     decided = lookup_join(decided, stored, "order_id")
     if seen_payloads is not None:
-        seen = (seen_payloads.select("order_id", "payload_hash").distinct()
-                .withColumn("_seen", F.lit(True)))
-        decided = decided.join(seen, ["order_id", "payload_hash"], "left")
+        seen = (restrict_to_keys(seen_payloads.select("order_id", "payload_hash"),
+                                 candidates, "order_id")
+                .distinct().withColumn("_seen", F.lit(True)))
+        decided = lookup_join(decided, seen, ["order_id", "payload_hash"])
     else:
         decided = decided.withColumn("_seen", F.lit(None).cast("boolean"))
     own = key

@@ -28,6 +28,15 @@ def lookup_join(big: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how:
     return big.join(side, on=on, how=how)
 
 
+def restrict_to_keys(table: DataFrame, probe_keys: DataFrame, key: str,
+                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``table`` whose ``key`` occurs in ``probe_keys``; a small probe
+    side is broadcast, so ``table`` is filtered where it lies."""
+    probe = probe_keys.select(key).filter(F.col(key).isNotNull()).distinct()
+    side = F.broadcast(probe) if is_small(probe, max_rows) else probe
+    return table.join(side, key, "left_semi")
+
+
 def keys_present(table: DataFrame, probe_keys: DataFrame, key: str,
                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The distinct ``key`` values of ``probe_keys`` that occur in ``table``.

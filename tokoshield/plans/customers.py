@@ -186,20 +186,24 @@ def _pair_counts(users_per_block: pd.DataFrame) -> pd.DataFrame:
 
 
 def product_copurchase_pairs(orders: DataFrame, min_buyers: int = 3,
-                             users_per_block: int = 2048) -> DataFrame:
+                             max_cells: int = 16_000_000) -> DataFrame:
     """Product pairs with at least ``min_buyers`` distinct shared genuine buyers.
 
     Users are hashed into blocks; each block multiplies its user x product
     matrix by itself and emits one row per product pair it holds, and the
     blocks' counts are summed per pair. Rows leaving a block are bounded by
     the product pairs, whatever the number of orders or users; no join
-    expands a user's purchases into all of their pairs.
+    expands a user's purchases into all of their pairs. Blocks hold about
+    ``max_cells / products`` users, which bounds a block's dense matrix.
     """
     bought = (orders.filter(_is(GENUINE) & F.col("user_id").isNotNull()
                             & F.col("product_id").isNotNull())
               .select("user_id", "product_id").distinct())
     ship_package(bought.sparkSession)
-    users = bought.agg(F.approx_count_distinct("user_id")).first()[0] or 0
+    sizes = bought.agg(F.approx_count_distinct("user_id"),
+                       F.approx_count_distinct("product_id")).first()
+    users, products = sizes[0] or 0, max(1, sizes[1] or 1)
+    users_per_block = max(16, max_cells // products)
     blocks = max(1, math.ceil(users / users_per_block))
     blocked = bought.withColumn("_block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
     partial = blocked.groupBy("_block").applyInPandas(

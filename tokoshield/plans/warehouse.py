@@ -12,6 +12,8 @@ checkpoint folder, and return the written table read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tokoshield.operators.quality import failure_counts
@@ -84,24 +86,41 @@ class Warehouse:
         self.write_fact(silver.fact_order(orders, self.table("dim_date")))
 
 
+def _run_all(tasks) -> list:
+    """Run independent Spark actions concurrently from a few driver threads;
+    the scheduler interleaves their tasks on the executors."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def build_silver(wh: Warehouse, users: DataFrame, products: DataFrame,
                  orders: DataFrame) -> None:
-    """Full build of the five silver models."""
-    wh.write_dim_date(silver.dim_date(orders))
+    """Full build of the five silver models: the dimensions side by side,
+    then the fact, which needs the date dimension."""
+    _run_all([
+        lambda: wh.write_dim_date(silver.dim_date(orders)),
+        lambda: wh.store("dim_products").replace(silver.dim_products(products)),
+        lambda: wh.store("dim_users").replace(silver.dim_users(users)),
+    ])
     silver.publish_view(silver.dim_payment_method(orders), wh.view_name)
-    wh.store("dim_products").replace(silver.dim_products(products))
-    wh.store("dim_users").replace(silver.dim_users(users))
     wh.write_fact(silver.fact_order(orders, wh.table("dim_date")))
 
 
 def build_gold(wh: Warehouse) -> None:
-    """Rebuild the four marts in full from the written silver models."""
+    """Rebuild the four marts in full from the written silver models; the
+    marts are independent and are written side by side."""
     fact, dates = wh.table("fact_order"), wh.table("dim_date")
-    wh.write_mart("mart_daily_sales_performance", gold.mart_daily_sales_performance(fact, dates))
-    wh.write_mart("mart_fraud_by_product",
-                  gold.mart_fraud_by_product(fact, wh.table("dim_products")))
-    wh.write_mart("mart_fraud_prevented_revenue", gold.mart_fraud_prevented_revenue(fact, dates))
-    wh.write_mart("mart_payment_method_analysis", gold.mart_payment_method_analysis(fact))
+    products = wh.table("dim_products")
+    _run_all([
+        lambda: wh.write_mart("mart_daily_sales_performance",
+                              gold.mart_daily_sales_performance(fact, dates)),
+        lambda: wh.write_mart("mart_fraud_by_product",
+                              gold.mart_fraud_by_product(fact, products)),
+        lambda: wh.write_mart("mart_fraud_prevented_revenue",
+                              gold.mart_fraud_prevented_revenue(fact, dates)),
+        lambda: wh.write_mart("mart_payment_method_analysis",
+                              gold.mart_payment_method_analysis(fact)),
+    ])
 
 
 def refresh(wh: Warehouse, users: DataFrame, products: DataFrame,
@@ -109,11 +128,10 @@ def refresh(wh: Warehouse, users: DataFrame, products: DataFrame,
     """Build silver, then gold; one row per model: (model, layer, rows)."""
     build_silver(wh, users, products, orders)
     build_gold(wh)
-    counts = []
-    for model in SILVER_MODELS + GOLD_MODELS:
-        layer = "silver" if model in SILVER_MODELS else "gold"
-        counts.append((model, layer, wh.table(model).count()))
-    return wh.spark.createDataFrame(counts, "model string, layer string, rows bigint")
+    models = SILVER_MODELS + GOLD_MODELS
+    counts = _run_all([lambda m=m: wh.table(m).count() for m in models])
+    rows = [(m, "silver" if m in SILVER_MODELS else "gold", n) for m, n in zip(models, counts)]
+    return wh.spark.createDataFrame(rows, "model string, layer string, rows bigint")
 
 
 def data_tests(wh: Warehouse) -> DataFrame:

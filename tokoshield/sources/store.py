@@ -3,8 +3,8 @@
 Plain Parquet folders cannot replace rows in place, and a job must never
 delete a folder it was handed. So a table is a folder of immutable versions:
 
-    <path>/v000001/created_day=2026-01-01/part-....parquet
-    <path>/v000002/...
+    <path>/v000001-<id>/created_day=2026-01-01/part-....parquet
+    <path>/v000002-<id>/...
     <path>/_versions/            one small Parquet row per committed version
 
 * ``replace`` writes the full new contents as the next version, then commits
@@ -14,12 +14,17 @@ delete a folder it was handed. So a table is a folder of immutable versions:
   readers merge schemas, so older rows read a new column as null).
 * ``read`` returns the newest committed version.
 
+Each version folder carries a unique suffix and is named in the log, so a
+write that dies half-way (a lost driver, a killed job) leaves a folder that
+no reader ever sees, and the retry writes a fresh one.
+
 Old versions are kept; retention is an operations decision, not a job's.
 The store assumes one writer per table at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,43 +40,48 @@ class TableStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
-        self._version: int | None = None
+        self._latest: tuple[int, str] | None = None
 
     # -- versions -----------------------------------------------------------
     def _log_path(self) -> str:
         return f"{self.path}/_versions"
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
-
-    def current_version(self) -> int | None:
-        """Newest committed version; remembered after this store's own
-        commits (one writer per table), read from the log otherwise."""
-        if self._version is not None:
-            return self._version
+    def _current(self) -> tuple[int, str] | None:
+        """(version, folder) of the newest commit; remembered after this
+        store's own commits (one writer per table), read from the log otherwise."""
+        if self._latest is not None:
+            return self._latest
         try:
-            row = self.spark.read.parquet(self._log_path()).agg(F.max("version")).first()
+            row = (self.spark.read.parquet(self._log_path())
+                   .agg(F.max_by("folder", "version"), F.max("version")).first())
         except AnalysisException:
             return None
-        self._version = None if row is None else row[0]
-        return self._version
+        if row is None or row[1] is None:
+            return None
+        self._latest = (row[1], row[0])
+        return self._latest
 
-    def _commit(self, version: int, mode: str) -> None:
+    def current_version(self) -> int | None:
+        current = self._current()
+        return None if current is None else current[0]
+
+    def _commit(self, version: int, folder: str, mode: str) -> None:
         (self.spark.range(1)
-         .select(F.lit(version).alias("version"), F.lit(mode).alias("mode"),
-                 F.current_timestamp().alias("committed_at"))
+         .select(F.lit(version).alias("version"), F.lit(folder).alias("folder"),
+                 F.lit(mode).alias("mode"), F.current_timestamp().alias("committed_at"))
          .coalesce(1).write.mode("append").parquet(self._log_path()))
+        self._latest = (version, folder)
 
     # -- reads --------------------------------------------------------------
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
+        current = self._current()
+        if current is None:
             return None
         return (self.spark.read.option("mergeSchema", "true")
-                .parquet(self._version_path(version)))
+                .parquet(f"{self.path}/{current[1]}"))
 
     # -- writes -------------------------------------------------------------
     def _writer(self, df: DataFrame, mode: str):
@@ -87,18 +97,18 @@ class TableStore:
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the table's next version and commit it."""
         version = (self.current_version() or 0) + 1
-        self._writer(df, "errorifexists").parquet(self._version_path(version))
-        self._commit(version, "replace")
-        self._version = version
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        self._writer(df, "errorifexists").parquet(f"{self.path}/{folder}")
+        self._commit(version, folder, "replace")
         return version
 
     def append(self, df: DataFrame) -> int:
         """Add ``df``'s rows to the current version (creating the table if needed)."""
-        version = self.current_version()
-        if version is None:
+        current = self._current()
+        if current is None:
             return self.replace(df)
-        self._writer(df, "append").parquet(self._version_path(version))
-        return version
+        self._writer(df, "append").parquet(f"{self.path}/{current[1]}")
+        return current[0]
 
 
 def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),

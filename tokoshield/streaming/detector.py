@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tokoshield.operators import admission as adm
 from tokoshield.operators import decode as dec
+from tokoshield.operators.joins import restrict_to_keys
 from tokoshield.operators.scoring import STORED_ORDER_COLUMNS
 from tokoshield.session import ensure_checkpoint_dir
 from tokoshield.streaming.sinks import BATCH, AppendOnceTable
@@ -101,7 +102,8 @@ class FraudDetector:
         refused = adm.rejects(screened, admitted)
         earlier = self.table("rejects").before(batch_id)
         if earlier is not None:
-            refused = refused.join(earlier.select("message_id"), "message_id", "left_anti")
+            again = restrict_to_keys(earlier.select("message_id"), refused, "message_id")
+            refused = refused.join(again, "message_id", "left_anti")
         self.table("rejects").append(refused.dropDuplicates(["message_id"]), batch_id)
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
