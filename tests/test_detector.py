@@ -175,3 +175,13 @@ def test_live_payment_mart_equals_batch_rebuild(spark):
     got = run_stream_live_payment_method_mart(spark, folder)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(
         (tuple(r) for r in want.collect()), key=repr)
+
+
+def test_stream_dedup_keeps_each_message_once(spark):
+    from tokoshield.streaming.jobs import run_stream_dedup_redeliveries
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = pq.read_table(os.path.join(folder, "order_messages.parquet")).to_pylist()
+    want = {r["message_id"]: r["data"] for r in rows}
+    got = run_stream_dedup_redeliveries(spark, folder).collect()
+    assert len(got) == len(want)
+    assert {r.message_id: bytes(r.data) for r in got} == want

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tokoshield.operators import decode as dec
 from tokoshield.operators.joins import keys_present, lookup_join, restrict_to_keys
 from tokoshield.operators.scoring import flatten_orders, wire_time, with_verdict
+from tokoshield.session import ensure_checkpoint_dir
 
 LIMIT = "limit"
 FOREIGN_KEY = "foreign_key"
@@ -59,7 +60,10 @@ def screen(messages: DataFrame, user_ids: DataFrame, product_ids: DataFrame) ->
 
     ``user_ids`` and ``product_ids`` hold the existing keys (one column each).
     """
-    classified = dec.classify_messages(messages)
+    # Decoded once and materialized: the key lookups below and every later
+    # step of the batch read this copy instead of decoding again.
+    ensure_checkpoint_dir(messages.sparkSession)
+    classified = dec.classify_messages(messages).checkpoint()
     # Look up only the keys the messages mention: the (possibly huge) user
     # and product tables are filtered by the messages' distinct keys, and
     # the few matches are joined back.

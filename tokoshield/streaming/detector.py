@@ -44,7 +44,7 @@ def detect(messages: DataFrame, users: DataFrame, products: DataFrame,
            stored_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Batch detector: (rows to store, rejected messages) for a whole table."""
     ensure_checkpoint_dir(messages.sparkSession)
-    screened = adm.screen(dec.distinct_messages(messages), users, products).checkpoint()
+    screened = adm.screen(dec.distinct_messages(messages), users, products)
     admitted = adm.admit(screened.filter(F.col("reason").isNull()),
                          stored_orders.select("order_id")).checkpoint()
     return adm.stored_rows(admitted), adm.rejects(screened, admitted)
@@ -89,8 +89,7 @@ class FraudDetector:
     # -- one micro-batch -------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
-        screened = adm.screen(dec.distinct_messages(batch), self.users, self.products) \
-            .checkpoint()
+        screened = adm.screen(dec.distinct_messages(batch), self.users, self.products)
         stored_before = self.table("orders").before(batch_id)
         stored_ids = self.stored_orders
         if stored_before is not None:
