@@ -127,9 +127,12 @@ def stored_rows(admitted: DataFrame) -> DataFrame:
 
 
 def rejects(screened: DataFrame, admitted: DataFrame) -> DataFrame:
-    """Every refused message with its reason (silent duplicates excluded)."""
+    """Every refused message with its reason (silent duplicates excluded),
+    keeping the payload so that a fixed message can be replayed."""
     early = screened.filter(F.col("reason").isNotNull()).select(
-        "message_id", "publish_time", "reason", F.col("raw_order_id").alias("order_id"))
+        "message_id", "publish_time", "reason", F.col("raw_order_id").alias("order_id"),
+        "data")
     late = admitted.filter(F.col("outcome") == DUPLICATE_KEY).select(
-        "message_id", "publish_time", F.lit(DUPLICATE_KEY).alias("reason"), "order_id")
+        "message_id", "publish_time", F.lit(DUPLICATE_KEY).alias("reason"), "order_id",
+        "data")
     return early.unionByName(late)
