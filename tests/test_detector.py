@@ -9,7 +9,6 @@ import os
 import re
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 

@@ -7,8 +7,6 @@ import math
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tests.test_decode import reference_decode
 from tokoshield.plans import synthetic
 from tokoshield.sources import tables

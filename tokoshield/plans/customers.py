@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tokoshield.functions import calendar as cal
 from tokoshield.functions.rules import FRAUDS, GENUINE
 from tokoshield.functions.text import normalize_email
-from tokoshield.operators.joins import lookup_join
 from tokoshield.operators.measures import ratio
 from tokoshield.operators.ranking import with_rank_counts
 from tokoshield.session import ensure_checkpoint_dir, ship_package, use_utc

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per query, named for what it computes.
+"""Expected-result SQL for DuckDB, one file per query, named for what it computes.
 
 Each file states a query's result over the operational tables registered as
 views under their names (shop_users, shop_products, shop_orders,

@@ -19,8 +19,8 @@ from tokoshield.session import ensure_checkpoint_dir, job_dir, use_utc
 from tokoshield.sources import tables
 from tokoshield.sources.store import TableStore
 from tokoshield.streaming import monitors as mon
-from tokoshield.streaming.detector import (FraudDetector, read_message_stream,
-                                           stored_order_columns)
+from tokoshield.streaming.detector import (STORED_SCHEMA, FraudDetector,
+                                           read_message_stream, stored_order_columns)
 from tokoshield.operators.admission import REJECT_COLUMNS
 
 MESSAGE_FILE = f"{tables.MESSAGES}.parquet"
@@ -54,13 +54,6 @@ class LiveRun:
     def stored_stream(self) -> DataFrame:
         return mon.read_stored_stream(self.spark, self.detector.path("orders"))
 
-    def stored(self) -> DataFrame:
-        stored = self.detector.stored()
-        if stored is None:
-            return self.spark.createDataFrame([], "order_id string").select(
-                *[F.lit(None).alias(c) for c in []])
-        return stored
-
 
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
@@ -71,7 +64,7 @@ def run_stream_fraud_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     run = LiveRun(spark, base_dir, "stream-fraud-detection")
     stored = run.detect().stored()
     if stored is None:
-        return _empty(spark, "order_id string").limit(0)
+        return stored_order_columns(_empty(spark, STORED_SCHEMA))
     return stored_order_columns(stored)
 
 
