@@ -184,3 +184,20 @@ def test_stream_dedup_keeps_each_message_once(spark):
     got = run_stream_dedup_redeliveries(spark, folder).collect()
     assert len(got) == len(want)
     assert {r.message_id: bytes(r.data) for r in got} == want
+
+
+@pytest.mark.parametrize("job,aggregate", [
+    ("run_stream_rule_hit_totals", "rule_hit_totals"),
+    ("run_stream_hot_product_alerts", "hot_product_windows"),
+    ("run_stream_user_velocity_alerts", "user_velocity_windows"),
+    ("run_stream_hourly_fraud_windows", "hourly_fraud_windows"),
+])
+def test_monitor_jobs_equal_batch_aggregations(spark, job, aggregate):
+    from tokoshield.streaming import jobs
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    messages, users, products, orders = _tables(spark, folder)
+    stored, _ = detect(messages, users, products, orders)
+    want = getattr(mon, aggregate)(stored)
+    got = getattr(jobs, job)(spark, folder)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(
+        (tuple(r) for r in want.collect()), key=repr)

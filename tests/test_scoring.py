@@ -130,3 +130,36 @@ def test_rules_never_fire_together(spark):
     both = scored.filter(F.array_contains("fraud_reasons", "outside_indonesia")
                          & F.array_contains("fraud_reasons", "foreign_card_in_id"))
     assert both.count() == 0
+
+
+def _reasons_of(obj: dict) -> list[str]:
+    """The fraud rules read straight from a decoded event dict."""
+    payment = obj["payment"]
+    country, method = obj.get("country"), payment.get("method")
+    reasons = []
+    if country != "ID":
+        reasons.append("outside_indonesia")
+    if method in ("credit_card", "debit_card") and payment.get("card_country") != "ID" \
+            and country == "ID":
+        reasons.append("foreign_card_in_id")
+    quantity, amount = obj.get("quantity"), obj.get("amount_numeric")
+    if quantity is not None and amount is not None and quantity > 5 and amount > 100_000_000:
+        reasons.append("high_qty_on_exp_products")
+    if obj.get("is_vpn") is True or obj.get("is_proxy") is True:
+        reasons.append("vpn_or_proxy")
+    return reasons
+
+
+def test_scores_match_plain_rules_on_odd_messages(spark):
+    import os
+    import pyarrow.parquet as pq
+    from tests.test_decode import reference_decode
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "order_messages.parquet")
+    want = {}
+    for row in pq.read_table(path).to_pylist():
+        obj = reference_decode(row["data"])
+        if obj is not None:
+            want[row["message_id"]] = _reasons_of(obj)
+    scored = score_order_events(dec.decode_order_messages(spark.read.parquet(path)))
+    got = {r.message_id: list(r.fraud_reasons) for r in scored.collect()}
+    assert got == want
