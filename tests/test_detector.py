@@ -201,3 +201,13 @@ def test_monitor_jobs_equal_batch_aggregations(spark, job, aggregate):
     got = getattr(jobs, job)(spark, folder)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(
         (tuple(r) for r in want.collect()), key=repr)
+
+
+def test_stream_verdict_feed_lines(spark):
+    from tokoshield.streaming.jobs import run_stream_verdict_feed
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    stored, _ = reference_admission(folder)
+    lines = run_stream_verdict_feed(spark, folder).collect()
+    assert {r.message_id for r in lines} == set(stored.values())
+    assert all(re.match(r"^\[(FRAUDS |GENUINE)\] \S+ \| .+$", r.line) for r in lines)
+    assert all(r.line.endswith("| genuine") == r.line.startswith("[GENUINE]") for r in lines)

@@ -136,3 +136,16 @@ def test_append_with_new_column(spark, tmp_path):
     bronze.append("orders", later)
     got = {r.order_id: r.billing_address for r in bronze.table("orders").collect()}
     assert got == {"A1": None, "B2": "Jl. Contoh 9"}
+
+
+def test_refresh_twice_gives_same_tables(spark, tmp_path):
+    from tokoshield.plans import warehouse
+    users, products, orders = (tables.users(spark, _folder()), tables.products(spark, _folder()),
+                               tables.orders(spark, _folder()))
+    wh = warehouse.Warehouse(spark, str(tmp_path))
+    first = warehouse.refresh(wh, users, products, orders).collect()
+    snapshot = {m: sorted(map(repr, wh.table(m).collect())) for m in
+                ("dim_date", "fact_order", "mart_daily_sales_performance")}
+    second = warehouse.refresh(wh, users, products, orders).collect()
+    assert first == second
+    assert snapshot == {m: sorted(map(repr, wh.table(m).collect())) for m in snapshot}

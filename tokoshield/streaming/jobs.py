@@ -187,3 +187,21 @@ def run_quarantine_reasons_daily(spark: SparkSession, base_dir: str) -> DataFram
     _, rejects = detect(tables.messages(spark, base_dir), tables.users(spark, base_dir),
                         tables.products(spark, base_dir), tables.orders(spark, base_dir))
     return quarantine_reasons_daily(rejects)
+
+
+def stored_verdict_lines(stored: DataFrame) -> DataFrame:
+    """The detector's display line for each order it stored, with arrival time."""
+    from tokoshield.functions.text import reason_labels
+    from tokoshield.operators.scoring import verdict_lines
+    scored = stored.select("message_id", "publish_time", "order_id", "status",
+                           reason_labels(F.col("fraud_reasons")).alias("fraud_reasons"))
+    return verdict_lines(scored).join(scored.select("message_id", "publish_time"), "message_id")
+
+
+def run_stream_verdict_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict lines of the orders the live detector stores, by arrival."""
+    run = LiveRun(spark, base_dir, "stream-verdict-feed")
+    stored = run.detect().stored()
+    if stored is None:
+        return _empty(spark, "message_id string, line string, publish_time timestamp")
+    return stored_verdict_lines(stored).select("message_id", "line", "publish_time")
