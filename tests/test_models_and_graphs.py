@@ -63,9 +63,10 @@ def _union_find(edges):
 def test_components_match_union_find(spark):
     rng = random.Random(3)
     # A long chain, a hub value shared by many users, and random pairs; made up.
-    edges = [(i, f"chain{i}") for i in range(1, 40)] + [(i + 1, f"chain{i}") for i in range(1, 40)]
-    edges += [(u, "hub") for u in range(100, 160)]
-    edges += [(rng.randint(200, 400), f"v{rng.randint(0, 60)}") for _ in range(300)]
+    edges = [(i, f"chain{i}") for i in range(1, 400)] + [(i + 1, f"chain{i}")
+                                                          for i in range(1, 400)]
+    edges += [(u, "hub") for u in range(1000, 1060)]
+    edges += [(rng.randint(2000, 2400), f"v{rng.randint(0, 60)}") for _ in range(300)]
     df = spark.createDataFrame(edges, "user_id long, value string")
     got = {r.user_id: r.component_id for r in connected_users(df).collect()}
     want = _union_find(edges)

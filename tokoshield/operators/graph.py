@@ -6,9 +6,10 @@ Instead of emitting every pair of users behind a busy value, the graph keeps
 one edge per (user, value): each round every value takes the smallest label
 of its users and every user the smallest label of its values. Labels start
 as user ids, so a component ends labelled with its smallest user id. Each
-round is two joins and two partially aggregated group-bys; the label table
-is checkpointed every round to cut lineage, and the loop stops when no label
-changes (after at most the component diameter rounds).
+round is a few joins and two partially aggregated group-bys, plus pointer
+jumping (a user takes the label of its label), so long chains collapse in a
+logarithmic number of rounds; the label table is checkpointed every round to
+cut lineage, and the loop stops when no label changes.
 """
 
 from __future__ import annotations
@@ -32,9 +33,18 @@ def connected_users(edges: DataFrame, user_col: str = "user_id", value_col: str
                         .agg(F.min("label").alias("label")))
         pulled = (links.join(value_labels, "v").groupBy("u")
                   .agg(F.min("label").alias("pulled")))
-        updated = (labels.join(pulled, "u", "left")
-                   .select("u", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                           (F.col("pulled") < F.col("label")).alias("_changed"))
+        pulled_labels = (labels.join(pulled, "u", "left")
+                         .select("u", F.least("label", F.coalesce("pulled", "label"))
+                                 .alias("label")))
+        # Pointer jumping: a user also takes its label's label. Labels stay
+        # user ids of the same component, and long chains shrink by half
+        # each round instead of by one step.
+        parents = pulled_labels.select(F.col("u").alias("label"),
+                                       F.col("label").alias("grand"))
+        updated = (pulled_labels.join(parents, "label", "left")
+                   .select("u", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                   .join(labels.select("u", F.col("label").alias("_old")), "u")
+                   .select("u", "label", (F.col("label") < F.col("_old")).alias("_changed"))
                    .checkpoint())
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.select("u", "label")
