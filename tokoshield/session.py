@@ -99,11 +99,15 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    try:
+        sc = spark.sparkContext
+    except Exception:   # Spark Connect: no context; ship through artifacts
+        sc = None
+    token = id(sc) if sc is not None else id(spark)
+    if token in _SHIPPED:
         return
-    if not spark.conf.get("spark.master", "").startswith("local"):
-        _SHIPPED.add(id(sc))
+    if sc is not None and not spark.conf.get("spark.master", "").startswith("local"):
+        _SHIPPED.add(token)
         return
     package_dir = os.path.dirname(importlib.util.find_spec("tokoshield").origin)
     root = os.path.dirname(package_dir)
@@ -114,5 +118,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root))
-    sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add(token)
