@@ -103,9 +103,11 @@ def merge_keyed(store: TableStore, incoming: DataFrame, key: str,
     else:
         wins = F.lit(True)
     same = F.struct(*[F.col(c) for c in payload if c in current.columns]).eqNullSafe(F.col("_old"))
-    changed = joined.filter(F.col("_old").isNotNull() & wins & ~same)
-    if changed.limit(1).count() == 0 and set(incoming.columns) <= set(current.columns):
-        if new_rows.limit(1).count() == 0:
+    counts = joined.agg(
+        F.count_if(F.col("_old").isNotNull() & wins & ~same).alias("changed"),
+        F.count_if(F.col("_old").isNull()).alias("new")).first()
+    if counts["changed"] == 0 and set(incoming.columns) <= set(current.columns):
+        if counts["new"] == 0:
             return "unchanged"
         store.append(new_rows)
         return "appended"
