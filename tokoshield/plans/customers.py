@@ -32,6 +32,8 @@ def _is(status: str):
 
 
 def user_lifetime_summary(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per user, buyers or not: orders, frauds, genuine spend, first
+    and last order time, and whole days from sign-up to the first order."""
     per_user = (orders.filter(F.col("user_id").isNotNull()).groupBy("user_id")
                 .agg(F.count("*").alias("orders"), F.count_if(_is(FRAUDS)).alias("fraud_orders"),
                      F.sum(F.when(_is(GENUINE), F.col("amount_numeric"))).alias("genuine_spend"),
@@ -60,6 +62,8 @@ def top_fraud_users(users: DataFrame, orders: DataFrame, k: int = 20) -> DataFra
 
 
 def user_signup_cohorts(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per sign-up month and months since: cohort size, active users and
+    retention."""
     cohorts = (users.filter(F.col("created_at").isNotNull())
                .select("user_id", cal.month_start(cal.utc_date(F.col("created_at")))
                        .alias("cohort_month")))
@@ -78,6 +82,8 @@ def user_signup_cohorts(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_buyers_daily(orders: DataFrame) -> DataFrame:
+    """Per UTC order day: orders, buyers, first-time buyers and returning
+    buyers."""
     daily = (orders.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
              .groupBy("user_id", cal.utc_date(F.col("created_at")).alias("order_date"))
              .agg(F.count("*").alias("orders")))
@@ -91,6 +97,7 @@ def new_vs_returning_buyers_daily(orders: DataFrame) -> DataFrame:
 
 
 def users_without_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Users whose id appears in no stored order."""
     buyers = orders.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
     return users.join(buyers, "user_id", "left_anti").select(
         "user_id", "name", "email", "created_at")
@@ -102,6 +109,8 @@ def _email_domain():
 
 
 def email_domain_share(users: DataFrame) -> DataFrame:
+    """Users per normalized email domain and their share of all users with
+    a domain."""
     with_domain = users.select("user_id", _email_domain().alias("domain")).filter(
         F.col("domain").isNotNull())
     total = with_domain.agg(F.count_distinct("user_id")).scalar()
@@ -112,6 +121,8 @@ def email_domain_share(users: DataFrame) -> DataFrame:
 
 
 def duplicate_user_emails(users: DataFrame) -> DataFrame:
+    """Normalized emails held by two or more accounts, with the account ids
+    and the earliest sign-up."""
     normed = users.filter(F.col("email").isNotNull()).select(
         normalize_email(F.col("email")).alias("email_norm"), "user_id", "created_at")
     return (normed.groupBy("email_norm")

@@ -50,6 +50,9 @@ LATENESS_BUCKETS = (("0-2m", 120), ("2m-1h", 3600), ("1h-1d", 86400), ("1d-7d",
 
 
 def message_lateness_profile(messages: DataFrame) -> DataFrame:
+    """Decoded messages per UTC publish day and lateness bucket (publish time
+    minus the event's wire time: early, 0-2m, 2m-1h, 1h-1d, 1d-7d, 7d+), with the
+    largest lateness; events whose time does not parse are left out."""
     events = dec.decode_order_messages(messages)
     created = wire_time(F.col("created_date"))
     lateness = F.unix_seconds("publish_time") - F.unix_seconds(created)
@@ -79,6 +82,8 @@ def republished_payloads(messages: DataFrame) -> DataFrame:
 
 
 def platform_fraud_share(messages: DataFrame) -> DataFrame:
+    """Per platform as sent (missing is its own group): events, fraud events,
+    fraud rate, VPN and proxy events."""
     return (scored_events(messages).groupBy("platform")
             .agg(F.count("*").alias("events"),
                  F.count_if(F.col("status") == FRAUDS).alias("fraud_events"),
@@ -90,6 +95,8 @@ def platform_fraud_share(messages: DataFrame) -> DataFrame:
 
 
 def ip_shared_by_users(messages: DataFrame, min_users: int = 3) -> DataFrame:
+    """Network addresses used by at least ``min_users`` distinct users, with
+    their events, VPN events and the user ids in ascending order."""
     events = dec.decode_order_messages(messages).filter(
         F.col("ip_address").isNotNull() & F.col("user_id").isNotNull())
     return (events.groupBy("ip_address")

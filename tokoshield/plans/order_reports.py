@@ -51,6 +51,8 @@ def _labels():
 # -- fraud mix ------------------------------------------------------------------------
 
 def fraud_rate_by_country(orders: DataFrame) -> DataFrame:
+    """Per stored country code (null is a group): orders, frauds, fraud rate,
+    gross revenue and the value of fraudulent orders."""
     return (orders.groupBy("country_code")
             .agg(F.count("*").alias("orders"), _count_fraud(),
                  F.sum(_amount()).alias("gross_revenue"),
@@ -61,6 +63,8 @@ def fraud_rate_by_country(orders: DataFrame) -> DataFrame:
 
 
 def fraud_rate_by_hour(orders: DataFrame) -> DataFrame:
+    """Per UTC hour of the order time (null is a group): orders, frauds,
+    fraud rate and gross revenue."""
     return (orders.groupBy(F.hour("created_at").cast("int").alias("hour"))
             .agg(F.count("*").alias("orders"), _count_fraud(),
                  F.sum(_amount()).alias("gross_revenue"))
@@ -69,6 +73,8 @@ def fraud_rate_by_hour(orders: DataFrame) -> DataFrame:
 
 
 def fraud_by_card_origin(orders: DataFrame, card_methods=("credit_card", "debit_card")) -> DataFrame:
+    """Card orders per (method, brand, issuing country): orders, frauds, fraud
+    rate, foreign-card flags and value."""
     cards = orders.filter(F.col("payment_method").isin(*card_methods))
     return (cards.groupBy("payment_method", "card_brand", "card_country")
             .agg(F.count("*").alias("orders"), _count_fraud(),
@@ -93,6 +99,8 @@ def fraud_reason_breakdown(orders: DataFrame) -> DataFrame:
 
 
 def fraud_reason_combinations(orders: DataFrame) -> DataFrame:
+    """Fraudulent orders per exact stored reasons text: number of labels,
+    orders and value."""
     return (orders.filter(_is_fraud()).groupBy("fraud_reasons")
             .agg(F.count("*").alias("orders"), F.sum(_amount()).alias("amount"))
             .select("fraud_reasons",
@@ -101,6 +109,7 @@ def fraud_reason_combinations(orders: DataFrame) -> DataFrame:
 
 
 def quantity_tier_mix(orders: DataFrame) -> DataFrame:
+    """Per quantity: orders, frauds, large-order rule flags, fraud rate and units."""
     return (orders.groupBy("quantity")
             .agg(F.count("*").alias("orders"), _count_fraud(),
                  F.count_if(F.array_contains(_labels(), "high_qty_on_exp_products"))
@@ -123,6 +132,8 @@ def _price_band(price):
 
 
 def product_price_band_mix(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per unit-price band ('unknown' without a price): distinct products,
+    orders, frauds, fraud rate and gross revenue."""
     per_product = orders.groupBy("product_id").agg(
         F.count("*").alias("orders"), _count_fraud(), F.sum(_amount()).alias("gross_revenue"))
     priced = lookup_join(per_product, products.select("product_id", "price"), "product_id")
@@ -140,6 +151,8 @@ def category_key(category):
 
 
 def category_monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per UTC month and cleaned category key: orders, genuine orders, genuine
+    revenue (0 when none) and genuine units."""
     month = cal.month_start(cal.utc_date(F.col("created_at")))
     per_product = (orders.filter(F.col("created_at").isNotNull())
                    .groupBy(month.alias("order_month"), "product_id")
@@ -157,6 +170,8 @@ def category_monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
 # -- trends -------------------------------------------------------------------------
 
 def daily_payment_method_trend(orders: DataFrame) -> DataFrame:
+    """Per UTC order day and payment method: orders, frauds, gross revenue
+    and genuine revenue (other rows add 0)."""
     return (orders.filter(F.col("created_at").isNotNull())
             .groupBy(cal.utc_date(F.col("created_at")).alias("order_date"), "payment_method")
             .agg(F.count("*").alias("orders"), _count_fraud(),
@@ -182,6 +197,8 @@ def rolling_7day_fraud_rate(orders: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_running_total(orders: DataFrame) -> DataFrame:
+    """Genuine orders per UTC month with their revenue and the running
+    total since the first month."""
     monthly = (orders.filter(_is_genuine() & F.col("created_at").isNotNull())
                .groupBy(cal.month_start(cal.utc_date(F.col("created_at"))).alias("order_month"))
                .agg(F.count("*").alias("orders"),
@@ -206,6 +223,7 @@ def top_products_by_units(orders: DataFrame, products: DataFrame, year: int = 20
 # -- audits of stored rows --------------------------------------------------------------
 
 def orders_over_int32_limit(orders: DataFrame) -> DataFrame:
+    """Orders whose total exceeds the 32-bit integer range."""
     return (orders.filter(_amount() > INT32_MAX)
             .select("order_id", "product_id", "quantity", "amount_numeric", "status",
                     "created_at"))
@@ -240,6 +258,8 @@ REQUIRED_PAYMENT_FIELDS = {
 
 
 def payment_field_consistency(orders: DataFrame) -> DataFrame:
+    """Orders whose payment fields do not fit the method, with the
+    offending fields in a fixed order."""
     method = F.col("payment_method")
     breaches = []
     for name in PAYMENT_FIELDS:

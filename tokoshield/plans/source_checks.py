@@ -40,6 +40,8 @@ def _violation(column: str, reason: str, length=None):
 
 
 def limit_violations(df: DataFrame, table: str, strict: bool = False) -> DataFrame:
+    """Limit violations of one operational table: (table, row key, column,
+    reason, length of over-long text)."""
     key = KEYS[table]
     found = [F.when(F.col(key).isNull(), _violation(key, "null_key"))]
     limits = dict(TEXT_LIMITS[table])
@@ -63,6 +65,7 @@ def limit_violations(df: DataFrame, table: str, strict: bool = False) -> DataFra
 
 def check_source_column_limits(users: DataFrame, products: DataFrame, orders: DataFrame,
                                strict: bool = False) -> DataFrame:
+    """Limit violations of users, products and orders together."""
     return (limit_violations(users, tables.USERS, strict)
             .unionByName(limit_violations(products, tables.PRODUCTS, strict))
             .unionByName(limit_violations(orders, tables.ORDERS, strict)))
