@@ -313,27 +313,44 @@ def approx_amount_percentiles_by_method(orders: DataFrame, accuracy: int = 10_00
 # -- bursts -----------------------------------------------------------------------------
 
 def user_order_velocity(orders: DataFrame, window_seconds: int = 3600,
-                        min_orders: int = 5) -> DataFrame:
+                        min_orders: int = 5, slice_seconds: int = 60) -> DataFrame:
     """Most orders any user placed within ``window_seconds`` of one of their
     order times, for users reaching ``min_orders``.
 
-    A window starting at t lies in time bucket floor(t / w) and the next one,
-    so each order is counted in its own bucket and copied to the previous
-    bucket; windows are then evaluated per (user, bucket). This bounds the
-    work per group by two buckets of one user's orders, so the reseller
-    account's orders spread over many tasks instead of one.
+    For an order at time t in time slice s (``slice_seconds`` wide), the
+    orders in [t, t + w) are: the user's orders in slice s at or after t, the
+    orders of the whole slices s+1 .. s+k-1 (k = w / slice), and the orders of
+    slice s+k before t + w. The middle term comes from per-(user, slice)
+    counts; the last one from slice s+k shifted back by w into slice s. Every
+    window therefore runs over one user's orders in one slice (plus the
+    shifted ones), so even an account with a third of all orders in one hour
+    is spread over many small groups.
     """
-    w = window_seconds
+    w, width = window_seconds, slice_seconds
+    if w % width:
+        raise ValueError("window_seconds must be a multiple of slice_seconds")
+    k = w // width
     base = (orders.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
             .select("user_id", F.unix_seconds("created_at").alias("t")))
-    bucket = F.floor(F.col("t") / w)
-    own = base.select("user_id", "t", bucket.alias("bucket"), F.lit(True).alias("own"))
-    spill = base.select("user_id", "t", (bucket - 1).alias("bucket"), F.lit(False).alias("own"))
-    span = (Window.partitionBy("user_id", "bucket").orderBy("t")
-            .rangeBetween(0, w - 1))
-    counted = (own.unionByName(spill)
-               .withColumn("n", F.count("*").over(span))
-               .filter("own"))
+    own = base.select("user_id", "t", F.floor(F.col("t") / width).alias("slice"),
+                      F.lit(1).alias("own"), F.lit(0).alias("shifted"))
+    moved = base.select("user_id", (F.col("t") - w).alias("t"),
+                        F.floor((F.col("t") - w) / width).alias("slice"),
+                        F.lit(0).alias("own"), F.lit(1).alias("shifted"))
+    in_slice = Window.partitionBy("user_id", "slice").orderBy("t")
+    partial = (own.unionByName(moved)
+               .withColumn("later_own", F.sum("own").over(
+                   in_slice.rangeBetween(0, Window.unboundedFollowing)))
+               .withColumn("earlier_next", F.coalesce(F.sum("shifted").over(
+                   in_slice.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .filter(F.col("own") == 1))
+    per_slice = own.groupBy("user_id", "slice").agg(F.count("*").alias("n"))
+    following = Window.partitionBy("user_id").orderBy("slice").rangeBetween(1, k - 1)
+    middle = per_slice.select("user_id", "slice", F.coalesce(
+        F.sum("n").over(following), F.lit(0)).alias("middle"))
+    counted = partial.join(middle, ["user_id", "slice"]).select(
+        "user_id", "t", (F.col("later_own") + F.col("middle") + F.col("earlier_next"))
+        .alias("n"))
     best = counted.groupBy("user_id").agg(
         F.max(F.struct(F.col("n").alias("n"), (-F.col("t")).alias("neg_t"))).alias("_best"),
         F.count("*").alias("orders"))
