@@ -150,3 +150,20 @@ def test_refresh_twice_gives_same_tables(spark, tmp_path):
     second = warehouse.refresh(wh, users, products, orders).collect()
     assert first == second
     assert snapshot == {m: sorted(map(repr, wh.table(m).collect())) for m in snapshot}
+
+
+def test_merge_versions_only_touched_days(spark, tmp_path):
+    ddl = "user_id long, name string, email string, created_at timestamp"
+    rows = [(i, f"U{i}", f"u{i}@x.example", ts(f"2025-11-{24 + i % 5:02d} 10:00:00"))
+            for i in range(1, 21)]
+    bronze = Bronze(spark, str(tmp_path))
+    bronze.load("users", spark.createDataFrame(rows, ddl))
+    moved = spark.createDataFrame([(2, "U2", "u2@x.example", ts("2025-11-29 09:00:00"))], ddl)
+    assert bronze.load("users", moved) == "rewritten"
+    versions = {str(r.created_day): r.v for r in bronze.store("users").versions().collect()}
+    # user 2 left 2025-11-26 for the new day 2025-11-29: only 2025-11-26 gets a second
+    # version, the new day its first, and every other day keeps its files
+    assert versions == {"2025-11-24": 1, "2025-11-25": 1, "2025-11-26": 2, "2025-11-27": 1,
+                        "2025-11-28": 1, "2025-11-29": 1}
+    got = {r.user_id: str(r.created_day) for r in bronze.table("users").collect()}
+    assert len(got) == 20 and got[2] == "2025-11-29"

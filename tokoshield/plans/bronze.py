@@ -10,8 +10,8 @@ Merge rule: one row per key; when an incoming row meets a stored row, the
 later ``created_at`` wins, null is oldest, and the incoming row wins a tie.
 A merge only appends rows with new keys unless some stored row actually
 changes, so reruns and repeated full loads write nothing; when rows change,
-the merged table is written as a new version, which also removes a key's
-old copy when its day moves.
+only the days they touch get new versions (``DayVersionedTable``), which
+also removes a key's old copy when its day moves.
 
 Column types come from the declared schema, never from the values: integers
 become 64-bit, decimals keep their precision and scale.
@@ -29,7 +29,7 @@ from tokoshield.functions import calendar as cal
 from tokoshield.operators.merge import latest_per_key, newest_first, upsert
 from tokoshield.session import job_dir, use_utc
 from tokoshield.sources import tables
-from tokoshield.sources.store import TableStore
+from tokoshield.sources.store import DayVersionedTable, TableStore
 
 PARTITION = "created_day"
 KEYS = {"users": "user_id", "products": "product_id", "orders": "order_id"}
@@ -115,17 +115,63 @@ def merge_keyed(store: TableStore, incoming: DataFrame, key: str,
     return "rewritten"
 
 
+def merge_by_day(table: DayVersionedTable, incoming: DataFrame, key: str,
+                 ts_col: str = "created_at") -> str:
+    """Merge ``incoming`` into a day-versioned table by ``key``.
+
+    Only new keys: their rows are appended to their days. Otherwise the days
+    touched by winning rows (their new day and the day their key left) get
+    new versions holding the merged rows, and every other day stays as it
+    is. Returns 'created', 'appended', 'unchanged' or 'rewritten'.
+    """
+    day = table.day
+    tie_breakers = [c for c in incoming.columns if c not in (key, ts_col)]
+    incoming = latest_per_key(incoming, key, ts_col, tie_breakers)
+    current = table.read()
+    if current is None:
+        table.append(incoming)
+        return "created"
+    payload = [c for c in incoming.columns if c != key and c in current.columns]
+    old = current.select(key, F.col(day).alias("_old_day"),
+                         F.struct(*[F.col(c) for c in payload]).alias("_old"))
+    joined = incoming.join(old, key, "left")
+    wins = (newest_first(F.col(ts_col), F.lit(1))
+            > newest_first(F.col(f"_old.{ts_col}"), F.lit(0)))
+    same = F.struct(*[F.col(c) for c in payload]).eqNullSafe(F.col("_old"))
+    counts = joined.agg(
+        F.count_if(F.col("_old").isNotNull() & wins & ~same).alias("changed"),
+        F.count_if(F.col("_old").isNull()).alias("new")).first()
+    new_rows = joined.filter(F.col("_old").isNull()).select(*incoming.columns)
+    if counts["changed"] == 0 and set(incoming.columns) <= set(current.columns):
+        if counts["new"] == 0:
+            return "unchanged"
+        table.append(new_rows)
+        return "appended"
+    winners = joined.filter(F.col("_old").isNull() | (wins & ~same))
+    days = (winners.select(F.col(day))
+            .unionByName(winners.filter(F.col("_old").isNotNull())
+                         .select(F.col("_old_day").alias(day)))
+            .distinct())
+    in_days = current.join(F.broadcast(days.withColumnRenamed(day, "_d")),
+                           current[day].eqNullSafe(F.col("_d")), "left_semi")
+    kept = in_days.join(winners.select(key), key, "left_anti")
+    content = kept.unionByName(winners.select(*incoming.columns), allowMissingColumns=True)
+    table.replace_days(content, days)
+    return "rewritten"
+
+
 class Bronze:
     """The three bronze tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._stores: dict[str, TableStore] = {}
+        self._stores: dict[str, DayVersionedTable] = {}
 
-    def store(self, table: str) -> TableStore:
+    def store(self, table: str) -> DayVersionedTable:
         if table not in self._stores:
-            self._stores[table] = TableStore(self.spark, f"{self.root}/{table}", [PARTITION])
+            self._stores[table] = DayVersionedTable(self.spark, f"{self.root}/{table}",
+                                                    PARTITION)
         return self._stores[table]
 
     def table(self, table: str) -> DataFrame | None:
@@ -134,7 +180,7 @@ class Bronze:
     def load(self, table: str, rows: DataFrame) -> str:
         """Merge extracted source rows into one bronze table."""
         prepared = with_created_day(normalize_types(rows))
-        return merge_keyed(self.store(table), prepared, KEYS[table])
+        return merge_by_day(self.store(table), prepared, KEYS[table])
 
     def load_daily(self, table: str, source: DataFrame, run_date) -> str:
         """Daily extract: rows created on the UTC day before ``run_date``."""

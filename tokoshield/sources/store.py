@@ -120,3 +120,98 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
     store.replace(out)
     return store
+
+
+class DayVersionedTable:
+    """A table partitioned by day whose days are versioned one by one.
+
+        <path>/created_day=2026-01-01/v=1/part-....parquet
+        <path>/created_day=2026-01-01/v=2/...      (the day rewritten by a merge)
+        <path>/_days/                              (day, v) per committed day version
+
+    Readers keep, for every day, the newest committed version: a semi-join of
+    the files' (day, v) partition values against the small registry, which
+    Spark prunes at planning time. A merge writes new versions only for the
+    days it touches; a day left empty gets a version without files. Nothing
+    is ever deleted, and a write that dies before its registry entry is never
+    read.
+    """
+
+    VERSION = "v"
+
+    def __init__(self, spark: SparkSession, path: str, day_col: str = "created_day") -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.day = day_col
+
+    def _registry_path(self) -> str:
+        return f"{self.path}/_days"
+
+    def versions(self) -> DataFrame | None:
+        """(day, v) of the newest committed version of every day."""
+        try:
+            registry = self.spark.read.parquet(self._registry_path())
+        except AnalysisException:
+            return None
+        return registry.groupBy(self.day).agg(F.max(self.VERSION).alias(self.VERSION))
+
+    def read(self) -> DataFrame | None:
+        current = self.versions()
+        if current is None:
+            return None
+        try:
+            files = self.spark.read.option("mergeSchema", "true").parquet(self.path)
+        except AnalysisException:
+            files = None
+        if files is None:
+            return None
+        live = current.select(F.col(self.day).alias("_d"), F.col(self.VERSION).alias("_v"))
+        kept = files.join(F.broadcast(live),
+                          files[self.day].eqNullSafe(live["_d"])
+                          & (files[self.VERSION] == live["_v"]), "left_semi")
+        return kept.drop(self.VERSION)
+
+    def _write(self, rows: DataFrame, day_versions: DataFrame) -> None:
+        """Write ``rows`` into the given (day, v) folders, then commit them."""
+        tagged = rows.join(F.broadcast(day_versions.withColumnRenamed(self.day, "_d")),
+                           rows[self.day].eqNullSafe(F.col("_d"))).drop("_d")
+        (tagged.hint("rebalance", self.day).write.mode("append")
+         .partitionBy(self.day, self.VERSION).parquet(self.path))
+        (day_versions.select(self.day, self.VERSION)
+         .withColumn("committed_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(self._registry_path()))
+
+    def _next_versions(self, days: DataFrame) -> DataFrame:
+        """(day, v) for a new version of each of ``days``."""
+        current = self.versions()
+        days = days.select(self.day).distinct()
+        if current is None:
+            return days.withColumn(self.VERSION, F.lit(1))
+        return (days.join(current, days[self.day].eqNullSafe(current[self.day]), "left")
+                .select(days[self.day],
+                        (F.coalesce(current[self.VERSION], F.lit(0)) + 1).alias(self.VERSION)))
+
+    def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
+        """New versions of ``days`` holding exactly ``rows`` (whose days are
+        among them); days without rows become empty."""
+        self._write(rows, self._next_versions(days).cache())
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to the current version of their day (a new day starts at 1)."""
+        days = rows.select(self.day).distinct()
+        current = self.versions()
+        if current is None:
+            targets = days.withColumn(self.VERSION, F.lit(1))
+            self._write(rows, targets)
+            return
+        known = days.join(current, days[self.day].eqNullSafe(current[self.day]), "left")
+        targets = known.select(days[self.day],
+                               F.coalesce(current[self.VERSION], F.lit(1)).alias(self.VERSION))
+        fresh = known.filter(current[self.VERSION].isNull()).select(
+            days[self.day], F.lit(1).alias(self.VERSION))
+        tagged = rows.join(F.broadcast(targets.withColumnRenamed(self.day, "_d")),
+                           rows[self.day].eqNullSafe(F.col("_d"))).drop("_d")
+        (tagged.hint("rebalance", self.day).write.mode("append")
+         .partitionBy(self.day, self.VERSION).parquet(self.path))
+        (fresh.withColumn("committed_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(self._registry_path()))
