@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokoshield.llm import decontaminate, secrets, simhash
+from tokoshield.llm import (context_limits, decontaminate, language, packing, quality, secrets, simhash,
+                            tokens, vector_search)
 from tokoshield.session import ensure_checkpoint_dir, ship_package
 
 
@@ -54,3 +55,42 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
                         _sha256_list(items).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
                         F.array_max(F.transform("matches", lambda x: x["words"])).alias("longest_match"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    documents = read(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = language.held_out("doc_id", 5, 0)
+    model = language.train(documents.filter(~held_out))
+    found = language.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as pieces of training sequences of 1024 tokens, with the
+    CRC-32 of each piece's ids."""
+    pieces = tokens.pieces(read(spark, sf_dir, "documents"), tokens.vocabulary_file(), longest=1024, end_id=2)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
+
+
+def context_limit_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document length in tokens, as a context limit: how many documents
+    would be truncated and how many tokens would remain."""
+    counts = tokens.token_counts(read(spark, sf_dir, "documents"), tokens.vocabulary_file())
+    return context_limits.context_limits(context_limits.length_histogram(counts))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the
+    labelled ones. From 0.3 on, a document counts as good."""
+    found = quality.with_statistics(read(spark, sf_dir, "documents")).checkpoint()
+    held_out = language.held_out("doc_id", 5, 0)
+    labels = read(spark, sf_dir, "labels").select("doc_id", "quality").filter(~held_out)
+    score = quality.train(found.join(labels, "doc_id"), "quality").score()
+    return found.select("doc_id", held_out.alias("held_out"), score.alias("score"),
+                        (score >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    return vector_search.search(read(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
