@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokoshield.llm import (context_limits, decontaminate, language, packing, quality, secrets, simhash,
-                            tokens, vector_search)
+from tokoshield.llm import (context_limits, decontaminate, language, language_model, packing, quality,
+                            secrets, simhash, tokens, vector_search)
 from tokoshield.session import ensure_checkpoint_dir, ship_package
 
 
@@ -94,3 +94,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product for every twentieth vector."""
     return vector_search.search(read(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document under a language model that learned
+    from six sevenths of them, and under a plain word model for comparison."""
+    documents = read(spark, sf_dir, "documents")
+    held_out = language.held_out("doc_id", 7, 2)
+    found = language_model.score_texts(documents, ~held_out, context_col="lang")
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
