@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokoshield.llm import (context_limits, decontaminate, language, language_model, packing, quality,
-                            secrets, simhash, tokens, vector_search)
+                            repeated_text, secrets, simhash, tokens, vector_search)
 from tokoshield.session import ensure_checkpoint_dir, ship_package
 
 
@@ -103,3 +103,12 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = language.held_out("doc_id", 7, 2)
     found = language_model.score_texts(documents, ~held_out, context_col="lang")
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere in strings of 400 bytes, and the
+    SHA-256 of what is left without them."""
+    found = repeated_text.remove_repeated(read(spark, sf_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
