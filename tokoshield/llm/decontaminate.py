@@ -87,8 +87,8 @@ def match_shard(texts: pa.Array, hits: list[list[dict]],
     bounds, n = found.bounds, len(found.words)
     ids = pc.fill_null(pc.index_in(found.words, tests.vocabulary), -1).to_numpy(zero_copy_only=False).astype(np.int64) + 1
     # Words from each position up to the next unknown word or the end of the text.
-    stops = np.union1d(np.flatnonzero(ids == 0), bounds[1:])
-    left = (stops[np.searchsorted(stops, np.arange(n), "left")] - np.arange(n)) if n else np.zeros(0, np.int64)
+    stops = np.append(np.flatnonzero(ids == 0), n)
+    left = stops[np.searchsorted(stops, np.arange(n), "left")] - np.arange(n)
     left = np.minimum(left, np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n))
     suffixes = np.flatnonzero(left >= max(tests.shortest, 1))
     keys = _keys(_padded(ids, suffixes, left[suffixes], tests.window))

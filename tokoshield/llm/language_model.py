@@ -37,6 +37,8 @@ FREQUENT = 1e-6
 CONTEXT_BYTES = 3
 DISCOUNT, STRENGTH = 0.5, 1.0
 WARM_UP, SAMPLES = 2, 3
+#: Words of many hundred bytes are less likely than a double can hold; they get this natural logarithm.
+LEAST_LOG = -690.0
 _BYTES = 257  # all bytes and the end of a word
 #: The end of a text is a token of its own, which is spelled as an empty word.
 END = ""
@@ -117,7 +119,8 @@ def _mask(n_bytes: int) -> np.uint32:
 def spelling_chances(words: pa.Array, levels: list[Level]) -> np.ndarray:
     codes, owner = spelled(words)
     codes, which = np.unique(codes, return_inverse=True)
-    return np.exp(np.bincount(owner, np.log(byte_chances(codes, levels))[which], len(words)))
+    logs = np.bincount(owner, np.log(byte_chances(codes, levels))[which], len(words))
+    return np.exp(np.maximum(logs, LEAST_LOG))
 
 
 def seat_spelling(grams: np.ndarray, guests: np.ndarray, before: list[Level], rng: np.random.Generator) -> list[Level]:
