@@ -75,21 +75,40 @@ def test_generated_users_and_products(spark):
         local = u.email.split("@")[0]
         assert local == f"{first.lower()}_{last.lower()}" or (
             local.startswith(last.lower()) and 1 <= int(local[len(last):]) <= 99)
-    products = catalog.generate_products(spark, 3000, seed=3).collect()
-    assert all(p.category in catalog.CATEGORIES for p in products)
-    all_min = min(v[0] for v in catalog.PRICE_RANGES.values())
-    all_max = max(v[1] for v in catalog.PRICE_RANGES.values())
+
+
+def test_generated_products_follow_the_catalog(spark, sf01):
+    from tokoshield.plans import catalog
+    from tokoshield.sources import tables
+    known = tables.products(spark, sf01)
+    prices: dict = {}
+    for r in known.filter("category IS NOT NULL AND price IS NOT NULL").collect():
+        prices.setdefault(r.category.strip().title(), []).append(r.price)
+    products = catalog.generate_products(known, 3000, seed=3).collect()
+    assert [p.product_id for p in sorted(products)] == list(range(1, 3001))
+    assert {p.category for p in products} == set(prices)
     for p in products:
-        assert all_min - 10_000 <= p.price <= all_max + 10_000
-        assert p.price % 10_000 == 0
+        assert min(prices[p.category]) <= p.price <= max(prices[p.category]) and p.price % 10_000 == 0
 
 
-def test_price_range_takes_longest_keyword(spark):
+def test_new_rows_start_an_hour_after_the_last(spark, sf01):
+    from datetime import timedelta
+    from pyspark.sql import functions as F
     from tokoshield.plans import catalog
-    rows = spark.createDataFrame([(1, "eau de parfum"), (2, "parfum"), (3, "earrings")],
-                                 "row_id long, sub_category string")
-    priced = {r.row_id: r.price for r in catalog.assign_prices(rows, seed=1).collect()}
-    low, high = catalog.PRICE_RANGES["eau de parfum"][0], catalog.PRICE_RANGES["eau de parfum"][1]
-    assert low - 10_000 <= priced[1] <= high + 10_000
-    low, high = catalog.PRICE_RANGES["earrings"][0], catalog.PRICE_RANGES["earrings"][1]
-    assert low - 10_000 <= priced[3] <= high + 10_000
+    from tokoshield.sources import tables
+    last = tables.users(spark, sf01).agg(F.max("created_at")).first()[0]
+    first = catalog.run_generate_users(spark, sf01).agg(F.min("created_at")).first()[0]
+    assert first - last == timedelta(hours=1)
+
+
+def test_published_runs_do_not_share_ids(spark, sf01, tmp_path):
+    from tokoshield.plans import synthetic
+    from tokoshield.sources import tables
+    users, products = tables.users(spark, sf01), tables.products(spark, sf01)
+    for seed in (1, 2):
+        events = synthetic.generate_order_events(users, products, n=500, seed=seed)
+        synthetic.publish(events, str(tmp_path / "feed"), seed=seed)
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    assert feed.select("message_id").distinct().count() == 1000
+    assert feed.selectExpr("get_json_object(cast(data as string), '$.order_id') AS id").distinct().count() == 1000
+    assert feed.filter("length(message_id) != 17").count() == 0

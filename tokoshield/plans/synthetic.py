@@ -132,7 +132,9 @@ def generate_order_events(users: DataFrame, products: DataFrame, n: int = 100_00
     end = F.unix_seconds(F.lit(as_of).cast("timestamp"))
     created = F.timestamp_seconds(start + F.floor((end - start) * u("created")).cast("long"))
     octets = [(F.floor(u(f"ip{i}") * 256)).cast("int").cast("string") for i in range(4)]
-    scrambled = F.pmod(F.col("draw") * F.lit(2654435761), F.lit(1 << 40))
+    # The factor is odd, so ids are unique within a run; the seed sets runs apart.
+    scrambled = F.pmod(F.col("draw") * F.lit(2654435761) + F.pmod(F.xxhash64(F.lit(seed)), F.lit(1 << 40)),
+                       F.lit(1 << 40))
     hex_id = F.hex(scrambled)
     order_id = F.when(F.length(hex_id) < 5, F.lpad(hex_id, 5, "0")).otherwise(hex_id)
     event = F.struct(
@@ -149,10 +151,12 @@ def generate_order_events(users: DataFrame, products: DataFrame, n: int = 100_00
         F.to_json(event, {"ignoreNullFields": "false"}).alias("data"))
 
 
-def publish(events: DataFrame, feed: str, as_of: str = AS_OF) -> DataFrame:
-    """Append events to an order feed folder as broker-style messages."""
+def publish(events: DataFrame, feed: str, as_of: str = AS_OF, seed: int = 42) -> DataFrame:
+    """Append events to an order feed folder as broker-style messages. Message ids
+    differ between runs with another ``seed`` or ``as_of``."""
+    run = F.pmod(F.xxhash64(F.lit(seed), F.lit(as_of)), F.lit(8_000_000)) * F.lit(10**10)
     messages = events.select(
-        (F.lit(10**16) + F.col("draw")).cast("string").alias("message_id"),
+        (F.lit(10**16) + run + F.col("draw")).cast("string").alias("message_id"),
         F.lit(as_of).cast("timestamp").alias("publish_time"),
         F.encode("data", "UTF-8").alias("data"))
     messages.write.mode("append").parquet(feed)
