@@ -118,3 +118,18 @@ def test_redelivered_copies_count_once(spark):
     messages, _, _ = frames(spark, golden_events()[:2])
     doubled = messages.unionByName(messages)
     assert dec.decode_order_messages(doubled).count() == 2
+
+
+def test_text_after_the_object_is_refused(spark):
+    from datetime import datetime
+    from pyspark.sql import functions as F
+    from tokoshield.operators.decode import classify_messages, payload_order_id
+    # Deliberately corrupted messages, made up for the test.
+    one = '{"order_id": "ABCDE"}'
+    texts = [one, f" {one} ", f"{one} junk", one + one, f"{one},{one}", one + "] junk", "", "[1]"]
+    rows = spark.createDataFrame([(str(i), datetime(2026, 5, 18), bytearray(t.encode())) for i, t in enumerate(texts)],
+                                 "message_id string, publish_time timestamp, data binary")
+    errors = {r.message_id: r.decode_error for r in classify_messages(rows).collect()}
+    assert [errors[str(i)] for i in range(len(texts))] == ["schema"] * 2 + ["undecodable"] * 6
+    ids = {r.message_id: r.o for r in rows.select("message_id", payload_order_id(F.col("data")).alias("o")).collect()}
+    assert [ids[str(i)] for i in range(len(texts))] == ["ABCDE"] * 2 + [None] * 6

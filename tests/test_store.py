@@ -47,3 +47,43 @@ def test_file_stream_reader(spark, tmp_path):
      .option("checkpointLocation", os.path.join(str(tmp_path), "chk"))
      .trigger(availableNow=True).start().awaitTermination())
     assert spark.read.parquet(sink).count() == 1
+
+
+def test_partitioned_tables_are_clustered(spark, tmp_path):
+    from pathlib import Path
+    import pyarrow.parquet as pq
+    from tokoshield.sources.store import materialize_table
+    rows = spark.range(4000).selectExpr("id % 3 AS part", "hash(id) AS value").repartition(5)
+    materialize_table(rows, str(tmp_path / "t"), partition_by=["part"], cluster_by=["value"])
+    files = [f for f in Path(tmp_path, "t").rglob("*.parquet") if "part=" in str(f)]
+    assert files
+    for file in files:
+        values = pq.ParquetFile(file).read()["value"].to_pylist()
+        assert values == sorted(values)
+
+
+def test_readers_see_commits_of_other_stores(spark, tmp_path):
+    from tokoshield.sources.store import TableStore
+    writer, reader = (TableStore(spark, str(tmp_path / "t")) for _ in range(2))
+    writer.replace(spark.range(1))
+    assert reader.read().count() == 1
+    writer.replace(spark.range(2))
+    assert reader.read().count() == 2
+
+
+def test_bronze_takes_up_a_new_source_column(spark, tmp_path):
+    from datetime import datetime
+    from pyspark.sql import functions as F
+    from tokoshield.plans.bronze import KEYS, Bronze
+    users = spark.createDataFrame([(i, f"n{i}", "e", datetime(2026, 1, 1 + i)) for i in range(4)],
+                                  "user_id long, name string, email string, created_at timestamp")
+    bronze = Bronze(spark, str(tmp_path))
+    table = next(name for name in KEYS if "user" in name)
+    bronze.load(table, users)
+    bronze.load(table, users.withColumn("phone", F.lit("123")))
+    assert {r.phone for r in bronze.table(table).collect()} == {"123"} and bronze.table(table).count() == 4
+
+
+def test_warehouses_keep_their_own_payment_view(spark):
+    from tokoshield.plans.warehouse import Warehouse
+    assert Warehouse(spark, "/a").view_name != Warehouse(spark, "/b").view_name

@@ -62,6 +62,18 @@ def _typed_or_null(path: str, json_type: str) -> Column:
     return (kind == "VOID") | (kind == json_type)
 
 
+def _with_end_mark(text: Column, mark: Column) -> Column:
+    """The text as the first element of a JSON array whose second one is ``mark``."""
+    return F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+
+
+def _only_value(pair: Column, mark: Column) -> Column:
+    """The first element of a parsed array from ``_with_end_mark``; null unless the text
+    was one JSON value, since the parser itself ignores what follows a value."""
+    whole = (F.try_variant_get(pair, "$[1]", "string") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parsed(messages: DataFrame) -> DataFrame:
     """Add ``_json`` (the payload as VARIANT, null unless it is valid UTF-8
     JSON) and ``_decodable`` (it is one JSON object)."""
@@ -69,7 +81,10 @@ def parsed(messages: DataFrame) -> DataFrame:
     # The parse is the generator input of a one-row ``inline``: it is then
     # evaluated once per message, and predicates on the parsed value cannot
     # be pushed below it (which would repeat the parse in every check).
-    out = messages.select("*", F.inline(F.array(F.struct(F.try_parse_json(text).alias(_JSON)))))
+    mark = F.md5("data")
+    pair = F.try_parse_json(_with_end_mark(text, mark))
+    out = messages.select("*", F.inline(F.array(F.struct(pair.alias("_pair")))))
+    out = out.select("*", F.inline(F.array(F.struct(_only_value(F.col("_pair"), mark).alias(_JSON))))).drop("_pair")
     is_object = F.coalesce(F.schema_of_variant(F.col(_JSON)).startswith("OBJECT<"), F.lit(False))
     return out.withColumn("_decodable", is_object)
 
@@ -147,7 +162,7 @@ def decode_order_messages(messages: DataFrame) -> DataFrame:
 def payload_order_id(data: Column) -> Column:
     """The JSON string under ``order_id`` when ``data`` is one JSON object, else null."""
     text = F.when(F.is_valid_utf8(data), data.cast("string"))
-    v = F.try_parse_json(text)
+    v = _only_value(F.try_parse_json(_with_end_mark(text, F.md5(data))), F.md5(data))
     field = F.try_variant_get(v, "$.order_id", "variant")
     return F.when(F.schema_of_variant(v).startswith("OBJECT<")
                   & (F.schema_of_variant(field) == "STRING"),

@@ -131,9 +131,11 @@ def merge_by_day(table: DayVersionedTable, incoming: DataFrame, key: str,
     if current is None:
         table.append(incoming)
         return "created"
-    payload = [c for c in incoming.columns if c != key and c in current.columns]
-    old = current.select(key, F.col(day).alias("_old_day"),
-                         F.struct(*[F.col(c) for c in payload]).alias("_old"))
+    payload = [c for c in incoming.columns if c != key]
+    # A column that the source gained since counts as null in the stored rows.
+    stored = [F.col(c) if c in current.columns else F.lit(None).cast(incoming.schema[c].dataType).alias(c)
+              for c in payload]
+    old = current.select(key, F.col(day).alias("_old_day"), F.struct(*stored).alias("_old"))
     joined = incoming.join(old, key, "left")
     wins = (newest_first(F.col(ts_col), F.lit(1))
             > newest_first(F.col(f"_old.{ts_col}"), F.lit(0)))

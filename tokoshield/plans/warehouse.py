@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tokoshield.operators.quality import failure_counts
@@ -53,7 +55,8 @@ class Warehouse:
 
     @property
     def view_name(self) -> str:
-        return "dim_payment_method"
+        """Each warehouse has a view of its own, named after its folder."""
+        return f"dim_payment_method_{crc32(self.root.encode()):08x}"
 
     # -- writers --------------------------------------------------------------
     def write_dim_date(self, dim: DataFrame) -> None:

@@ -36,10 +36,11 @@ class TableStore:
     """One versioned Parquet table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str,
-                 partition_by: Sequence[str] = ()) -> None:
+                 partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self.cluster_by = list(cluster_by)
         self._latest: tuple[int, str] | None = None
 
     # -- versions -----------------------------------------------------------
@@ -47,8 +48,8 @@ class TableStore:
         return f"{self.path}/_versions"
 
     def _current(self) -> tuple[int, str] | None:
-        """(version, folder) of the newest commit; remembered after this
-        store's own commits (one writer per table), read from the log otherwise."""
+        """(version, folder) of the newest commit; remembered only after this
+        store's own commits, so a store that just reads sees those of others."""
         if self._latest is not None:
             return self._latest
         try:
@@ -58,8 +59,7 @@ class TableStore:
             return None
         if row is None or row[1] is None:
             return None
-        self._latest = (row[1], row[0])
-        return self._latest
+        return row[1], row[0]
 
     def current_version(self) -> int | None:
         current = self._current()
@@ -89,6 +89,8 @@ class TableStore:
             # One shuffle on the partition columns with adaptive rebalancing:
             # few files per partition, and a hot day is split across tasks.
             df = df.hint("rebalance", *self.partition_by)
+        if self.cluster_by:  # after the shuffle, which would undo it
+            df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         writer = df.write.mode(mode)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -116,9 +118,8 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     """Replace the table at ``path`` with ``df``, optionally partitioned, with
     rows sorted inside each file by ``cluster_by`` so that Parquet min/max
     statistics prune reads on those columns."""
-    store = TableStore(df.sparkSession, path, partition_by)
-    out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
-    store.replace(out)
+    store = TableStore(df.sparkSession, path, partition_by, cluster_by)
+    store.replace(df)
     return store
 
 
@@ -194,7 +195,11 @@ class DayVersionedTable:
     def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
         """New versions of ``days`` holding exactly ``rows`` (whose days are
         among them); days without rows become empty."""
-        self._write(rows, self._next_versions(days).cache())
+        versions = self._next_versions(days).cache()
+        try:
+            self._write(rows, versions)
+        finally:
+            versions.unpersist()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the current version of their day (a new day starts at 1)."""
