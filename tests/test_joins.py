@@ -1,27 +1,22 @@
-"""Lookup joins broadcast only below a proven size and shuffle beyond it."""
+"""Lookup joins choose their strategy by measured size."""
 
 from __future__ import annotations
 
-from tokoshield.operators.joins import is_small, keys_present, lookup_join
+import pytest
 
+from tokoshield.operators.joins import keys_present, lookup_join
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
 
-
-def test_broadcast_only_when_small(spark):
+@pytest.mark.parametrize("threshold, broadcast", [("10m", True), ("-1", False)])
+def test_strategy_follows_the_measured_size(spark, threshold, broadcast):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     try:
         big = spark.range(10_000).withColumnRenamed("id", "k")
         small = spark.range(50).withColumnRenamed("id", "k")
-        assert is_small(small, 100) and not is_small(big, 100)
-        broadcast = lookup_join(big, small, "k", max_rows=100)
-        shuffled = lookup_join(big, small, "k", max_rows=10)
-        assert "BroadcastHashJoin" in _plan(broadcast)
-        assert "BroadcastHashJoin" not in _plan(shuffled)
-        assert broadcast.count() == shuffled.count() == 10_000
-        present = keys_present(big, small, "k")
-        assert sorted(r.k for r in present.collect()) == list(range(50))
+        joined = lookup_join(big, small, "k")
+        assert joined.count() == 10_000
+        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
+        assert sorted(r.k for r in keys_present(big, small, "k").collect()) == list(range(50))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

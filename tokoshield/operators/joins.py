@@ -1,9 +1,9 @@
 """Lookup joins against dimension-like tables.
 
-A lookup side is broadcast only after a cheap check proves it small
-(``limit(n + 1).count()`` reads at most n + 1 rows); beyond the bound the
-join is a shuffle join, where adaptive execution splits skewed partitions
-such as the flash-sale product's.
+The joins are plain ones. Adaptive execution broadcasts a side whose measured size is
+below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise both sides are
+shuffled, and it splits skewed partitions such as the flash-sale product's. No job
+runs while a plan is made.
 """
 
 from __future__ import annotations
@@ -13,38 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
 
+def lookup_join(big: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
+    """Join ``big`` to ``lookup``."""
+    return big.join(lookup, on=on, how=how)
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
-
-def lookup_join(big: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to ``lookup``; broadcast ``lookup`` when proven small."""
-    side = F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
-    return big.join(side, on=on, how=how)
-
-
-def restrict_to_keys(table: DataFrame, probe_keys: DataFrame, key: str,
-                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``table`` whose ``key`` occurs in ``probe_keys``; a small probe
-    side is broadcast, so ``table`` is filtered where it lies."""
+def restrict_to_keys(table: DataFrame, probe_keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``table`` whose ``key`` occurs in ``probe_keys``."""
     probe = probe_keys.select(key).filter(F.col(key).isNotNull()).distinct()
-    side = F.broadcast(probe) if is_small(probe, max_rows) else probe
-    return table.join(side, key, "left_semi")
+    return table.join(probe, key, "left_semi")
 
 
-def keys_present(table: DataFrame, probe_keys: DataFrame, key: str,
-                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The distinct ``key`` values of ``probe_keys`` that occur in ``table``.
-
-    When the probe side (say, one micro-batch) is proven small it is
-    broadcast and ``table`` is only scanned and filtered, never shuffled;
-    otherwise both sides are shuffled on the key.
-    """
-    probe = probe_keys.select(key).filter(F.col(key).isNotNull()).distinct()
-    side = F.broadcast(probe) if is_small(probe, max_rows) else probe
-    return table.select(key).join(side, key, "left_semi").distinct()
+def keys_present(table: DataFrame, probe_keys: DataFrame, key: str) -> DataFrame:
+    """The distinct ``key`` values of ``probe_keys`` that occur in ``table``."""
+    return restrict_to_keys(table.select(key), probe_keys, key).distinct()
