@@ -211,3 +211,17 @@ def test_stream_verdict_feed_lines(spark):
     assert {r.message_id for r in lines} == set(stored.values())
     assert all(re.match(r"^\[(FRAUDS |GENUINE)\] \S+ \| .+$", r.line) for r in lines)
     assert all(r.line.endswith("| genuine") == r.line.startswith("[GENUINE]") for r in lines)
+
+
+def test_dedup_keeps_late_first_deliveries(spark, tmp_path):
+    from datetime import datetime
+    from tokoshield.streaming.jobs import dedup_redeliveries
+    # Made-up messages: each file is one micro-batch, and the later ones are days older.
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    schema = "message_id string, publish_time timestamp"
+    for ids, day in ((["a", "b"], 25), (["c", "a"], 20), (["d", "c", "c"], 18)):
+        spark.createDataFrame([(i, datetime(2026, 5, day)) for i in ids], schema).coalesce(1).write.mode("append").parquet(feed)
+    messages = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed)
+    (dedup_redeliveries(messages).writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination(120))
+    assert sorted(r.message_id for r in spark.read.parquet(out).collect()) == ["a", "b", "c", "d"]

@@ -167,3 +167,16 @@ def test_merge_versions_only_touched_days(spark, tmp_path):
                         "2025-11-28": 1, "2025-11-29": 1}
     got = {r.user_id: str(r.created_day) for r in bronze.table("users").collect()}
     assert len(got) == 20 and got[2] == "2025-11-29"
+
+
+def test_spend_clusters_separate_customers(spark):
+    from tokoshield.plans.models import spend_clustering
+    # Made-up orders: users 0-9 buy little, users 10-19 buy much, users 20-29 are all fraud.
+    rows = [(u, "frauds" if u >= 20 else "genuine", 10_000 if u < 10 else 50_000_000)
+            for u in range(30) for _ in range(1 if u < 10 else 20)] + [(None, "genuine", 5)]
+    orders = spark.createDataFrame(rows, "user_id long, status string, amount_numeric long")
+    found = {r.user_id: r for r in spend_clustering(orders, k=3).collect()}
+    assert set(found) == set(range(30))
+    groups = [{found[u].segment for u in range(a, a + 10)} for a in (0, 10, 20)]
+    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+    assert found[12].spend == 20 * 50_000_000 and found[25].spend == 0 and found[25].fraud_share == 1

@@ -152,13 +152,12 @@ def run_stream_orders_to_bronze(spark: SparkSession, base_dir: str) -> DataFrame
     return store.read()
 
 
-def dedup_redeliveries(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Keep each message_id once. Copies are identical rows, publish time
-    included, so the key includes the arrival time: state is kept for
-    ``delay`` of arrival time, and a copy redelivered later than that is
-    older than the watermark and dropped as late."""
-    return (messages.withWatermark("publish_time", delay)
-            .dropDuplicates(["message_id", "publish_time"]))
+def dedup_redeliveries(messages: DataFrame) -> DataFrame:
+    """Keep each message_id once, however late a message or a copy arrives.
+
+    The state holds every id seen, since a message can be delivered for the first
+    time long after newer ones; keep it in the RocksDB state store, on disk."""
+    return messages.dropDuplicates(["message_id"])
 
 
 def run_stream_dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
