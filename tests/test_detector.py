@@ -138,16 +138,37 @@ def test_stream_with_restart_equals_batch(spark):
     detector.process_batch(replay, 0)
     assert (detector.stored().count(), detector.rejected().count()) == before
 
-    # Monitors read the stored orders as a stream and agree with a batch aggregation.
-    sink = os.path.join(root, "hourly")
-    monitor = mon.WindowMonitor(spark, sink, mon.hourly_fraud_windows, ["window_start"])
-    monitor.start(mon.read_stored_stream(spark, detector.path("orders"),
-                                         max_files_per_trigger=2),
-                  os.path.join(root, "_hourly_checkpoint")).awaitTermination()
-    monitor.close_open_windows(detector.stored())
-    got = sorted(tuple(r) for r in monitor.result().collect())
-    want = sorted(tuple(r) for r in mon.hourly_fraud_windows(detector.stored()).collect())
-    assert got == want
+
+def test_half_written_batch_is_completed_on_replay(spark, tmp_path):
+    from tokoshield.streaming.sinks import BatchTable
+    table = BatchTable(spark, str(tmp_path), "id long")
+    table.append(spark.range(10), 0)
+    # What a job leaves that dies while it writes: some rows of batch 1, without a commit.
+    spark.range(10, 15).write.parquet(str(tmp_path / "rows" / "000001-dead"))
+    assert table.rows().count() == 10
+    for _ in range(2):
+        table.append(spark.range(10, 20), 1)
+    assert sorted(r.id for r in table.rows().collect()) == list(range(20))
+    assert table.before(1).count() == 10
+
+
+def test_monitors_count_late_messages_once_across_restarts(spark, tmp_path):
+    from tokoshield.streaming import jobs
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    messages, users, products, orders = _tables(spark, folder)
+    _, files = _split_feed(folder, 3)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    windows = {"run_stream_hourly_fraud_windows": "hourly_fraud_windows",
+               "run_stream_user_velocity_alerts": "user_velocity_windows"}
+    for late_first in (files[2], files[0], files[1]):  # each file is days older or newer than the last
+        os.link(late_first, feed / os.path.basename(late_first))
+        results = {job: getattr(jobs, job)(spark, folder, root=str(tmp_path / job), feed=str(feed))
+                   for job in windows for _ in range(2)}  # the second call finds nothing new
+    for job, aggregate in windows.items():
+        stored = spark.read.parquet(str(tmp_path / job / "detector" / "orders" / "rows" / "*"))
+        assert stored.count() > 1000
+        assert sorted(map(tuple, results[job].collect())) == sorted(map(tuple, getattr(mon, aggregate)(stored).collect()))
 
 
 def test_quarantine_reasons_daily_counts(spark):

@@ -11,15 +11,21 @@ runs the same steps on every micro-batch of a Structured Streaming query
 * ``payloads`` - (order_id, payload hash) of every candidate, which is how a
                  later redelivery or producer retry is recognised as silent.
 
-Every row carries the ``_batch_id`` that wrote it. A micro-batch decides
-against the state written by earlier batches only, and skips a table it
-already wrote, so a batch replayed after a failure changes nothing: the
-query restarts from its checkpoint without loss or duplicates. Event time
-plays no part in admission, so back-dated orders of any age are accepted.
+Each table commits a micro-batch whole (``BatchTable``). A micro-batch decides
+against the state of earlier batches only, and skips a table that holds it
+already, so a batch replayed after a failure completes what is missing and
+changes nothing else: the query restarts from its checkpoint without loss or
+duplicates. Event time plays no part in admission, so back-dated orders of any
+age are accepted.
+
+``followers`` are called after each micro-batch with its id, once its orders are
+committed, and again when it is replayed. Monitors keep up with the detector this way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +34,7 @@ from tokoshield.operators import decode as dec
 from tokoshield.operators.joins import restrict_to_keys
 from tokoshield.operators.scoring import STORED_ORDER_COLUMNS
 from tokoshield.session import ensure_checkpoint_dir
-from tokoshield.streaming.sinks import BATCH, AppendOnceTable
+from tokoshield.streaming.sinks import BatchTable
 
 MESSAGE_SCHEMA = "message_id string, publish_time timestamp, data binary"
 STORED_SCHEMA = ", ".join([
@@ -37,7 +43,8 @@ STORED_SCHEMA = ", ".join([
     "card_brand string", "card_country string", "bank_code string",
     "ewallet_provider string", "billing_address string", "status string",
     "fraud_reasons string", "created_at timestamp", "message_id string",
-    "publish_time timestamp", f"{BATCH} bigint"])
+    "publish_time timestamp"])
+REJECT_SCHEMA = "message_id string, publish_time timestamp, reason string, order_id string, data binary"
 
 
 def detect(messages: DataFrame, users: DataFrame, products: DataFrame,
@@ -67,43 +74,40 @@ class FraudDetector:
     def __init__(self, spark: SparkSession, root: str, users: DataFrame, products: DataFrame,
                  stored_orders: DataFrame) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        root = root.rstrip("/")
         self.users = users.select("user_id")
         self.products = products.select("product_id")
         self.stored_orders = stored_orders.select("order_id")
+        self.orders = BatchTable(spark, f"{root}/orders", STORED_SCHEMA)
+        self.rejects = BatchTable(spark, f"{root}/rejects", REJECT_SCHEMA)
+        self.payloads = BatchTable(spark, f"{root}/payloads", "order_id string, payload_hash string")
+        self.followers: list[Callable[[int], None]] = []
 
-    # -- tables --------------------------------------------------------------------
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def table(self, name: str) -> AppendOnceTable:
-        return AppendOnceTable(self.spark, self.path(name))
-
-    def stored(self) -> DataFrame | None:
+    def stored(self) -> DataFrame:
         """Orders stored so far, with their message id and publish time."""
-        return self.table("orders").rows()
+        return self.orders.rows()
 
-    def rejected(self) -> DataFrame | None:
-        return self.table("rejects").rows()
+    def rejected(self) -> DataFrame:
+        return self.rejects.rows()
 
-    # -- one micro-batch -------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in self.rejects.batches():  # the last of the three to be written
+            self._decide(batch, batch_id)
+        for follow in self.followers:
+            follow(batch_id)
+
+    def _decide(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
         screened = adm.screen(dec.distinct_messages(batch), self.users, self.products)
-        stored_before = self.table("orders").before(batch_id)
-        stored_ids = self.stored_orders
-        if stored_before is not None:
-            stored_ids = stored_ids.unionByName(stored_before.select("order_id"))
+        stored_ids = self.stored_orders.unionByName(self.orders.before(batch_id).select("order_id"))
         admitted = adm.admit(screened.filter(F.col("reason").isNull()), stored_ids,
-                             self.table("payloads").before(batch_id)).checkpoint()
-        self.table("payloads").append(admitted.select("order_id", "payload_hash"), batch_id)
-        self.table("orders").append(adm.stored_rows(admitted), batch_id)
+                             self.payloads.before(batch_id)).checkpoint()
+        self.payloads.append(admitted.select("order_id", "payload_hash"), batch_id)
+        self.orders.append(adm.stored_rows(admitted), batch_id)
         refused = adm.rejects(screened, admitted)
-        earlier = self.table("rejects").before(batch_id)
-        if earlier is not None:
-            again = restrict_to_keys(earlier.select("message_id"), refused, "message_id")
-            refused = refused.join(again, "message_id", "left_anti")
-        self.table("rejects").append(refused.dropDuplicates(["message_id"]), batch_id)
+        again = restrict_to_keys(self.rejects.before(batch_id).select("message_id"), refused, "message_id")
+        refused = refused.join(again, "message_id", "left_anti")
+        self.rejects.append(refused.dropDuplicates(["message_id"]), batch_id)
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):

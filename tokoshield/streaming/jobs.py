@@ -1,11 +1,13 @@
 """Streaming jobs over the order feed.
 
-Each job reads ``order_messages`` as a stream of Parquet files, runs the
-detector (``FraudDetector``) and, where asked, a monitor over the detector's
-stored orders, until the available input is consumed (``availableNow``);
-then it returns the table the job maintains. Checkpoints and tables live in
-a fresh folder under the shared checkpoint folder, so a job can be stopped
-and restarted from its checkpoint at any point.
+Each job reads ``order_messages`` as a stream of Parquet files, runs the detector
+(``FraudDetector``) and, where asked, a monitor that follows it, until the available
+input is consumed (``availableNow``); then it returns the table the job maintains.
+
+Checkpoints and tables live in one folder. By default that is a new one under the
+shared checkpoint folder. With ``root="..."`` a job keeps them there, and the next call
+with the same root goes on where the last one stopped. With ``feed="..."`` it reads the
+message files that arrive in that folder instead of the message table.
 """
 
 from __future__ import annotations
@@ -19,136 +21,111 @@ from tokoshield.session import ensure_checkpoint_dir, job_dir, use_utc
 from tokoshield.sources import tables
 from tokoshield.sources.store import TableStore
 from tokoshield.streaming import monitors as mon
-from tokoshield.streaming.detector import (STORED_SCHEMA, FraudDetector,
-                                           read_message_stream, stored_order_columns)
+from tokoshield.streaming.detector import FraudDetector, read_message_stream, stored_order_columns
 from tokoshield.operators.admission import REJECT_COLUMNS
 
 MESSAGE_FILE = f"{tables.MESSAGES}.parquet"
 
 
 class LiveRun:
-    """One run of the detector (and its monitors) under a fresh folder."""
+    """The detector and what follows it, with all state under ``root``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, name: str) -> None:
+    def __init__(self, spark: SparkSession, base_dir: str, name: str, root: str | None = None,
+                 feed: str | None = None) -> None:
         use_utc(spark)
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.base_dir = base_dir
-        self.root = job_dir(spark, name)
-        self.users = tables.users(spark, base_dir)
-        self.products = tables.products(spark, base_dir)
+        self.feed = feed
+        self.root = (root or job_dir(spark, name)).rstrip("/")
         self.orders = tables.orders(spark, base_dir)
-        self.detector = FraudDetector(spark, f"{self.root}/detector", self.users,
-                                      self.products, self.orders)
+        self.detector = FraudDetector(spark, f"{self.root}/detector", tables.users(spark, base_dir),
+                                      tables.products(spark, base_dir), self.orders)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
     def messages(self) -> DataFrame:
+        if self.feed:
+            return read_message_stream(self.spark, self.feed)
         return read_message_stream(self.spark, self.base_dir, file_pattern=MESSAGE_FILE)
 
     def detect(self) -> FraudDetector:
         self.detector.start(self.messages(), self.checkpoint("detector")).awaitTermination()
         return self.detector
 
-    def stored_stream(self) -> DataFrame:
-        return mon.read_stored_stream(self.spark, self.detector.path("orders"))
+    def monitor(self, totals, keys, finish=lambda sums: sums) -> DataFrame:
+        """Run the detector with a monitor behind it; the monitor's result."""
+        monitor = mon.Monitor(self.detector.orders, f"{self.root}/monitor", totals, keys, finish)
+        self.detector.followers.append(monitor.catch_up)
+        self.detect()
+        return monitor.result()
 
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
-def run_stream_fraud_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_fraud_detection(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """Orders the live detector appends to the orders table."""
-    run = LiveRun(spark, base_dir, "stream-fraud-detection")
-    stored = run.detect().stored()
-    if stored is None:
-        return stored_order_columns(_empty(spark, STORED_SCHEMA))
-    return stored_order_columns(stored)
+    run = LiveRun(spark, base_dir, "stream-fraud-detection", **where)
+    return stored_order_columns(run.detect().stored())
 
 
-def run_quarantine_order_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_quarantine_order_messages(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """Messages the live detector refuses, with the first reason."""
-    run = LiveRun(spark, base_dir, "quarantine")
-    rejected = run.detect().rejected()
-    if rejected is None:
-        return _empty(spark, "message_id string, publish_time timestamp, reason string, "
-                             "order_id string")
-    return rejected.select(*REJECT_COLUMNS)
+    return LiveRun(spark, base_dir, "quarantine", **where).detect().rejected().select(*REJECT_COLUMNS)
 
 
-def _windowed(spark: SparkSession, base_dir: str, name: str, aggregate, keys) -> DataFrame:
-    run = LiveRun(spark, base_dir, name)
-    run.detect()
-    monitor = mon.WindowMonitor(spark, f"{run.root}/{name}", aggregate, keys)
-    monitor.start(run.stored_stream(), run.checkpoint(name)).awaitTermination()
-    stored = run.detector.stored()
-    if stored is not None:
-        monitor.close_open_windows(stored)
-    return monitor.result()
-
-
-def run_stream_hourly_fraud_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_hourly_fraud_windows(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """Accepted orders, frauds and blocked value per hour of arrival."""
-    return _windowed(spark, base_dir, "hourly-fraud-windows", mon.hourly_fraud_windows,
-                     ["window_start"])
+    run = LiveRun(spark, base_dir, "hourly-fraud-windows", **where)
+    return run.monitor(mon.hourly_fraud_windows, ["window_start", "window_end"])
 
 
-def run_stream_hot_product_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_hot_product_alerts(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """Products with five or more fraud orders within ten minutes of arrival."""
-    return _windowed(spark, base_dir, "hot-product-alerts", mon.hot_product_windows,
-                     ["window_start", "product_id"])
+    run = LiveRun(spark, base_dir, "hot-product-alerts", **where)
+    return run.monitor(lambda stored: mon.hot_product_windows(stored, min_frauds=1),
+                       ["window_start", "product_id"], lambda sums: sums.filter("fraud_orders >= 5"))
 
 
-def run_stream_user_velocity_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_user_velocity_alerts(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """Users with three or more orders within five minutes of arrival."""
-    return _windowed(spark, base_dir, "user-velocity-alerts", mon.user_velocity_windows,
-                     ["window_start", "user_id"])
+    run = LiveRun(spark, base_dir, "user-velocity-alerts", **where)
+    return run.monitor(lambda stored: mon.user_velocity_windows(stored, min_orders=1),
+                       ["window_start", "user_id"], lambda sums: sums.filter("orders >= 3"))
 
 
-def run_stream_rule_hit_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_rule_hit_totals(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """Running totals of each fraud rule on the live stream."""
-    run = LiveRun(spark, base_dir, "rule-hit-totals")
-    run.detect()
-    monitor = mon.TotalsMonitor(spark, f"{run.root}/rule-hit-totals", mon.rule_hit_totals)
-    monitor.start(run.stored_stream(), run.checkpoint("rule-hit-totals")).awaitTermination()
-    return monitor.result()
+    return LiveRun(spark, base_dir, "rule-hit-totals", **where).monitor(mon.rule_hit_totals, ["reason"])
 
 
-def run_stream_live_payment_method_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_live_payment_method_mart(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """The payment-method mart over stored history plus the live stream."""
-    run = LiveRun(spark, base_dir, "live-payment-mart")
+    run = LiveRun(spark, base_dir, "live-payment-mart", **where)
     base = TableStore(spark, f"{run.root}/history-totals")
-    base.replace(order_totals(run.orders, ["payment_method"]).select(
-        "payment_method", "total_orders", "genuine_orders", "fraud_orders", "gross_revenue",
-        "net_revenue"))
-    history = base.read()
-    run.detect()
-    monitor = mon.TotalsMonitor(
-        spark, f"{run.root}/payment-method-mart", mon.payment_method_totals,
-        finish=lambda live: mon.finish_payment_mart(history.unionByName(live)))
-    monitor.start(run.stored_stream(), run.checkpoint("payment-mart")).awaitTermination()
-    return monitor.result() if monitor.result() is not None else mon.finish_payment_mart(history)
+    if not base.exists():
+        base.replace(order_totals(run.orders, ["payment_method"]).select(
+            "payment_method", "total_orders", "genuine_orders", "fraud_orders", "gross_revenue",
+            "net_revenue"))
+    return run.monitor(mon.payment_method_totals, ["payment_method"],
+                       lambda live: mon.finish_payment_mart(base.read().unionByName(live)))
 
 
-def run_stream_orders_to_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_orders_to_bronze(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """Bronze orders kept current by the live detector's stored orders."""
-    run = LiveRun(spark, base_dir, "stream-orders-to-bronze")
+    run = LiveRun(spark, base_dir, "stream-orders-to-bronze", **where)
     bronze = Bronze(spark, f"{run.root}/bronze")
     bronze.load_full("orders", run.orders)
     store = bronze.store("orders")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = with_created_day(normalize_types(stored_order_columns(batch)))
+    def add_new(batch_id: int) -> None:
+        batch = stored_order_columns(run.detector.orders.of([batch_id]))
+        rows = with_created_day(normalize_types(batch))
         fresh = rows.join(store.read().select("order_id"), "order_id", "left_anti")
         if fresh.limit(1).count():
             store.append(fresh)
 
+    run.detector.followers.append(add_new)
     run.detect()
-    (run.stored_stream().writeStream.foreachBatch(merge_batch)
-     .option("checkpointLocation", run.checkpoint("bronze")).trigger(availableNow=True)
-     .start().awaitTermination())
     return store.read()
 
 
@@ -160,9 +137,9 @@ def dedup_redeliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def run_stream_dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_dedup_redeliveries(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """The live feed with redelivered copies dropped."""
-    run = LiveRun(spark, base_dir, "dedup-redeliveries")
+    run = LiveRun(spark, base_dir, "dedup-redeliveries", **where)
     out = f"{run.root}/deduplicated"
     (dedup_redeliveries(run.messages()).writeStream.format("parquet")
      .option("path", out).option("checkpointLocation", run.checkpoint("dedup"))
@@ -197,10 +174,7 @@ def stored_verdict_lines(stored: DataFrame) -> DataFrame:
     return verdict_lines(scored).join(scored.select("message_id", "publish_time"), "message_id")
 
 
-def run_stream_verdict_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_stream_verdict_feed(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
     """Verdict lines of the orders the live detector stores, by arrival."""
-    run = LiveRun(spark, base_dir, "stream-verdict-feed")
-    stored = run.detect().stored()
-    if stored is None:
-        return _empty(spark, "message_id string, line string, publish_time timestamp")
+    stored = LiveRun(spark, base_dir, "stream-verdict-feed", **where).detect().stored()
     return stored_verdict_lines(stored).select("message_id", "line", "publish_time")

@@ -1,13 +1,21 @@
-"""Idempotent micro-batch sinks for ``foreachBatch``.
+"""A table that takes each micro-batch whole, and once.
 
-``foreachBatch`` runs at least once per batch id: after a failure the same
-batch is replayed. An ``AppendOnceTable`` tags rows with the batch id and
-skips a batch it already holds, so replays add nothing.
+``foreachBatch`` runs at least once per batch id: after a failure the same batch is
+replayed. A ``BatchTable`` writes every batch to a new folder and then commits it with
+one row in a log:
+
+    <path>/rows/000012-3f9a1c20/part-....parquet
+    <path>/_commits/part-....parquet            (batch, folder)
+
+Readers open committed folders only. A write that dies half-way leaves a folder that
+nobody reads, and the replay writes another one; a batch that is committed already is
+left alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,39 +24,45 @@ from pyspark.sql.utils import AnalysisException
 BATCH = "_batch_id"
 
 
-class AppendOnceTable:
-    """An append-only Parquet table written at most once per batch id."""
+class BatchTable:
+    """A Parquet table of committed micro-batches with the columns of ``schema``."""
 
-    def __init__(self, spark: SparkSession, path: str,
-                 partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = list(partition_by)
+        self.schema = schema
 
-    def read(self) -> DataFrame | None:
+    def _commits(self) -> dict[int, str]:
+        """The folder of every committed batch: one small entry per batch, never rows."""
         try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+            log = self.spark.read.schema("batch long, folder string").parquet(f"{self.path}/_commits")
+            return {row.batch: row.folder for row in log.collect()}
+        except AnalysisException:  # nothing committed yet
+            return {}
+
+    def batches(self) -> set[int]:
+        return set(self._commits())
+
+    def _open(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/rows/{folder}" for folder in sorted(set(folders))]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def rows(self) -> DataFrame:
+        return self._open(self._commits().values())
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """Rows written by earlier batches only."""
-        df = self.read()
-        return None if df is None else df.filter(F.col(BATCH) < batch_id)
+    def before(self, batch: int) -> DataFrame:
+        """Rows of earlier batches only, which is what a replayed batch may know."""
+        return self._open(folder for b, folder in self._commits().items() if b < batch)
 
-    def holds(self, batch_id: int) -> bool:
-        df = self.read()
-        return df is not None and df.filter(F.col(BATCH) == batch_id).limit(1).count() > 0
+    def of(self, batches: Iterable[int]) -> DataFrame:
+        commits = self._commits()
+        return self._open(commits[b] for b in batches)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        if self.holds(batch_id):
+    def append(self, rows: DataFrame, *batches: int) -> None:
+        """Write ``rows`` as the content of ``batches``, unless those are committed."""
+        if self.batches().issuperset(batches):
             return
-        out = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        writer = out.write.mode("append")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.path)
-
-    def rows(self, drop_batch: bool = True) -> DataFrame | None:
-        df = self.read()
-        return df.drop(BATCH) if (df is not None and drop_batch) else df
+        folder = f"{max(batches):06d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/rows/{folder}")
+        (self.spark.createDataFrame([(b, folder) for b in batches], "batch long, folder string")
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/_commits"))
