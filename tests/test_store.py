@@ -87,3 +87,33 @@ def test_bronze_takes_up_a_new_source_column(spark, tmp_path):
 def test_warehouses_keep_their_own_payment_view(spark):
     from tokoshield.plans.warehouse import Warehouse
     assert Warehouse(spark, "/a").view_name != Warehouse(spark, "/b").view_name
+
+
+def test_bronze_scans_only_current_versions(spark, tmp_path):
+    from datetime import datetime
+    from pyspark.sql import functions as F
+    from tokoshield.plans.bronze import Bronze
+    users = spark.createDataFrame([(i, f"n{i}", "e", datetime(2026, 1, 1 + i)) for i in range(4)] + [(9, "n", "e", None)],
+                                  "user_id long, name string, email string, created_at timestamp")
+    bronze = Bronze(spark, str(tmp_path))
+    bronze.load("users", users)
+    bronze.load("users", users.withColumn("name", F.when(F.col("user_id") < 9, "new")))
+    table = bronze.table("users")
+    assert table.count() == 5
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [concat_ws" in plan and "Join" not in plan
+
+
+def test_repeated_orders_count_once_in_marts(spark):
+    from tokoshield.operators.measures import one_row_per_order, order_totals
+    schema = "method string, order_id string, status string, amount_numeric long, quantity long"
+    rows = [("card", "A", "genuine", 10, 1), ("card", "B", "frauds", 5, 2), (None, "C", None, None, None),
+            ("card", None, "genuine", 7, 1), ("card", None, "frauds", None, 1)]
+    fact = spark.createDataFrame(rows, schema)
+    assert one_row_per_order(fact)
+    once, distinct = (sorted(map(str, order_totals(fact, ["method"], unique).collect())) for unique in (True, False))
+    assert once == distinct
+    twice = fact.union(fact)
+    assert not one_row_per_order(twice)
+    assert {r.method: (r.total_orders, r.gross_revenue) for r in order_totals(twice, ["method"]).collect()} == {
+        "card": (2, 44), None: (1, None)}

@@ -11,7 +11,6 @@ joins then see one row per user and key, never the reseller's raw orders.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
@@ -174,52 +173,64 @@ def customer_value_segments(orders: DataFrame, as_of: str = RFM_AS_OF,
         F.col("m_score").cast("string")))
 
 
-def _pair_counts(users_per_block: pd.DataFrame) -> pd.DataFrame:
-    """Shared-buyer counts of product pairs inside one block of users.
+TILE = 512             # products per side of a count matrix
+_USERS_AT_ONCE = 4096  # rows of the 0/1 matrices that are multiplied at a time
 
-    With X the block's user x product 0/1 matrix, X^T X holds, for every
-    product pair, how many of the block's users bought both.
+
+def _pair_counts(bought: pd.DataFrame) -> pd.DataFrame:
+    """Shared buyers of each product pair between two tiles, in one block of users.
+
+    With A and B the 0/1 matrices of users by products of each tile, the product of
+    A transposed and B holds how many of these users bought both. It is added up over
+    slices of users.
     """
-    user_codes, _ = pd.factorize(users_per_block["user_id"])
-    product_codes, product_ids = pd.factorize(users_per_block["product_id"])
-    x = np.zeros((len(set(user_codes)), len(product_ids)), dtype=np.float32)
-    x[user_codes, product_codes] = 1.0
-    co = x.T @ x
-    a, b = np.nonzero(np.triu(co, k=1))
-    left = np.asarray(product_ids)[a]
-    right = np.asarray(product_ids)[b]
-    return pd.DataFrame({
-        "product_a": np.minimum(left, right).astype("int64"),
-        "product_b": np.maximum(left, right).astype("int64"),
-        "buyers": co[a, b].astype("int64"),
-    })
-
-
-def product_copurchase_pairs(orders: DataFrame, min_buyers: int = 3,
-                             max_cells: int = 16_000_000) -> DataFrame:
+    same_tile = bought["tile_a"].iat[0] == bought["tile_b"].iat[0]
+    users, _ = pd.factorize(bought["user_id"])
+    sides = []
+    for tile in ("tile_a", "tile_b"):
+        inside = (bought["tile"] == bought[tile]).to_numpy()
+        codes, products = pd.factorize(bought["product_id"].to_numpy()[inside])
+        order = np.argsort(users[inside], kind="stable")
+        sides.append((users[inside][order], codes[order], products))
+    shared = np.zeros((len(sides[0][2]), len(sides[1][2])))
+    for first in range(0, users.max() + 1, _USERS_AT_ONCE):
+        slices = []
+        for who, codes, products in sides:
+            lo, hi = np.searchsorted(who, (first, first + _USERS_AT_ONCE))
+            x = np.zeros((_USERS_AT_ONCE, len(products)), np.float32)
+            x[who[lo:hi] - first, codes[lo:hi]] = 1
+            slices.append(x)
+        shared += slices[0].T @ slices[1]
+    a, b = np.nonzero(np.triu(shared, k=1) if same_tile else shared)
+    left, right = sides[0][2][a], sides[1][2][b]
+    return pd.DataFrame({"product_a": np.minimum(left, right), "product_b": np.maximum(left, right),
+                         "buyers": shared[a, b].astype("int64")})
+
+
+def product_copurchase_pairs(orders: DataFrame, min_buyers: int = 3, tile: int = TILE,
+                             block: int = 2_000_000) -> DataFrame:
     """Product pairs with at least ``min_buyers`` distinct shared genuine buyers.
 
-    Users are hashed into blocks; each block multiplies its user x product
-    matrix by itself and emits one row per product pair it holds, and the
-    blocks' counts are summed per pair. Rows leaving a block are bounded by
-    the product pairs, whatever the number of orders or users; no join
-    expands a user's purchases into all of their pairs. Blocks hold about
-    ``max_cells / products`` users, which bounds a block's dense matrix.
+    Products are hashed into tiles of about ``tile`` and users into blocks that hold
+    about ``block`` purchases. A task counts the pairs between two tiles for one block,
+    so its memory depends neither on the number of products nor on how much one user
+    buys, and it returns at most tile x tile counts. These are then added up per pair.
     """
-    bought = (orders.filter(_is(GENUINE) & F.col("user_id").isNotNull()
-                            & F.col("product_id").isNotNull())
-              .select("user_id", "product_id").distinct())
-    ship_package(bought.sparkSession)
-    sizes = bought.agg(F.approx_count_distinct("user_id"),
-                       F.approx_count_distinct("product_id")).first()
-    users, products = sizes[0] or 0, max(1, sizes[1] or 1)
-    users_per_block = max(16, max_cells // products)
-    blocks = max(1, math.ceil(users / users_per_block))
-    blocked = bought.withColumn("_block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
-    partial = blocked.groupBy("_block").applyInPandas(
-        lambda pdf: _pair_counts(pdf[["user_id", "product_id"]]),
-        "product_a long, product_b long, buyers long")
-    return (partial.groupBy("product_a", "product_b").agg(F.sum("buyers").alias("buyers"))
+    ensure_checkpoint_dir(orders.sparkSession)
+    ship_package(orders.sparkSession)
+    bought = (orders.filter(_is(GENUINE) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+              .select("user_id", "product_id").distinct().checkpoint())
+    purchases, products = bought.agg(F.count("*"), F.approx_count_distinct("product_id")).first()
+    tiles, blocks = products // tile + 1, purchases // block + 1
+    own, other = F.col("tile"), F.col("other")
+    paired = (bought.withColumn("tile", F.pmod(F.xxhash64("product_id"), F.lit(tiles)))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1).cast("long"))))
+              .select("user_id", "product_id", "tile", F.least(own, other).alias("tile_a"),
+                      F.greatest(own, other).alias("tile_b"),
+                      F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block")))
+    counts = paired.groupBy("tile_a", "tile_b", "block").applyInPandas(
+        _pair_counts, "product_a long, product_b long, buyers long")
+    return (counts.groupBy("product_a", "product_b").agg(F.sum("buyers").alias("buyers"))
             .filter(F.col("buyers") >= min_buyers))
 
 

@@ -18,6 +18,7 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokoshield.operators.measures import one_row_per_order
 from tokoshield.operators.quality import failure_counts
 from tokoshield.plans import gold, silver
 from tokoshield.session import job_dir, use_utc
@@ -113,16 +114,16 @@ def build_gold(wh: Warehouse) -> None:
     """Rebuild the four marts in full from the written silver models; the
     marts are independent and are written side by side."""
     fact, dates = wh.table("fact_order"), wh.table("dim_date")
-    products = wh.table("dim_products")
+    products, unique = wh.table("dim_products"), one_row_per_order(fact)
     _run_all([
         lambda: wh.write_mart("mart_daily_sales_performance",
-                              gold.mart_daily_sales_performance(fact, dates)),
+                              gold.mart_daily_sales_performance(fact, dates, unique)),
         lambda: wh.write_mart("mart_fraud_by_product",
-                              gold.mart_fraud_by_product(fact, products)),
+                              gold.mart_fraud_by_product(fact, products, unique)),
         lambda: wh.write_mart("mart_fraud_prevented_revenue",
-                              gold.mart_fraud_prevented_revenue(fact, dates)),
+                              gold.mart_fraud_prevented_revenue(fact, dates, unique)),
         lambda: wh.write_mart("mart_payment_method_analysis",
-                              gold.mart_payment_method_analysis(fact)),
+                              gold.mart_payment_method_analysis(fact, unique)),
     ])
 
 

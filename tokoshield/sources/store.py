@@ -130,9 +130,8 @@ class DayVersionedTable:
         <path>/created_day=2026-01-01/v=2/...      (the day rewritten by a merge)
         <path>/_days/                              (day, v) per committed day version
 
-    Readers keep, for every day, the newest committed version: a semi-join of
-    the files' (day, v) partition values against the small registry, which
-    Spark prunes at planning time. A merge writes new versions only for the
+    Readers keep, for every day, the newest committed version: they read the small
+    registry first and then scan only the folders it names. A merge writes new versions only for the
     days it touches; a day left empty gets a version without files. Nothing
     is ever deleted, and a write that dies before its registry entry is never
     read.
@@ -163,14 +162,12 @@ class DayVersionedTable:
         try:
             files = self.spark.read.option("mergeSchema", "true").parquet(self.path)
         except AnalysisException:
-            files = None
-        if files is None:
             return None
-        live = current.select(F.col(self.day).alias("_d"), F.col(self.VERSION).alias("_v"))
-        kept = files.join(F.broadcast(live),
-                          files[self.day].eqNullSafe(live["_d"])
-                          & (files[self.VERSION] == live["_v"]), "left_semi")
-        return kept.drop(self.VERSION)
+        # One short text per day. As literals on partition columns they keep the files
+        # of older versions out of the scan.
+        name = F.concat_ws("/", F.coalesce(F.col(self.day).cast("string"), F.lit("none")), F.col(self.VERSION))
+        live = [row[0] for row in current.select(name).collect()]
+        return files.filter(name.isin(live)).drop(self.VERSION)
 
     def _write(self, rows: DataFrame, day_versions: DataFrame) -> None:
         """Write ``rows`` into the given (day, v) folders, then commit them."""
