@@ -104,13 +104,14 @@ def test_contamination(spark, corpus, texts, monkeypatch, block):
     assert [x.words for x in found[10].matches if x.item == "a"] == [60]
 
 
-def test_repeated_text(corpus, texts):
+@pytest.mark.parametrize("many", [repeated_text.MANY, 1, 3])
+def test_repeated_text(corpus, texts, many):
     data = {i: t.encode() for i, t in texts.items()}
     size, count = repeated_text.LONGEST, {}
     for text in data.values():
         for at in range(len(text) - size + 1):
             count[text[at:at + size]] = count.get(text[at:at + size], 0) + 1
-    for r in repeated_text.remove_repeated(corpus).collect():
+    for r in repeated_text.remove_repeated(corpus, many=many).collect():
         text = data[r.doc_id]
         covered = np.zeros(len(text), bool)
         for at in range(len(text) - size + 1):

@@ -11,6 +11,10 @@ anchors are equal, nothing more needs to be compared; that settles copies of doc
 For the others, one anchor of each kind is taken: the suffixes from the anchors are
 sorted (``blind_trie``), the bytes before them as well, and together they tell how far
 each anchor agrees with any other, to the right and to the left.
+
+A passage that more than ``MANY`` different surroundings share, such as a licence, would
+make that one long task. There, every string of ``LONGEST`` bytes around the anchors is
+hashed instead, and strings that occur at two anchors are found by grouping.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokoshield.llm.arrow_text import text_slices
@@ -31,6 +35,7 @@ from tokoshield.session import ensure_checkpoint_dir
 
 LONGEST, GRAM = 400, 201
 WINDOW = LONGEST - GRAM + 1
+MANY = 20_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -134,6 +139,22 @@ def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["gram", "kind", "before", "after"])
 
 
+def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of each string of ``LONGEST`` bytes that holds a wanted anchor's gram, and
+    how many bytes before the anchor it starts."""
+    digest = xxhash.xxh3_64_intdigest
+    for batch in text_slices(batches, max_bytes=1 << 20):
+        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
+            data = text.encode()
+            for x in wanted:
+                at = x["at"]
+                left = range(max(0, at + LONGEST - len(data)), min(WINDOW - 1, at) + 1)
+                found = np.fromiter((digest(data[at - n:at - n + LONGEST]) for n in left), np.uint64, len(left))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x["gram"]] * len(left), pa.int64()), pa.array([x["kind"]] * len(left), pa.int64()),
+                     pa.array(left, pa.int32()), pa.array(found.view(np.int64))], ["gram", "kind", "left", "string"])
+
+
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     kind = pa.list_(pa.struct([("left", pa.int32()), ("right", pa.int32())]))
@@ -165,7 +186,23 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
 
-def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _reach_by_strings(wanted: DataFrame) -> DataFrame:
+    """What ``agreements`` finds, for passages with any number of surroundings."""
+    strings = wanted.mapInArrow(_strings, "gram long, kind long, left int, string long").checkpoint()
+    # One occurrence of a string can hold several anchors; equal ones hold the same.
+    same = ["gram", "left", "string"]
+    shared_by = strings.groupBy(*same).agg(F.min("kind").alias("low"), F.max("kind").alias("high"))
+    repeated = strings.join(shared_by.filter("low < high").select(*same), same)
+    # Strings that start at neighbouring bytes cover one range.
+    starts = F.filter("lefts", lambda x: ~F.array_contains("lefts", x - 1))
+    ends = F.filter("lefts", lambda x: ~F.array_contains("lefts", x + 1))
+    ranges = F.zip_with(starts, ends, lambda a, b: F.struct(b.alias("left"), (F.lit(LONGEST) - a).alias("right")))
+    return (repeated.groupBy("gram", "kind").agg(F.sort_array(F.collect_set("left")).alias("lefts"))
+            .select("gram", "kind", ranges.alias("reach")))
+
+
+def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    many: int = MANY) -> DataFrame:
     """(``id_col``, n_bytes, spans, kept) for every document.
 
     ``spans`` are the longest ranges of bytes, as structs (start, end) with the end
@@ -180,12 +217,16 @@ def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = kinds.groupBy("gram").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).filter("total > 1")
     kinds = kinds.join(repeated, "gram").checkpoint()
 
-    wanted = (kinds.filter("kinds > 1").groupBy("one.doc")
-              .agg(F.collect_list(F.struct("one.at", "gram", "kind")).alias("wanted")))
-    reach = (texts.join(wanted, "doc").select("text", "wanted")
+    def wanted(which: Column) -> DataFrame:
+        places = kinds.filter(which).groupBy("one.doc").agg(F.collect_list(F.struct("one.at", "gram", "kind")).alias("wanted"))
+        return texts.join(places, "doc").select("text", "wanted")
+
+    reach = (wanted(F.col("kinds").between(2, many))
              .mapInArrow(_fetch, "gram long, kind long, before binary, after binary")
              .repartition("gram").sortWithinPartitions("gram")
              .mapInArrow(_compare, "gram long, kind long, reach array<struct<left int, right int>>"))
+    if not kinds.filter(F.col("kinds") > many).isEmpty():
+        reach = reach.unionByName(_reach_by_strings(wanted(F.col("kinds") > many)))
     whole = F.when(F.col("n") > 1, F.array(F.struct(F.lit(WINDOW - 1).alias("left"), F.lit(LONGEST).alias("right"))))
     reach = (kinds.join(reach, ["gram", "kind"], "left")
              .select("gram", "kind", F.coalesce(whole, "reach").alias("reach")).filter("reach IS NOT NULL"))
