@@ -35,7 +35,8 @@ from tokoshield.session import ensure_checkpoint_dir
 
 LONGEST, GRAM = 400, 201
 WINDOW = LONGEST - GRAM + 1
-MANY = 20_000
+#: Comparing that many takes a task about 350 MB and 10 seconds.
+MANY = 100_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -140,16 +141,17 @@ def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of each string of ``LONGEST`` bytes that holds a wanted anchor's gram, and
-    how many bytes before the anchor it starts."""
+    """For each string of ``LONGEST`` bytes that holds a wanted anchor's gram: how many
+    bytes before the anchor it starts, and a hash of the string, the gram and that number.
+    One occurrence of a string can hold several anchors, and they don't make it repeated."""
     digest = xxhash.xxh3_64_intdigest
     for batch in text_slices(batches, max_bytes=1 << 20):
         for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
             data = text.encode()
             for x in wanted:
-                at = x["at"]
+                at, seed = x["at"], x["gram"] % (1 << 63)
                 left = range(max(0, at + LONGEST - len(data)), min(WINDOW - 1, at) + 1)
-                found = np.fromiter((digest(data[at - n:at - n + LONGEST]) for n in left), np.uint64, len(left))
+                found = np.fromiter((digest(data[at - n:at - n + LONGEST], seed + n) for n in left), np.uint64, len(left))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x["gram"]] * len(left), pa.int64()), pa.array([x["kind"]] * len(left), pa.int64()),
                      pa.array(left, pa.int32()), pa.array(found.view(np.int64))], ["gram", "kind", "left", "string"])
@@ -189,10 +191,8 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _reach_by_strings(wanted: DataFrame) -> DataFrame:
     """What ``agreements`` finds, for passages with any number of surroundings."""
     strings = wanted.mapInArrow(_strings, "gram long, kind long, left int, string long").checkpoint()
-    # One occurrence of a string can hold several anchors; equal ones hold the same.
-    same = ["gram", "left", "string"]
-    shared_by = strings.groupBy(*same).agg(F.min("kind").alias("low"), F.max("kind").alias("high"))
-    repeated = strings.join(shared_by.filter("low < high").select(*same), same)
+    shared_by = strings.groupBy("string").agg(F.min("kind").alias("low"), F.max("kind").alias("high"))
+    repeated = strings.join(shared_by.filter("low < high").select("string"), "string")
     # Strings that start at neighbouring bytes cover one range.
     starts = F.filter("lefts", lambda x: ~F.array_contains("lefts", x - 1))
     ends = F.filter("lefts", lambda x: ~F.array_contains("lefts", x + 1))
