@@ -214,12 +214,14 @@ def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = texts.withColumn("doc", F.xxhash64("id", "text"))
     anchors = texts.select("doc", "text").mapInArrow(_anchors, "doc long, at int, gram long, kind long")
     kinds = anchors.groupBy("gram", "kind").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one"))
-    repeated = kinds.groupBy("gram").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).filter("total > 1")
+    # Both sides of the join read the same columns, so that one shuffle serves them.
+    repeated = kinds.groupBy("gram").agg(F.sum("n").alias("total"), F.count("one").alias("kinds")).filter("total > 1")
     kinds = kinds.join(repeated, "gram").checkpoint()
 
     def wanted(which: Column) -> DataFrame:
         places = kinds.filter(which).groupBy("one.doc").agg(F.collect_list(F.struct("one.at", "gram", "kind")).alias("wanted"))
-        return texts.join(places, "doc").select("text", "wanted")
+        # With the id, this is the shuffle of all texts that the last join uses as well.
+        return texts.join(places, "doc").select("id", "text", "wanted")
 
     reach = (wanted(F.col("kinds").between(2, many))
              .mapInArrow(_fetch, "gram long, kind long, before binary, after binary")
