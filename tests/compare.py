@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("shop_users", "shop_products", "shop_orders", "order_messages")
+TABLES = ("shop_users", "shop_products", "shop_orders", "order_messages", "shop_order_outcomes")
 
 
 class Rows:

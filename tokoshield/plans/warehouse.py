@@ -19,8 +19,10 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 
 from tokoshield.operators.measures import one_row_per_order
+from tokoshield.operators.merge import high_water_mark_filter
 from tokoshield.operators.quality import failure_counts
 from tokoshield.plans import gold, silver
+from tokoshield.plans.bronze import merge_keyed
 from tokoshield.session import job_dir, use_utc
 from tokoshield.sources import tables
 from tokoshield.sources.store import TableStore
@@ -84,6 +86,15 @@ class Warehouse:
         self.append_fact(silver.fact_order_new_rows(orders, self.table("dim_date"),
                                                     self.table("fact_order")))
 
+    def add_newer_orders(self, orders: DataFrame) -> str:
+        """Extend dim_date, then merge by order_id only the orders newer than the fact's
+        newest row; returns what was done. This reads less than ``add_unseen_orders`` but
+        leaves out back-dated and undated orders. A fact without any time takes all."""
+        self.extend_dates(orders)
+        newer = high_water_mark_filter(orders, self.table("fact_order"), "created_at", "last_updated")
+        rows = silver.with_fact_partition(silver.fact_order(newer, self.table("dim_date")))
+        return merge_keyed(self.store("fact_order"), rows, "order_id", "last_updated")
+
     def build_fact(self, orders: DataFrame) -> None:
         """Full build of dim_date and the fact from ``orders``."""
         self.write_dim_date(silver.dim_date(orders))

@@ -1,7 +1,7 @@
-"""Readers for the operational tables: users, products, orders and messages.
+"""Readers for the operational tables: users, products, orders, messages and fraud cases.
 
 The tables are Parquet files named ``shop_users``, ``shop_products``,
-``shop_orders`` and ``order_messages`` under one folder; a relational source
+``shop_orders``, ``order_messages`` and ``shop_order_outcomes`` under one folder; a relational source
 can be read with :func:`read_jdbc` instead. Every reader returns a lazy
 DataFrame so that filters and column pruning reach the scan.
 """
@@ -17,6 +17,7 @@ USERS = "shop_users"
 PRODUCTS = "shop_products"
 ORDERS = "shop_orders"
 MESSAGES = "order_messages"
+OUTCOMES = "shop_order_outcomes"
 
 USER_COLUMNS = ["user_id", "name", "email", "created_at"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "price", "created_at"]
@@ -53,6 +54,11 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, MESSAGES)
 
 
+def outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud cases opened on stored orders and what they found out."""
+    return read_table(spark, base_dir, OUTCOMES)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tokoshield.operators.measures import order_totals
 from tokoshield.plans.bronze import Bronze, normalize_types, with_created_day
+from tokoshield.plans.warehouse import Warehouse
 from tokoshield.session import ensure_checkpoint_dir, job_dir, use_utc
 from tokoshield.sources import tables
 from tokoshield.sources.store import TableStore
@@ -129,6 +130,16 @@ def run_stream_orders_to_bronze(spark: SparkSession, base_dir: str, **where: str
     return store.read()
 
 
+def run_fact_order_high_water_mark(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
+    """The order fact built from the stored orders, then extended by those orders of the
+    live stream that are newer than its newest row."""
+    live = run_stream_orders_to_bronze(spark, base_dir, **where)
+    wh = Warehouse(spark, job_dir(spark, "fact-order-high-water-mark"))
+    wh.build_fact(tables.orders(spark, base_dir))
+    wh.add_newer_orders(live)
+    return wh.table("fact_order")
+
+
 def dedup_redeliveries(messages: DataFrame) -> DataFrame:
     """Keep each message_id once, however late a message or a copy arrives.
 
