@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -181,7 +182,7 @@ def test_context_limits(spark):
 
 def test_language_model(corpus, texts):
     trains = F.col("doc_id") % 3 != 0
-    rows = language_model.score_texts(corpus, trains, context_col="lang").collect()
+    rows = language_model.score_texts(corpus, trains).collect()
     split = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", lower(text)), ""]
     learned = [w for i, t in texts.items() if i % 3 for w in split(t)]
     counts = {w: learned.count(w) for w in set(learned)}
@@ -196,6 +197,39 @@ def test_language_model(corpus, texts):
     assert all(r.score < 0 for r in language_model.score_texts(corpus, F.lit(False)).collect())
 
 
+def test_language_model_knows_word_order(spark):
+    # Made-up phrases; the last two texts hold the same words in a known and a new order.
+    phrases = ["red fox runs home", "old dog sleeps here", "wet cat looks away"]
+    learned = [(i, " ".join(random.Random(i).choices(phrases, k=20))) for i in range(30)]
+    tried = [(100, " ".join(phrases)), (101, " ".join(reversed(" ".join(phrases).split())))]
+    docs = spark.createDataFrame(learned + tried, "doc_id long, text string")
+    scores = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert scores[100].base_score == pytest.approx(scores[101].base_score)
+    assert scores[100].score > scores[100].base_score / 2 > scores[101].score
+
+
+def test_context_probabilities_add_up():
+    # Words of the shared restaurant and of their contexts, with two rare tokens after "a".
+    words, n = pa.array(["", "a", "b"]), np.array([4, 10, 6])
+    pairs, together = np.array([1 * 4 + 1, 1 * 4 + 2, 2 * 4 + 0]), np.array([5, 3, 4])
+
+    class NoRareWords:
+        def mapInArrow(self, task, schema):
+            return self
+
+        groupBy = agg = lambda self, *_: self
+
+        def toArrow(self):
+            return pa.table({"gram": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+
+    _, found = language_model.sample_models(NoRareWords(), pa.table({"word": words, "n": n}), pa.table({"pair": pairs, "n": together}), 20, 1)
+    for word in range(3):
+        own = {p % 4: x for p, x in zip(pairs, found.pair_chance) if p // 4 == word}
+        total = sum(own.get(i, found.backoff[word] * found.chance[i]) for i in range(3))
+        unknown = found.backoff[word] * (1 - found.chance.sum())
+        assert total + unknown == pytest.approx(1, abs=0.02)
+
+
 def test_quality_rules(spark):
     # Invented texts: good ones have varied words, bad ones repeat a symbol.
     rng = random.Random(3)

@@ -1,22 +1,25 @@
 """Text probabilities from a hierarchical Pitman-Yor model.
 
-Every training token is a guest in the Chinese restaurant of its text's context, which
-is the text's language or whatever else a column says. A word that opens a new table
-there sends a guest to the parent restaurant, which all contexts share. A new table in
-the parent is spelled by a second hierarchy, with a restaurant for each context of up
-to three bytes, whose parent is the context without its first byte. So frequent words
-are likely by their counts, and unseen words by their spelling. A text is scored under
-every context, weighted by how common it is; its own label isn't used.
-
-The seating is sampled by Gibbs: Spark seats all tokens of each word anew, given the
-spelling model of the sweep before, and counts the bytes of the words at new tables;
-the driver then seats these counts, context by context, from the longest to none.
-Their number depends on the scripts in use and not on the size of the corpus. Word
-probabilities are averaged over the sweeps after the first ones.
-
-Counts cover all training texts. A document's score is a sum over its words: words
-with at least ``FREQUENT`` of all tokens, of which there can't be more than its
-inverse, are looked up in memory, and all others are joined.
+Every training token is a guest in the Chinese restaurant of its context, the word
+before it. A word that opens a new table there sends a guest to the parent restaurant,
+which all contexts share. A new table in the parent is spelled by a second hierarchy,
+with a restaurant for each context of up to three bytes, whose parent is the context
+without its first byte. So a word is likely if it often follows the one before it, or is
+frequent, or is spelled like other words.
+
+Pairs of words are seated in their context if they are at least ``FREQUENT_PAIR`` of all
+tokens. Tokens of rarer pairs sit in the parent restaurant, and the strength of their
+context grows by one for each, so that all probabilities still add up to one.
+
+The seating is sampled by Gibbs. Frequent words and pairs, of which there can't be more
+than the inverse of their least share, are seated on the driver, and Spark seats all
+other words, each sweep given the spelling model of the one before. Spark also counts the
+bytes of the words at new tables; the driver then seats these counts, context by context,
+from the longest to none. Their number depends on the scripts in use and not on the size
+of the corpus. Probabilities are averaged over the sweeps after the first ones.
+
+Counts cover all training texts. A document's score is a sum over its tokens: frequent
+words and pairs are looked up in memory, and all other words are joined.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 from tokoshield.llm.arrow_text import split_words, text_slices, utf8
 from tokoshield.session import ensure_checkpoint_dir
 
-FREQUENT = 1e-6
+FREQUENT, FREQUENT_PAIR = 1e-6, 2e-7
 CONTEXT_BYTES = 3
 DISCOUNT, STRENGTH = 0.5, 1.0
 WARM_UP, SAMPLES = 2, 3
@@ -54,9 +57,22 @@ class Level(NamedTuple):
 
 
 class Model(NamedTuple):
+    """The spelling model and the restaurant that all contexts share."""
+
     levels: list[Level]  # longest contexts first
-    tables: np.ndarray  # in the restaurant of each context of texts
-    guests: int  # tables in their parent restaurant
+    guests: int
+    tables: int
+
+
+class Common(NamedTuple):
+    """Frequent words and pairs with their probabilities. A pair is the number of its
+    first word, times the number of words and one, plus the number of its second."""
+
+    words: pa.Array
+    chance: np.ndarray  # of each word in the shared restaurant
+    backoff: np.ndarray  # share of each word's own restaurant that the shared one gives
+    pairs: np.ndarray
+    pair_chance: np.ndarray
 
 
 def seat(guests: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -142,112 +158,124 @@ def seat_spelling(grams: np.ndarray, guests: np.ndarray, before: list[Level], rn
     return levels
 
 
-def _columns(name: str, contexts: int) -> list[str]:
-    return [f"{name}{i}" for i in range(contexts)]
-
-
-def word_counts(documents: DataFrame, contexts: int) -> DataFrame:
-    """(word, n0, n1, ...) for all words of all documents (text, context) and the end of
-    text: how often each occurs in training texts of each context. Texts that aren't
-    for training have context -1."""
-    names = _columns("n", contexts)
-
+def word_counts(documents: DataFrame) -> DataFrame:
+    """(word, n) for all words of all documents (text, trains) and the end of text: how
+    often each occurs in the texts to train with."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=16 << 20):
-            found, context = split_words(batch.column("text")), batch.column("context").to_numpy()
+            found, trains = split_words(batch.column("text")), batch.column("trains").to_numpy(zero_copy_only=False)
             words = found.words.dictionary_encode()
-            which, size = words.indices.to_numpy(zero_copy_only=False), len(words.dictionary)
-            own = np.repeat(context, np.diff(found.bounds))
-            counts = [np.append(np.bincount(which[own == i], minlength=size), (context == i).sum()) for i in range(contexts)]
+            own = np.repeat(trains, np.diff(found.bounds))
+            n = np.bincount(words.indices.to_numpy(zero_copy_only=False)[own], minlength=len(words.dictionary))
             yield pa.RecordBatch.from_arrays([pa.concat_arrays([words.dictionary, pa.array([END])]),
-                                              *(pa.array(n, pa.int64()) for n in counts)], ["word", *names])
+                                              pa.array(np.append(n, trains.sum()), pa.int64())], ["word", "n"])
+
+    return documents.select("text", "trains").mapInArrow(task, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+class Tokens(NamedTuple):
+    """The tokens of some texts, as numbers of the frequent words or the number after
+    the last one. Text i has tokens ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    words: pa.Array  # without the ends of texts
+    numbers: np.ndarray
+    before: np.ndarray  # of the token before each; the first follows an end
+    bounds: np.ndarray
+
+
+def numbered(texts: pa.Array, words: pa.Array) -> Tokens:
+    found, end = split_words(texts), pc.index(words, END).as_py()
+    at = pc.fill_null(pc.index_in(found.words, words), len(words)).to_numpy(zero_copy_only=False).astype(np.int64)
+    numbers = np.insert(at, found.bounds[1:], end)
+    return Tokens(found.words, numbers, np.append(end, numbers[:-1]), found.bounds + np.arange(len(found.bounds)))
+
 
-    schema = ", ".join(["word string", *(f"{n} long" for n in names)])
-    return documents.select("text", "context").mapInArrow(task, schema).groupBy("word").agg(*(F.sum(n).alias(n) for n in names))
+def pair_counts(documents: DataFrame, words: pa.Array) -> DataFrame:
+    """(pair, n): how often each pair of frequent words occurs in documents (text)."""
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, max_bytes=16 << 20):
+            found, rare = numbered(batch.column("text"), words), len(words)
+            both = (found.numbers < rare) & (found.before < rare)
+            pairs, n = np.unique(found.before[both] * (rare + 1) + found.numbers[both], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])
 
+    return documents.select("text").mapInArrow(task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
-class Seated(NamedTuple):
-    """The words of a batch after all their tokens were seated."""
 
-    tables: np.ndarray  # one row per word, one column per context
-    spelled: np.ndarray  # tables in the parent restaurant
-    chance: np.ndarray  # probability of each word in each context
+def seat_words(words: pa.Array, guests: np.ndarray, model: Model, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Seat the guests of each word anew in the restaurant that all contexts share: the
+    tables they take, and the probability of each word there."""
+    opening = (STRENGTH + DISCOUNT * model.tables) * spelling_chances(words, model.levels)
+    tables = seat(guests, opening, rng)
+    return tables, (guests - DISCOUNT * tables + opening) / (STRENGTH + model.guests)
 
 
-def seat_words(batch: pa.RecordBatch, model: Model, sizes: np.ndarray, seed: int) -> Seated:
-    """Seat the tokens of each word anew, in the contexts and then in their parent. The
-    random numbers depend on the batch only, so a task that runs again draws the same."""
+def _seat_batch(batch: pa.RecordBatch, model: Model, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The random numbers depend on the batch only, so a task that runs again draws the same."""
     first = sum(batch.column("word")[0].as_py().encode()) if batch.num_rows else 0
     rng = np.random.default_rng([seed, first, batch.num_rows])
-    counts = np.column_stack([batch.column(n).to_numpy() for n in _columns("n", len(sizes))])
-    spelling = spelling_chances(batch.column("word"), model.levels)
-    tables = np.minimum(counts, 1)
-    for _ in range(2):
-        guests = tables.sum(1)
-        above = seat(guests, (STRENGTH + DISCOUNT * model.guests) * spelling, rng)
-        parent = (guests - DISCOUNT * above + (STRENGTH + DISCOUNT * model.guests) * spelling) / (STRENGTH + model.tables.sum())
-        opening = (STRENGTH + DISCOUNT * model.tables) * parent[:, None]
-        tables = seat(counts.ravel(), opening.ravel(), rng).reshape(counts.shape)
-    return Seated(tables, above, (counts - DISCOUNT * tables + opening) / (STRENGTH + sizes))
-
-
-def sample_models(words: DataFrame, sizes: np.ndarray, seed: int) -> list[Model]:
-    """One model for each Gibbs sweep after the warm-up."""
-    model, models = Model([], np.ones(len(sizes)), 1), []
+    return seat_words(batch.column("word"), batch.column("n").to_numpy(), model, rng)
+
+
+def _spelled_grams(words: pa.Array, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each gram is spelled at the words' tables."""
+    codes, owner = spelled(words)
+    codes, which = np.unique(codes, return_inverse=True)
+    n = np.bincount(which, tables[owner], len(codes)).astype(np.int64)
+    return codes[n > 0], n[n > 0]
+
+
+def sample_models(rare: DataFrame, frequent: pa.Table, pairs: pa.Table, tokens: int, seed: int) -> tuple[list[Model], Common]:
+    """One model for each Gibbs sweep after the warm-up, for the ``rare`` words, and the
+    averages over these sweeps for ``frequent`` words (word, n) and ``pairs`` (pair, n)."""
+    words, n = frequent["word"].combine_chunks(), frequent["n"].to_numpy()
+    codes, together = pairs["pair"].to_numpy(), pairs["n"].to_numpy()
+    before, after = codes // (len(words) + 1), codes % (len(words) + 1)
+
+    def per_word(which: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(which, values, len(words)).astype(np.int64)
+
+    strength = STRENGTH + n - per_word(before, together)
+    alone = n - per_word(after, together)
+    tables, model, models, samples = np.ones(len(codes), np.int64), Model([], tokens, 1), [], []
     for sweep in range(WARM_UP + SAMPLES):
+        rng = np.random.default_rng(seed + sweep)
+        guests = alone + per_word(after, tables)
+        shared, chance = seat_words(words, guests, model, rng)
+        tables = seat(together, (strength + DISCOUNT * per_word(before, tables))[before] * chance[after], rng)
+        backoff = (strength + DISCOUNT * per_word(before, tables)) / (STRENGTH + n)
+        samples.append((chance, backoff, (together - DISCOUNT * tables) / (STRENGTH + n[before]) + backoff[before] * chance[after]))
+
         def task(batches: Iterable[pa.RecordBatch], model: Model = model, turn: int = sweep) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                seated = seat_words(batch, model, sizes, seed + turn)
-                codes, owner = spelled(batch.column("word"))
-                codes, which = np.unique(codes, return_inverse=True)
-                n = np.bincount(which, seated.spelled[owner], len(codes))
-                # The tables of context i are counted as gram -1 - i.
-                codes = np.concatenate([codes.astype(np.int64), -1 - np.arange(len(sizes))])
-                n = np.concatenate([n, seated.tables.sum(0)]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(codes[n > 0]), pa.array(n[n > 0])], ["gram", "n"])
-
-        found = words.mapInArrow(task, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow().sort_by("gram")
-        grams, n = found["gram"].to_numpy(), found["n"].to_numpy()
-        tables = np.ones(len(sizes))
-        tables[-1 - grams[grams < 0]] = n[grams < 0]
-        grams, n = grams[grams >= 0].astype(np.uint32), n[grams >= 0]
-        levels = seat_spelling(grams, n, model.levels, np.random.default_rng(seed + sweep))
-        model = Model(levels, tables, int(n[grams & 0xFF == 0].sum()))
+                grams = _spelled_grams(batch.column("word"), _seat_batch(batch, model, seed + turn)[0])
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in grams], ["gram", "n"])
+
+        found = rare.mapInArrow(task, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+        own, own_n = _spelled_grams(words, shared)
+        grams, at = np.unique(np.concatenate([own, found["gram"].to_numpy().astype(np.uint32)]), return_inverse=True)
+        spelled_n = np.bincount(at, np.concatenate([own_n, found["n"].to_numpy()]), len(grams)).astype(np.int64)
+        levels = seat_spelling(grams, spelled_n, model.levels, rng)
+        # Every word at a table ends once.
+        model = Model(levels, int(tokens - n.sum() + guests.sum()), int(spelled_n[grams & 0xFF == 0].sum()))
         models.append(model)
-    return models[WARM_UP:]
+    means = [sum(values) / SAMPLES for values in zip(*samples[WARM_UP:])]
+    return models[WARM_UP:], Common(words, means[0], means[1], codes, means[2])
 
 
-def word_scores(words: DataFrame, sizes: np.ndarray, seed: int = 11) -> DataFrame:
-    """(word, chance0, chance1, ...): log10 of each word's probability in each context,
-    averaged over the sampled models. ``sizes`` are the training tokens of each context."""
-    models, names = sample_models(words, sizes, seed), _columns("chance", len(sizes))
-
+def word_scores(rare: DataFrame, models: list[Model], seed: int) -> DataFrame:
+    """(word, n, chance): log10 of each word's probability in the restaurant that all
+    contexts share, averaged over the sampled models."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mean = np.log10(sum(seat_words(batch, model, sizes, seed).chance for model in models) / len(models))
-            yield pa.RecordBatch.from_arrays([batch.column("word"), *map(pa.array, mean.T)], ["word", *names])
-
-    return words.mapInArrow(task, ", ".join(["word string", *(f"{n} double" for n in names)]))
-
+            mean = sum(_seat_batch(batch, model, seed)[1] for model in models) / len(models)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(np.log10(mean))], ["word", "n", "chance"])
 
-def _contexts(documents: DataFrame, trains: Column, context_col: str | None, most: int = 8) -> tuple[Column, list[float]]:
-    """The number of each training text's context, and the contexts' shares of texts.
-    Beyond the ``most`` frequent values, and for nulls, the context is the last one."""
-    value = F.col(context_col).cast("string") if context_col else F.lit(None).cast("string")
-    counts = {r["c"]: r["count"] for r in documents.filter(trains).groupBy(value.alias("c")).count()
-              .orderBy(F.desc("count"), "c").limit(most + 1).collect()}
-    named = [c for c in counts if c is not None][:most]
-    number = F.lit(len(named))
-    for i, name in enumerate(named):
-        number = F.when(value == name, i).otherwise(number)
-    total = documents.filter(trains).count()
-    shares = [counts[c] for c in named]
-    weights = [n + 1 for n in (*shares, total - sum(shares))]
-    return F.when(trains, number).otherwise(-1), [w / sum(weights) for w in weights]
+    return rare.mapInArrow(task, "word string, n long, chance double")
 
 
 def score_texts(documents: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text",
-                context_col: str | None = None) -> DataFrame:
+                seed: int = 11) -> DataFrame:
     """(``id_col``, n_tokens, n_known, train_tokens, base_score, score) for every document.
 
     The model learns from the documents for which ``trains`` holds. Tokens are the
@@ -256,46 +284,43 @@ def score_texts(documents: DataFrame, trains: Column, id_col: str = "doc_id", te
     to each count; n_known counts tokens seen in training. A null text is an empty
     one. Repeated rows are scored each for itself and count as often in training."""
     ensure_checkpoint_dir(documents.sparkSession)
-    trains = F.coalesce(trains, F.lit(False))
-    context, shares = _contexts(documents, trains, context_col)
-    names = _columns("n", len(shares))
-    counts = word_counts(documents.select(F.col(text_col).alias("text"), context.cast("int").alias("context")), len(shares)).checkpoint()
-    n = sum((F.col(name) for name in names), F.lit(0))
-    seen = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in names), F.count_if(n > 0)).first()
-    sizes = np.array(seen[:-1], np.int64)
-    tokens = int(sizes.sum())
-    parts = ["known", "base", *_columns("chance", len(shares))]
-    table = (word_scores(counts, sizes).join(counts, "word")
-             .withColumns({"known": (n > 0).cast("double"), "base": F.log10((n + 1) / F.lit(tokens + seen[-1] + 1)), "n": n})
-             .select("word", "n", *parts).checkpoint())
-    frequent = table.filter(F.col("n") >= max(1.0, FREQUENT * tokens)).toArrow().combine_chunks()
+    texts = documents.select(F.col(text_col).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
+    counts = word_counts(texts).checkpoint()
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    is_frequent = (F.col("n") >= max(1.0, FREQUENT * tokens)) | (F.col("word") == END)
+    frequent = counts.filter(is_frequent).toArrow().sort_by("word")
+    pairs = (pair_counts(texts.filter("trains"), frequent["word"].combine_chunks())
+             .filter(F.col("n") >= FREQUENT_PAIR * tokens).toArrow().sort_by("pair"))
+    rare = counts.filter(~is_frequent)
+    models, common = sample_models(rare, frequent, pairs, tokens, seed)
+    base = np.log10((frequent["n"].to_numpy() + 1) / (tokens + distinct + 1))
+    known = frequent["n"].to_numpy() > 0
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = frequent["word"].combine_chunks() if frequent.num_rows else pa.array([], pa.string())
-        values = [np.append(frequent[name].to_numpy(), 0) for name in parts]
+        # Rare words add nothing here but the back-off from the word before them.
+        chance, backoff = np.append(np.log10(common.chance), 0), np.append(np.log10(common.backoff), 0)
         for batch in text_slices(batches):
-            found, rows = split_words(batch.column("text")), batch.num_rows
-            at = pc.index_in(found.words, words)
-            rare = at.is_null().to_numpy(zero_copy_only=False)
-            at = pc.fill_null(at, len(words)).to_numpy(zero_copy_only=False)
+            found, rows = numbered(batch.column("text"), common.words), batch.num_rows
             text = np.repeat(np.arange(rows), np.diff(found.bounds))
-            ends = np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=rows))]).astype(np.int32)
+            score = chance[found.numbers] + backoff[found.before]
+            at, hit = _found(common.pairs, found.before * (len(common.words) + 1) + found.numbers)
+            score[hit] = np.log10(common.pair_chance[at[hit]])
+            is_rare = found.numbers == len(common.words)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(text[is_rare], minlength=rows))]).astype(np.int32)
+            rare_words = found.words.filter(pa.array(np.delete(is_rare, found.bounds[1:] - 1)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(found.bounds) + 1),
-                 *(pa.array(np.bincount(text, value[at], rows)) for value in values),
-                 pa.ListArray.from_arrays(pa.array(ends), found.words.filter(pa.array(rare)))], ["id", "n_tokens", *parts, "rare"])
+                [batch.column("id"), pa.array(np.diff(found.bounds)),
+                 *(pa.array(np.bincount(text, values, rows)) for values in
+                   (np.append(known, 0)[found.numbers], np.append(base, 0)[found.numbers], score)),
+                 pa.ListArray.from_arrays(pa.array(ends), rare_words)], ["id", "n_tokens", "known", "base", "score", "rare"])
 
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = ", ".join([f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long", *(f"{p} double" for p in parts),
-                        "rare array<string>"])
-    scored = (rows.mapInArrow(task, schema).withColumn("row", F.monotonically_increasing_id())
-              .withColumn("rare", F.concat("rare", F.array(F.lit(END)))).checkpoint())
-    others = (scored.select("row", F.explode("rare").alias("word")).join(table, "word").groupBy("row")
-              .agg(*(F.sum(part).alias(f"more_{part}") for part in parts)))
-    total = {part: F.col(part) + F.col(f"more_{part}") for part in parts}
-    each = F.array(*(total[part] + float(np.log10(share)) for part, share in zip(parts[2:], shares)))
-    best = F.array_max(each)
-    score = best + F.log10(F.aggregate(each, F.lit(0.0), lambda done, x: done + F.pow(F.lit(10.0), x - best)))
-    return scored.join(others, "row").select(
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, known double, base double, score double, rare array<string>"
+    scored = rows.mapInArrow(task, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    others = (scored.select("row", F.explode("rare").alias("word")).join(word_scores(rare, models, seed), "word").groupBy("row")
+              .agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum("chance").alias("more_score"),
+                   F.sum(F.log10((F.col("n") + 1) / F.lit(tokens + distinct + 1))).alias("more_base")))
+    total = {part: F.col(part) + F.coalesce(F.col(f"more_{part}"), F.lit(0)) for part in ("known", "base", "score")}
+    return scored.join(others, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", F.round(total["known"]).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), total["base"].alias("base_score"), score.alias("score"))
+        F.lit(tokens).cast("long").alias("train_tokens"), total["base"].alias("base_score"), total["score"].alias("score"))

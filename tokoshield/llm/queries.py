@@ -101,7 +101,7 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     from six sevenths of them, and under a plain word model for comparison."""
     documents = read(spark, sf_dir, "documents")
     held_out = language.held_out("doc_id", 7, 2)
-    found = language_model.score_texts(documents, ~held_out, context_col="lang")
+    found = language_model.score_texts(documents, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
