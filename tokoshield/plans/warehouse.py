@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokoshield.operators.measures import one_row_per_order
 from tokoshield.operators.merge import high_water_mark_filter
@@ -175,6 +176,31 @@ def data_tests(wh: Warehouse) -> DataFrame:
     return out
 
 
+def release_tested(candidate: Warehouse, released: Warehouse) -> dict[str, int]:
+    """Release every model of ``candidate`` whose data tests all pass, or that has none:
+    it becomes the next version of the model in ``released``. Of the others, readers keep
+    the version released earlier, if any. Returns the number of failed tests per model."""
+    failed = {model: 0 for model in SILVER_MODELS + GOLD_MODELS}
+    failed |= {r["model"]: r["failed"] for r in
+               data_tests(candidate).groupBy("model").agg(F.count_if(~F.col("passed")).alias("failed")).collect()}
+
+    def publish(model: str) -> None:
+        rows = candidate.table(model)
+        if model == "dim_payment_method":
+            silver.publish_view(rows, released.view_name)
+        elif model == "fact_order":
+            released.write_fact(rows)
+        elif model == "dim_date":
+            released.write_dim_date(rows)
+        elif model in GOLD_MODELS:
+            released.write_mart(model, rows)
+        else:
+            released.store(model).replace(rows)
+
+    _run_all([lambda m=model: publish(m) for model, failures in failed.items() if not failures])
+    return failed
+
+
 # -- jobs over an operational snapshot ---------------------------------------------
 
 def _sources(spark: SparkSession, base_dir: str):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tokoshield.operators.measures import order_totals
 from tokoshield.plans.bronze import Bronze, normalize_types, with_created_day
-from tokoshield.plans.warehouse import Warehouse
+from tokoshield.plans.warehouse import Warehouse, refresh, release_tested
 from tokoshield.session import ensure_checkpoint_dir, job_dir, use_utc
 from tokoshield.sources import tables
 from tokoshield.sources.store import TableStore
@@ -140,6 +140,21 @@ def run_fact_order_high_water_mark(spark: SparkSession, base_dir: str, **where:
     return wh.table("fact_order")
 
 
+def run_audited_feed_to_marts(spark: SparkSession, base_dir: str, root: str | None = None,
+                              feed: str | None = None) -> DataFrame:
+    """From the order feed to released marts: the detector's orders go to bronze, all
+    models are built from there where readers don't see them, and those that pass their
+    data tests are released. One row per model: (model, layer, rows, failed_tests,
+    released)."""
+    root = (root or job_dir(spark, "audited-feed")).rstrip("/")
+    orders = run_stream_orders_to_bronze(spark, base_dir, root=root, feed=feed)
+    candidate = Warehouse(spark, f"{root}/candidates")
+    written = refresh(candidate, tables.users(spark, base_dir), tables.products(spark, base_dir), orders)
+    failed = release_tested(candidate, Warehouse(spark, f"{root}/released"))
+    tests = spark.createDataFrame(list(failed.items()), "model string, failed_tests bigint")
+    return written.join(tests, "model").withColumn("released", F.col("failed_tests") == 0)
+
+
 def dedup_redeliveries(messages: DataFrame) -> DataFrame:
     """Keep each message_id once, however late a message or a copy arrives.
 
