@@ -81,6 +81,7 @@ class FraudDetector:
         self.orders = BatchTable(spark, f"{root}/orders", STORED_SCHEMA)
         self.rejects = BatchTable(spark, f"{root}/rejects", REJECT_SCHEMA)
         self.payloads = BatchTable(spark, f"{root}/payloads", "order_id string, payload_hash string")
+        self.replays = BatchTable(spark, f"{root}/replays", "message_id string, result string")
         self.followers: list[Callable[[int], None]] = []
 
     def stored(self) -> DataFrame:
@@ -90,6 +91,33 @@ class FraudDetector:
     def rejected(self) -> DataFrame:
         return self.rejects.rows()
 
+    def open_rejects(self) -> DataFrame:
+        """Rejects that no replay has stored or found to be copies."""
+        done = self.replays.rows().filter(F.col("result").isin("stored", "copy"))
+        return self.rejects.rows().join(done, "message_id", "left_anti")
+
+    def replay_rejects(self) -> DataFrame:
+        """Decide all open rejects anew, for instance after missing customers have been
+        registered, and store the orders that are accepted now.
+
+        One row per reject: (message_id, order_id, first_reason, result), where result is
+        'stored', 'copy' of an earlier reject, or the reason that applies now. Replays
+        count down from batch -1, so every later micro-batch knows their orders; one that
+        was broken off goes on under the same number."""
+        ensure_checkpoint_dir(self.spark)
+        turn, rejects = -1 - len(self.replays.batches()), self.open_rejects()
+        screened = adm.screen(rejects.select("message_id", "publish_time", "data"), self.users, self.products)
+        others = self.orders.of(self.orders.batches() - {turn})
+        admitted = adm.admit(screened.filter(F.col("reason").isNull()),
+                             self.stored_orders.unionByName(others.select("order_id"))).checkpoint()
+        self.payloads.append(admitted.select("order_id", "payload_hash"), turn)
+        self.orders.append(adm.stored_rows(admitted), turn)
+        decided = F.when(F.col("outcome") == "silent", "copy").otherwise(F.col("outcome"))
+        self.replays.append(admitted.select("message_id", decided.alias("result")).unionByName(
+            screened.filter(F.col("reason").isNotNull()).select("message_id", F.col("reason").alias("result"))), turn)
+        return (rejects.select("message_id", "order_id", F.col("reason").alias("first_reason"))
+                .join(self.replays.of([turn]), "message_id"))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id not in self.rejects.batches():  # the last of the three to be written
             self._decide(batch, batch_id)
