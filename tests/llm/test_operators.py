@@ -264,6 +264,26 @@ def test_nearest_vectors(spark):
     assert hits >= 0.95 * 10 * len(found) and [i for i, _ in found[0]][:10] == list(range(1000, 1010))
 
 
+def recall(spark, vectors: np.ndarray, every: int, count: int = 20) -> float:
+    """The share of the true nearest vectors that are found, if all queries get ``count``."""
+    ids = pa.array(range(len(vectors)))
+    table = pa.table({"vec_id": ids, "embedding": pa.array(list(vectors.astype(np.float32)))})
+    found: dict[int, set] = {i: set() for i in range(0, len(vectors), every)}
+    for r in vector_search.search(spark.createDataFrame(table), F.col("vec_id") % every == 0, count).collect():
+        found[r.query_id].add(r.vec_id)
+    assert {len(near) for near in found.values()} == {count}
+    scores = vectors[::every] @ vectors.T
+    scores[np.arange(len(found)), list(found)] = -np.inf
+    best = np.argpartition(-scores, count, axis=1)[:, :count]
+    return sum(len(near & set(row.tolist())) for near, row in zip(found.values(), best)) / best.size
+
+
+def test_nearest_vectors_of_different_lengths(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(30_000, 16)) * np.exp(rng.normal(size=(30_000, 1)))
+    assert recall(spark, vectors, 100) >= 0.95
+
+
 def test_empty_tables(spark, corpus):
     none = corpus.filter("false")
     empty = [simhash.near_duplicates(none), secrets.find_secrets(none), decontaminate.find_contamination(corpus.limit(0), none.select(F.col("id").alias("item_id"), "text")),

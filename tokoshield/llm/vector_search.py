@@ -10,8 +10,9 @@ Spark joins queries and lists by list. Long lists and busy ones are cut into par
 that meet in a grid, so no task holds a whole list. Equal vectors are indexed once,
 with the few smallest ids that a result can name.
 
-Vectors get one more component that makes their lengths equal. Then the largest
-inner product is the smallest distance, and distances can be compared.
+Stored vectors get one more component that makes their lengths equal. Queries are
+stretched to the same length and get 0 there, which leaves all inner products in
+proportion. Then the largest inner product is the smallest distance.
 """
 
 from __future__ import annotations
@@ -76,6 +77,11 @@ def lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([vectors, rest]).astype(np.float64)
 
 
+def stretched(queries: np.ndarray, longest: float) -> np.ndarray:
+    sizes = np.sqrt((queries ** 2).sum(1))
+    return np.column_stack([queries * (longest / sizes)[:, None], np.zeros(len(queries))])
+
+
 def nearest_lists(points: np.ndarray, index: Index, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
     """(row, list): for each point the lists found by walking the graph, up to ``most``
     and within 1 + ``ratio`` times the smallest distance."""
@@ -109,13 +115,14 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(vectors), -1)
 
 
-def in_lists(rows: DataFrame, index: Index, most: int, ratio: float) -> DataFrame:
-    """Each (node, vector) once for every list it belongs to, with the column ``list``."""
+def in_lists(rows: DataFrame, index: Index, most: int, ratio: float, lengths=lengthened) -> DataFrame:
+    """Each (node, vector) once for every list it belongs to, with the column ``list``.
+    ``lengths`` is the function that makes all vectors equally long."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 512):
                 batch = whole.slice(start, 512)
-                row, lists = nearest_lists(lengthened(matrix(batch.column("vector")), index.longest), index, most, ratio)
+                row, lists = nearest_lists(lengths(matrix(batch.column("vector")), index.longest), index, most, ratio)
                 taken = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists, pa.int32())], ["node", "vector", "list"])
 
@@ -172,7 +179,7 @@ def search(vectors: DataFrame, is_query, count: int = 20, id_col: str = "vec_id"
     index = fit(matrix(sample["vector"]), min(MOST_LISTS, 1 + head["n"] // LIST_SIZE), head["longest"])
 
     stored = in_lists(nodes, index, COPIES, SPREAD).checkpoint()
-    asked = in_lists(nodes.join(queries.select("node").distinct(), "node"), index, PROBES, REACH).checkpoint()
+    asked = in_lists(nodes.join(queries.select("node").distinct(), "node"), index, PROBES, REACH, stretched).checkpoint()
     parts = lambda side, name: side.groupBy("list").agg((1 + F.floor(F.count("*") / PART_ROWS)).cast("int").alias(name))
     # One row for each list, of which there are MOST_LISTS at most.
     grid = F.broadcast(parts(stored, "rows").join(parts(asked, "columns"), "list"))
