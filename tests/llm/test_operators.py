@@ -284,6 +284,26 @@ def test_nearest_vectors_of_different_lengths(spark):
     assert recall(spark, vectors, 100) >= 0.95
 
 
+def test_nearest_vectors_among_many_lists(spark):
+    # 700 lists: groups of all sizes, and vectors far from all others that ask, too.
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(3000, 16))
+    vectors = centres[(3000 * rng.random(180_000) ** 2).astype(int)] + 0.3 * rng.normal(size=(180_000, 16))
+    vectors[::6000] = rng.normal(size=(30, 16))
+    vectors /= np.sqrt((vectors ** 2).sum(1, keepdims=True))
+    assert recall(spark, vectors, 600) >= 0.95
+
+
+def test_queries_read_enough_vectors():
+    # Every list is the nearest one of a single vector, and the query lies on a centroid.
+    centroids = vector_search.stretched(np.random.default_rng(2).normal(size=(300, 8)), 1.0)
+    apart = vector_search.distances(centroids, centroids)
+    index = vector_search.Index(centroids, np.argsort(apart, axis=1)[:, 1:17], np.arange(0, 300, 10), 1.0)
+    for count in (21, 100, 400):
+        row, lists, _ = vector_search.lists_to_read(centroids[:5, :-1], index, np.ones(300), count)
+        assert all(len(set(lists[row == i])) >= min(count, 300) for i in range(5))
+
+
 def test_empty_tables(spark, corpus):
     none = corpus.filter("false")
     empty = [simhash.near_duplicates(none), secrets.find_secrets(none), decontaminate.find_contamination(corpus.limit(0), none.select(F.col("id").alias("item_id"), "text")),

@@ -3,8 +3,9 @@
 Centroids are fitted on a bounded sample so that their lists are of similar size,
 and stay in memory with a graph that links each to its neighbours. A vector between
 several centroids is kept in the lists of all of them. A query walks the graph to
-its nearest centroids and reads only lists that are not much further away than the
-nearest one. Within these lists, scores are exact.
+its nearest centroids and reads the nearest few lists and those that are not much
+further away than the first. It reads more where these hold too few vectors. Within
+the lists, scores are exact.
 
 Spark joins queries and lists by list. Long lists and busy ones are cut into parts
 that meet in a grid, so no task holds a whole list. Equal vectors are indexed once,
@@ -17,7 +18,7 @@ proportion. Then the largest inner product is the smallest distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +33,8 @@ LIST_SIZE = 256
 MOST_LISTS = 4096
 #: A vector goes to up to COPIES lists within 1 + SPREAD times its smallest distance to a centroid.
 COPIES, SPREAD = 4, 0.1
-#: A query reads up to PROBES lists within 1 + REACH times its smallest distance.
-PROBES, REACH = 48, 0.5
+#: A query reads its LEAST nearest lists, and up to PROBES within 1 + REACH times its smallest distance.
+LEAST, PROBES, REACH = 16, 48, 0.5
 PART_ROWS = 8192
 NEIGHBOURS = 16
 
@@ -82,9 +83,9 @@ def stretched(queries: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([queries * (longest / sizes)[:, None], np.zeros(len(queries))])
 
 
-def nearest_lists(points: np.ndarray, index: Index, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-    """(row, list): for each point the lists found by walking the graph, up to ``most``
-    and within 1 + ``ratio`` times the smallest distance."""
+def walk(points: np.ndarray, index: Index, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``most`` lists for each point, nearest first, and their distances. Places
+    without a list have an infinite distance."""
     def away(lists: np.ndarray) -> np.ndarray:
         return np.sqrt(((index.centroids[lists] - points[:, None]) ** 2).sum(2))
 
@@ -104,8 +105,35 @@ def nearest_lists(points: np.ndarray, index: Index, most: int, ratio: float) ->
         order = np.argsort(2 * lists + ~done, axis=1)
         lists, far, done = (np.take_along_axis(x, order, 1) for x in (lists, far, done))
         far[:, 1:][lists[:, 1:] == lists[:, :-1]] = np.inf
-    row, column = np.nonzero((far[:, :most] <= far[:, :1] * (1 + ratio)) & np.isfinite(far[:, :most]))
-    return row, lists[row, column]
+    return lists[:, :most], far[:, :most]
+
+
+def lists_to_keep(vectors: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, list, whether it is the row's nearest) for vectors to store."""
+    lists, far = walk(lengthened(vectors, index.longest), index, COPIES)
+    row, column = np.nonzero((far <= far[:, :1] * (1 + SPREAD)) & np.isfinite(far))
+    return row, lists[row, column], column == 0
+
+
+def lists_to_read(vectors: np.ndarray, index: Index, homes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, list, whether it is the row's nearest) for queries. ``homes`` has the number
+    of vectors whose nearest list each one is; a query reads lists until these are
+    ``count`` at least, if there are so many."""
+    points = stretched(vectors, index.longest)
+    lists, far = walk(points, index, PROBES)
+    held = np.where(np.isfinite(far), homes[lists], 0)
+    before = np.cumsum(held, axis=1) - held
+    near = (far <= far[:, :1] * (1 + REACH)) | (np.arange(far.shape[1]) < LEAST) | (before < count)
+    short = held.sum(1) < count
+    row, column = np.nonzero(near & np.isfinite(far) & ~short[:, None])
+    # The few others look at all lists.
+    others = np.flatnonzero(short)
+    every = np.argsort(distances(points[others], index.centroids), axis=1)
+    held = homes[every]
+    wanted = (np.cumsum(held, axis=1) - held < count) | (np.arange(len(homes)) < PROBES)
+    more, place = np.nonzero(wanted)
+    return (np.concatenate([row, others[more]]), np.concatenate([lists[row, column], every[more, place]]),
+            np.concatenate([column, place]) == 0)
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -115,19 +143,19 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(vectors), -1)
 
 
-def in_lists(rows: DataFrame, index: Index, most: int, ratio: float, lengths=lengthened) -> DataFrame:
-    """Each (node, vector) once for every list it belongs to, with the column ``list``.
-    ``lengths`` is the function that makes all vectors equally long."""
+def in_lists(rows: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """Each (node, vector) once for every list that ``choose`` gives it, with the columns
+    ``list`` and ``nearest``."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 512):
                 batch = whole.slice(start, 512)
-                row, lists = nearest_lists(lengths(matrix(batch.column("vector")), index.longest), index, most, ratio)
-                taken = batch.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists, pa.int32())], ["node", "vector", "list"])
+                row, lists, nearest = choose(matrix(batch.column("vector")))
+                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(lists, pa.int32()), pa.array(nearest)],
+                                                 ["node", "vector", "list", "nearest"])
 
     kind = rows.schema["vector"].dataType.simpleString()
-    return rows.select("node", "vector").mapInArrow(task, f"node long, vector {kind}, list int")
+    return rows.select("node", "vector").mapInArrow(task, f"node long, vector {kind}, list int, nearest boolean")
 
 
 def best_in_part(count: int):
@@ -178,8 +206,11 @@ def search(vectors: DataFrame, is_query, count: int = 20, id_col: str = "vec_id"
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     index = fit(matrix(sample["vector"]), min(MOST_LISTS, 1 + head["n"] // LIST_SIZE), head["longest"])
 
-    stored = in_lists(nodes, index, COPIES, SPREAD).checkpoint()
-    asked = in_lists(nodes.join(queries.select("node").distinct(), "node"), index, PROBES, REACH, stretched).checkpoint()
+    stored = in_lists(nodes, lambda some: lists_to_keep(some, index)).checkpoint()
+    sizes = stored.filter("nearest").groupBy("list").count().toArrow()
+    homes = np.bincount(sizes["list"].to_numpy(), sizes["count"].to_numpy(), len(index.centroids))
+    asked = in_lists(nodes.join(queries.select("node").distinct(), "node"),
+                     lambda some: lists_to_read(some, index, homes, count + 1)).checkpoint()
     parts = lambda side, name: side.groupBy("list").agg((1 + F.floor(F.count("*") / PART_ROWS)).cast("int").alias(name))
     # One row for each list, of which there are MOST_LISTS at most.
     grid = F.broadcast(parts(stored, "rows").join(parts(asked, "columns"), "list"))
