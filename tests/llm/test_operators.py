@@ -208,26 +208,31 @@ def test_language_model_knows_word_order(spark):
     assert scores[100].score > scores[100].base_score / 2 > scores[101].score
 
 
-def test_context_probabilities_add_up():
-    # Words of the shared restaurant and of their contexts, with two rare tokens after "a".
-    words, n = pa.array(["", "a", "b"]), np.array([4, 10, 6])
-    pairs, together = np.array([1 * 4 + 1, 1 * 4 + 2, 2 * 4 + 0]), np.array([5, 3, 4])
-
-    class NoRareWords:
-        def mapInArrow(self, task, schema):
-            return self
-
-        groupBy = agg = lambda self, *_: self
-
-        def toArrow(self):
-            return pa.table({"gram": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-
-    _, found = language_model.sample_models(NoRareWords(), pa.table({"word": words, "n": n}), pa.table({"pair": pairs, "n": together}), 20, 1)
-    for word in range(3):
-        own = {p % 4: x for p, x in zip(pairs, found.pair_chance) if p // 4 == word}
-        total = sum(own.get(i, found.backoff[word] * found.chance[i]) for i in range(3))
-        unknown = found.backoff[word] * (1 - found.chance.sum())
-        assert total + unknown == pytest.approx(1, abs=0.02)
+@pytest.mark.parametrize("least", [language_model.FREQUENT, 0.03])
+def test_context_probabilities_add_up(spark, monkeypatch, least):
+    # All words are frequent, or most are rare.
+    monkeypatch.setattr(language_model, "FREQUENT", least)
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(" ".join(rng.choices("abcdefgh", [40, 20, 9, 5, 3, 2, 1, 1], k=9)), True) for _ in range(40)], "text string, trains boolean")
+    counts = language_model.word_counts(docs).checkpoint()
+    words = counts.filter((F.col("n") >= least * 400) | (F.col("word") == "")).toArrow().sort_by("word")["word"].combine_chunks()
+    pairs = language_model.pair_counts(docs, words).checkpoint()
+    rare, seated, common = language_model.sample_seating(counts, pairs, words, 1)
+    chance = dict(zip(words.to_pylist(), common.chance)) | {r.word: r.chance for r in rare.collect()}
+    backoff = dict(zip(words.to_pylist(), common.backoff)) | {r.word: r.backoff for r in rare.collect()}
+    name = lambda number, word: word or words[number].as_py()
+    gain = {(name(r.a, r["first"]), name(r.b, r.second)): r.gain for r in seated.collect()}
+    assert len(chance) == 9 and len(gain) == pairs.count()
+    for before in chance:
+        total = sum(backoff[before] * chance[word] * 10 ** gain.get((before, word), 0) for word in chance)
+        assert total + backoff[before] * (1 - sum(chance.values())) == pytest.approx(1, abs=0.02)
+
+
+def test_rare_pairs_count_in_large_corpora(spark, monkeypatch):
+    # As in a corpus where these words and pairs are far below the shares kept in memory.
+    monkeypatch.setattr(language_model, "FREQUENT", 0.5)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIR", 0.5)
+    test_language_model_knows_word_order(spark)
 
 
 def test_quality_rules(spark):
