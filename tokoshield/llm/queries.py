@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokoshield.llm import (context_limits, decontaminate, language, language_model, packing, quality,
-                            repeated_text, secrets, simhash, tokens, vector_search)
+from tokoshield.llm import (context_limits, decontaminate, fill_middle, language, language_model, packing, quality,
+                            repeated_text, secrets, shingle_join, simhash, token_alignment, tokens, vector_search)
 from tokoshield.session import ensure_checkpoint_dir, ship_package
 
 
@@ -112,3 +112,25 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents with 85 % or more of their four-word shingles in common."""
+    return shingle_join.similar_documents(read(spark, sf_dir, "documents"), shingle_words=4, percent=85)
+
+
+def fill_in_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document is cut and rearranged for fill-in-the-middle training, with the
+    SHA-256 of the result and of the text rebuilt from it."""
+    found = fill_middle.fill_in_middle(read(spark, sf_dir, "documents"))
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(text, 256).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    found = token_alignment.align(read(spark, sf_dir, "documents"), tokens.vocabulary_file(), token_alignment.piece_model(),
+                                  keep_groups=digest)
+    return found.withColumnRenamed("groups", "groups_sha256")
