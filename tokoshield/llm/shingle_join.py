@@ -12,26 +12,27 @@ they can have in common. Candidates must then share a token of both other prefix
 well, and only those that do are verified on the whole sets.
 
 Only groups are asked for, not all links. So equal sets are one node, and the members of
-a token's group are first compared with one of them: that settles a group of near copies
-in as many pairs as it has members. Whatever is in different groups after that is
-compared pair by pair, so no link between groups is lost.
+a token's group are first compared with one of them: that settles a group of
+near copies in as many pairs as it has members. Whatever is in different groups after that
+is compared pair by pair, so no link between groups is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokoshield.llm.arrow_text import split_words, text_slices
+from tokoshield.llm.arrow_text import split_words, sums, text_slices
 from tokoshield.llm.components import connected_components
 from tokoshield.llm.frequent import most_frequent
 from tokoshield.session import ensure_checkpoint_dir, job_dir
 
-#: Shingles that are kept as frequent, at most: 8 MB in each task.
+#: Shingles that are kept as frequent, at most: 4 MB in each task.
 FREQUENT = 1_000_000
 #: A shingle of fewer documents is not frequent.
 FEW = 16
@@ -97,23 +98,22 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def frequent_shingles(texts: DataFrame, shingle_words: int, percent: int, most: int = FREQUENT) -> np.ndarray:
-    """Hashes of the shingles that the most documents share, rising.
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    """Shingles are counted by half of their hash. One that shares it with a frequent shingle
+    only comes later in the orders."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
-    Each document counts the first third of its shingles by hash, which holds its prefix;
-    one that is counted nowhere never stands in a prefix by its frequency."""
+
+def frequent_cells(texts: DataFrame, shingle_words: int, most: int = FREQUENT) -> np.ndarray:
+    """Cells of the shingles that the most documents share, rising."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, no = ShingleSets(shingle_words), np.zeros(0, bool)
+        sets = ShingleSets(shingle_words)
         for batch in text_slices(batches):
-            hashes, row = sets.find(batch.column("text"))
-            size = np.bincount(row, minlength=batch.num_rows)
-            front = _fronts(hashes, row, np.zeros(len(row), bool), 2 * prefix_length(size, percent) + 2, 0)
-            token, count = np.unique(hashes[front], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(count, pa.int64())], ["token", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(_cells(sets.find(batch.column("text"))[0]))], ["cell"])
 
-    counts = texts.select("text").mapInArrow(task, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    found = most_frequent(counts.filter(F.col("n") >= FEW).checkpoint(), most).select("token").toArrow()["token"].to_numpy()
-    return np.sort(found.view(np.uint64))
+    counts = texts.select("text").mapInArrow(task, "cell int").groupBy("cell").agg(F.count("*").alias("n"))
+    found = most_frequent(counts.filter(F.col("n") >= FEW).checkpoint(), most)
+    return np.sort(found.select("cell").toArrow()["cell"].to_numpy())
 
 
 def _fits(a: str, b: str, percent: int) -> Column:
@@ -124,18 +124,46 @@ def _fits(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * left >= percent * (size(a) + size(b))
 
 
-def similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough. First the prefixes under the
-    other orders must meet, then the whole sets are compared."""
-    side = lambda x, frame, *columns: frame.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
-    for x in ("a", "b"):
-        pairs = pairs.join(side(x, nodes, "second", "third"), x)
-    pairs = pairs.filter(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b")
-    pairs = pairs.checkpoint()
+def head_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """(a, b): every node with one node of another group that may be similar: the one that
+    heads the most of its tokens.
+
+    Tokens have a head for each range of set sizes. It is the node whose tokens are shared
+    most, as those of the original in a group of changed copies are."""
+    central = postings.groupBy("node").agg(F.sum("members").alias("shared"))
+    postings = postings.join(central, "node").withColumn("range", F.floor(F.log("n") / log(100 / percent)))
+    heads = (postings.groupBy("token", "range").agg(F.max(F.struct("shared", "node", "n", "place", "component")).alias("head"))
+             .select("token", "range", "head.node", "head.n", "head.place", "head.component"))
+    shared = (postings.alias("x").join(heads.alias("y"), ["token", "range"])
+              .filter((F.col("x.component") != F.col("y.component")) & _fits("x", "y", percent))
+              .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("tokens")))
+    return shared.groupBy("a").agg(F.max_by("b", F.struct("tokens", "b")).alias("b"))
+
+
+def all_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all nodes of different groups that may be similar."""
+    return (postings.alias("x").join(postings.alias("y"), (F.col("x.token") == F.col("y.token"))
+                                     & (F.col("x.component") < F.col("y.component")) & _fits("x", "y", percent))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar enough. Their prefixes under the
+    other orders must meet before the whole sets are compared."""
     for x in ("a", "b"):
-        pairs = pairs.join(side(x, sets(pairs), "tokens"), x)
+        pairs = pairs.join(sets.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("second", "third", "tokens"))), x)
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return pairs.filter((100 + percent) * common >= percent * (F.size("tokens_a") + F.size("tokens_b"))).select("a", "b")
+    return (pairs.filter(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
+            .filter((100 + percent) * common >= percent * (F.size("tokens_a") + F.size("tokens_b"))).select("a", "b"))
+
+
+def unite(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after the groups of linked nodes (a, b) became one."""
+    for x in ("a", "b"):
+        links = links.join(groups.select(F.col("node").alias(x), F.col("component").alias(f"to_{x}")), x)
+    merged = connected_components(links.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return groups.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component")).checkpoint()
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -152,7 +180,11 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     folder = job_dir(spark, "shingle-join")
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("id", "text"))
-    frequent = spark.sparkContext.broadcast(frequent_shingles(texts, shingle_words, percent))
+    frequent = spark.sparkContext.broadcast(frequent_cells(texts, shingle_words))
+
+    def last(hashes: np.ndarray) -> np.ndarray:
+        cells, known = _cells(hashes), frequent.value
+        return known[np.minimum(np.searchsorted(known, cells), len(known) - 1)] == cells if len(known) else np.zeros(len(cells), bool)
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(shingle_words)
@@ -160,57 +192,43 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
             hashes, row = sets.find(batch.column("text"))
             size = np.bincount(row, minlength=batch.num_rows)
             length = prefix_length(size, percent)
-            at = np.minimum(np.searchsorted(frequent.value, hashes), max(len(frequent.value) - 1, 0))
-            last = frequent.value[at] == hashes if len(frequent.value) else np.zeros(len(hashes), bool)
-            total = np.append(np.uint64(0), np.cumsum(_mix(hashes, _ODD[1]), dtype=np.uint64))
-            bounds = np.append(0, np.cumsum(size))
-            node = _mix(total[bounds[1:]] - total[bounds[:-1]] + size.astype(np.uint64), _ODD[2]).view(np.int64)
-            fronts = [_lists(hashes[_fronts(hashes, row, last, length, turn)], length) for turn in range(3)]
+            total = sums(_mix(hashes, _ODD[1]).view(np.int64), np.append(0, np.cumsum(size)))
+            node = _mix((total + size).view(np.uint64), _ODD[2])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("row"), pa.array(node, mask=size == 0), pa.array(size, pa.int64()), *fronts],
-                ["id", "row", "node", "n", "first", "second", "third"])
+                [batch.column("id"), batch.column("row"), pa.array(node.view(np.int64), mask=size == 0), pa.array(size, pa.int64()),
+                 _lists(hashes[_fronts(hashes, row, last(hashes), length, 0)], length)], ["id", "row", "node", "n", "first"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    lists = ", ".join(f"{name} array<long>" for name in ("first", "second", "third"))
-    texts.mapInArrow(mark, f"id {kind}, row long, node long, n long, {lists}").write.parquet(f"{folder}/documents")
-    marked = spark.read.parquet(f"{folder}/documents")
-    kinds = marked.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.min("row").alias("row"))
-    marked.join(kinds.select("node", "row"), ["node", "row"]).dropDuplicates(["node"]).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
-
-    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(shingle_words)
         for batch in text_slices(batches):
             hashes, row = sets.find(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), _lists(hashes, np.bincount(row, minlength=batch.num_rows))], ["node", "tokens"])
-
-    def sets(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "row"), "node")
-        return texts.join(wanted, "row").select("node", "text").mapInArrow(tokens, "node long, tokens array<long>")
-
-    postings = nodes.select("node", "n", F.posexplode("first").alias("place", "token"))
-    heads = (postings.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("head"), F.count("*").alias("members"))
-             .filter("members > 1").select("token", "head.*"))
-    pairs = (postings.alias("x").join(heads.alias("y"), "token").filter((F.col("x.node") != F.col("y.node")) & _fits("x", "y", percent))
-             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    groups = connected_components(similar(pairs, nodes, sets, percent)).checkpoint()
-
-    postings = (postings.join(heads.select("token"), "token").join(groups, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    mixed = postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    postings = postings.join(mixed.select("token"), "token").checkpoint()
-    pairs = (postings.alias("x").join(postings.alias("y"), (F.col("x.token") == F.col("y.token"))
-                                      & (F.col("x.component") < F.col("y.component")) & _fits("x", "y", percent))
-             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = similar(pairs, nodes, sets, percent)
-    for x in ("a", "b"):  # links between groups
-        links = (links.join(groups.select(F.col("node").alias(x), F.col("component").alias("_to")), x, "left")
-                 .withColumn(x, F.coalesce("_to", x)).drop("_to"))
-    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
-
-    classes = (kinds.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-               .join(merged, "component", "left").select("node", "id", F.coalesce("whole", "component").alias("component")))
+            size = np.bincount(row, minlength=batch.num_rows)
+            length, late = prefix_length(size, percent), last(hashes)
+            fronts = (_lists(hashes[_fronts(hashes, row, late, length, turn)], length) for turn in (1, 2))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), *fronts, _lists(hashes, size)], ["node", "second", "third", "tokens"])
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(kinds.select("node", "row"), "node")
+        sets = (texts.join(wanted, "row").select("node", "text")
+                .mapInArrow(whole, "node long, second array<long>, third array<long>, tokens array<long>"))
+        return similar(pairs, sets, percent)
+
+    (texts.mapInArrow(mark, f"id {texts.schema['id'].dataType.simpleString()}, row long, node long, n long, first array<long>")
+     .write.parquet(f"{folder}/documents"))
+    marked = spark.read.parquet(f"{folder}/documents")
+    kinds = marked.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.min("row").alias("row")).checkpoint()
+    postings = (marked.join(kinds.select("node", "row"), ["node", "row"])
+                .select("node", "n", F.posexplode("first").alias("place", "token"), F.col("node").alias("component")))
+    groups = kinds.select("node", F.col("node").alias("component"))
+    for candidates in (head_pairs, all_pairs):
+        mixed = postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.count("*").alias("members")).filter("low < high")
+        postings = postings.drop("members").join(mixed.select("token", "members"), "token").checkpoint()
+        groups = unite(groups, links(candidates(postings, percent)))
+        postings = postings.drop("component").join(groups, "node")
+
+    classes = groups.join(kinds.select("node", "id"), "node")
     names = classes.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = classes.join(names, "component").select("node", "component_id")
     return (marked.select("id", "node", F.col("n").alias("n_shingles")).join(classes, "node", "left")
