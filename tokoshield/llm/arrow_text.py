@@ -43,11 +43,15 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, and the offset where each text begins (one more
     offset than texts)."""
-    texts = pc.fill_null(texts.cast(pa.string()), "")
-    if not len(texts):
+    return binary_content(pc.fill_null(texts.cast(pa.string()), ""))
+
+
+def binary_content(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for strings or binaries without nulls."""
+    if not len(values):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset:values.offset + len(values) + 1].astype(np.int64)
     content = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return content[bounds[0]:bounds[-1]], bounds - bounds[0]
 

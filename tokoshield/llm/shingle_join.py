@@ -36,6 +36,8 @@ from tokoshield.session import ensure_checkpoint_dir, job_dir
 FREQUENT = 1_000_000
 #: A shingle of fewer documents is not frequent.
 FEW = 16
+#: Working arrays take about 60 times as much memory.
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _ODD = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
@@ -108,7 +110,7 @@ def frequent_cells(texts: DataFrame, shingle_words: int, most: int = FREQUENT) -
     """Cells of the shingles that the most documents share, rising."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(shingle_words)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([pa.array(_cells(sets.find(batch.column("text"))[0]))], ["cell"])
 
     counts = texts.select("text").mapInArrow(task, "cell int").groupBy("cell").agg(F.count("*").alias("n"))
@@ -188,7 +190,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(shingle_words)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             hashes, row = sets.find(batch.column("text"))
             size = np.bincount(row, minlength=batch.num_rows)
             length = prefix_length(size, percent)
@@ -200,7 +202,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(shingle_words)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             hashes, row = sets.find(batch.column("text"))
             size = np.bincount(row, minlength=batch.num_rows)
             length, late = prefix_length(size, percent), last(hashes)

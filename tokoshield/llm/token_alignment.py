@@ -27,14 +27,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokoshield.llm.arrow_text import sums, text_slices, utf8
+from tokoshield.llm.arrow_text import binary_content, sums, text_slices, utf8
 from tokoshield.llm.frequent import most_frequent
 from tokoshield.llm.tokens import encoding
 from tokoshield.session import ensure_checkpoint_dir, job_dir
 
 PIECES = "piece_bpe_32k.model"
 #: Texts are aligned in slices of that many tokens, or one text.
-SLICE_TOKENS = 1 << 19
+SLICE_TOKENS = 1 << 16
 #: Pairs of ids whose counts each task holds in memory, at most: 17 MB. Others are joined.
 IN_MEMORY = 1_000_000
 IDS = pa.list_(pa.int32())
@@ -69,9 +69,8 @@ def _list_array(lists: list[np.ndarray]) -> pa.ListArray:
 
 def _spells(ids: pa.ListArray, table: pa.BinaryArray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each text, whether its tokens spell exactly its bytes."""
-    tokens = table.take(ids.flatten())
-    ends = np.append(0, np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False), dtype=np.int64))[ids.offsets.to_numpy()]
-    spelt = np.frombuffer(b"".join(tokens.to_pylist()), np.uint8)
+    spelt, token_ends = binary_content(table.take(ids.flatten()))
+    ends = token_ends[ids.offsets.to_numpy()]
     if np.array_equal(ends, bounds) and np.array_equal(spelt, data):
         return np.ones(len(ids), bool)
     return np.array([np.array_equal(spelt[ends[i]:ends[i + 1]], data[bounds[i]:bounds[i + 1]]) for i in range(len(ids))], bool)
