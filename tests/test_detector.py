@@ -140,11 +140,11 @@ def test_stream_with_restart_equals_batch(spark):
 
 
 def test_half_written_batch_is_completed_on_replay(spark, tmp_path):
-    from tokoshield.streaming.sinks import BatchTable
+    from tokoshield.sources.store import BatchTable
     table = BatchTable(spark, str(tmp_path), "id long")
     table.append(spark.range(10), 0)
     # What a job leaves that dies while it writes: some rows of batch 1, without a commit.
-    spark.range(10, 15).write.parquet(str(tmp_path / "rows" / "000001-dead"))
+    spark.range(10, 15).write.parquet(str(tmp_path / "data" / "_write=000002-dead"))
     assert table.rows().count() == 10
     for _ in range(2):
         table.append(spark.range(10, 20), 1)
@@ -166,7 +166,7 @@ def test_monitors_count_late_messages_once_across_restarts(spark, tmp_path):
         results = {job: getattr(jobs, job)(spark, folder, root=str(tmp_path / job), feed=str(feed))
                    for job in windows for _ in range(2)}  # the second call finds nothing new
     for job, aggregate in windows.items():
-        stored = spark.read.parquet(str(tmp_path / job / "detector" / "orders" / "rows" / "*"))
+        stored = spark.read.parquet(str(tmp_path / job / "detector" / "orders" / "data" / "*"))
         assert stored.count() > 1000
         assert sorted(map(tuple, results[job].collect())) == sorted(map(tuple, getattr(mon, aggregate)(stored).collect()))
 

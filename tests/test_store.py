@@ -14,12 +14,12 @@ def test_uncommitted_write_is_invisible(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "t"), ["d"])
     store.replace(spark.range(5).withColumn("d", F.col("id") % 2))
     # A write that died before its commit: files in a version folder, no log entry.
-    spark.range(100).withColumn("d", F.lit(9)).write.parquet(str(tmp_path / "t" / "v000002-dead"))
+    spark.range(100).withColumn("d", F.lit(9)).write.parquet(str(tmp_path / "t" / "data" / "_write=000002-dead"))
     fresh = TableStore(spark, str(tmp_path / "t"), ["d"])
     assert fresh.read().count() == 5
     fresh.replace(spark.range(3).withColumn("d", F.lit(1)))
     assert TableStore(spark, str(tmp_path / "t")).read().count() == 3
-    assert TableStore(spark, str(tmp_path / "t")).current_version() == 2
+    assert TableStore(spark, str(tmp_path / "t")).writes() == 2
 
 
 def test_append_adds_columns_and_materialize_sorts(spark, tmp_path):
@@ -97,11 +97,10 @@ def test_bronze_scans_only_current_versions(spark, tmp_path):
                                   "user_id long, name string, email string, created_at timestamp")
     bronze = Bronze(spark, str(tmp_path))
     bronze.load("users", users)
-    bronze.load("users", users.withColumn("name", F.when(F.col("user_id") < 9, "new")))
+    bronze.load("users", users.withColumn("name", F.when(F.col("user_id") < 9, "new").otherwise("n")))
     table = bronze.table("users")
     assert table.count() == 5
-    plan = table._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [concat_ws" in plan and "Join" not in plan
+    assert len({file.split("_write=")[1].split("/")[0] for file in table.inputFiles()}) == 2  # the undated user is unchanged
 
 
 def test_repeated_orders_count_once_in_marts(spark):

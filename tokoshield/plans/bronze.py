@@ -10,8 +10,8 @@ Merge rule: one row per key; when an incoming row meets a stored row, the
 later ``created_at`` wins, null is oldest, and the incoming row wins a tie.
 A merge only appends rows with new keys unless some stored row actually
 changes, so reruns and repeated full loads write nothing; when rows change,
-only the days they touch get new versions (``DayVersionedTable``), which
-also removes a key's old copy when its day moves.
+only the days they touch are replaced, which also removes a key's old copy when
+its day moves.
 
 Column types come from the declared schema, never from the values: integers
 become 64-bit, decimals keep their precision and scale.
@@ -27,9 +27,9 @@ from pyspark.sql import types as T
 
 from tokoshield.functions import calendar as cal
 from tokoshield.operators.merge import latest_per_key, newest_first, upsert
-from tokoshield.session import job_dir, use_utc
+from tokoshield.session import ensure_checkpoint_dir, job_dir, use_utc
 from tokoshield.sources import tables
-from tokoshield.sources.store import DayVersionedTable, TableStore
+from tokoshield.sources.store import NULL_PARTITION, TableStore
 
 PARTITION = "created_day"
 KEYS = {"users": "user_id", "products": "product_id", "orders": "order_id"}
@@ -115,16 +115,17 @@ def merge_keyed(store: TableStore, incoming: DataFrame, key: str,
     return "rewritten"
 
 
-def merge_by_day(table: DayVersionedTable, incoming: DataFrame, key: str,
+def merge_by_day(table: TableStore, incoming: DataFrame, key: str,
                  ts_col: str = "created_at") -> str:
-    """Merge ``incoming`` into a day-versioned table by ``key``.
+    """Merge ``incoming`` into a table partitioned by day, by ``key``.
 
-    Only new keys: their rows are appended to their days. Otherwise the days
-    touched by winning rows (their new day and the day their key left) get
-    new versions holding the merged rows, and every other day stays as it
-    is. Returns 'created', 'appended', 'unchanged' or 'rewritten'.
+    The rows that are new or newer than the stored ones are worked out once. Only new
+    keys: their rows are added to their days. Otherwise the days that those rows come to,
+    and the days that their keys leave, are replaced, and every other day stays as it is.
+    Columns that the source gained are added to the table. Returns 'created', 'appended',
+    'unchanged' or 'rewritten'.
     """
-    day = table.day
+    day = table.partition_by[0]
     tie_breakers = [c for c in incoming.columns if c not in (key, ts_col)]
     incoming = latest_per_key(incoming, key, ts_col, tie_breakers)
     current = table.read()
@@ -136,29 +137,22 @@ def merge_by_day(table: DayVersionedTable, incoming: DataFrame, key: str,
     stored = [F.col(c) if c in current.columns else F.lit(None).cast(incoming.schema[c].dataType).alias(c)
               for c in payload]
     old = current.select(key, F.col(day).alias("_old_day"), F.struct(*stored).alias("_old"))
-    joined = incoming.join(old, key, "left")
     wins = (newest_first(F.col(ts_col), F.lit(1))
             > newest_first(F.col(f"_old.{ts_col}"), F.lit(0)))
     same = F.struct(*[F.col(c) for c in payload]).eqNullSafe(F.col("_old"))
-    counts = joined.agg(
-        F.count_if(F.col("_old").isNotNull() & wins & ~same).alias("changed"),
-        F.count_if(F.col("_old").isNull()).alias("new")).first()
-    new_rows = joined.filter(F.col("_old").isNull()).select(*incoming.columns)
-    if counts["changed"] == 0 and set(incoming.columns) <= set(current.columns):
-        if counts["new"] == 0:
-            return "unchanged"
-        table.append(new_rows)
+    ensure_checkpoint_dir(table.spark)
+    winners = (incoming.join(old, key, "left").filter(F.col("_old").isNull() | (wins & ~same))
+               .withColumn("_known", F.col("_old").isNotNull()).drop("_old").checkpoint())
+    touched = winners.select(day, "_old_day", "_known").distinct().collect()  # pairs of days
+    rows = winners.select(*incoming.columns)
+    if not touched:
+        return "unchanged"
+    if not any(row["_known"] for row in touched):
+        table.append(rows)
         return "appended"
-    winners = joined.filter(F.col("_old").isNull() | (wins & ~same))
-    days = (winners.select(F.col(day))
-            .unionByName(winners.filter(F.col("_old").isNotNull())
-                         .select(F.col("_old_day").alias(day)))
-            .distinct())
-    in_days = current.join(F.broadcast(days.withColumnRenamed(day, "_d")),
-                           current[day].eqNullSafe(F.col("_d")), "left_semi")
-    kept = in_days.join(winners.select(key), key, "left_anti")
-    content = kept.unionByName(winners.select(*incoming.columns), allowMissingColumns=True)
-    table.replace_days(content, days)
+    days = {table.part(row[day]) for row in touched} | {table.part(row["_old_day"]) for row in touched if row["_known"]}
+    kept = table.read(days).join(winners.select(key), key, "left_anti")
+    table.replace_parts(kept.unionByName(rows, allowMissingColumns=True), days)
     return "rewritten"
 
 
@@ -168,12 +162,11 @@ class Bronze:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._stores: dict[str, DayVersionedTable] = {}
+        self._stores: dict[str, TableStore] = {}
 
-    def store(self, table: str) -> DayVersionedTable:
+    def store(self, table: str) -> TableStore:
         if table not in self._stores:
-            self._stores[table] = DayVersionedTable(self.spark, f"{self.root}/{table}",
-                                                    PARTITION)
+            self._stores[table] = TableStore(self.spark, f"{self.root}/{table}", [PARTITION])
         return self._stores[table]
 
     def table(self, table: str) -> DataFrame | None:
@@ -203,6 +196,15 @@ class Bronze:
         self.store(table).append(with_created_day(normalize_types(rows)))
 
 
+def files_by_day(bronze: Bronze, table: str) -> DataFrame:
+    """(created_day, rows, files) of every day of a bronze table, where ``files`` are those
+    that a reader of the day opens."""
+    store = bronze.store(table)
+    rows = store.read().groupBy(PARTITION).agg(F.count("*").alias("rows"))
+    part = F.concat(F.lit(f"{PARTITION}="), F.coalesce(F.col(PARTITION).cast("string"), F.lit(NULL_PARTITION)))
+    return rows.join(store.files(), part == F.col("part")).select(PARTITION, "rows", "files")
+
+
 def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 

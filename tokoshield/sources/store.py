@@ -1,39 +1,41 @@
-"""A versioned Parquet table: the sink every job writes through.
+"""Parquet tables that take each write whole, and can repeat a write that broke off.
 
-Plain Parquet folders cannot replace rows in place, and a job must never
-delete a folder it was handed. So a table is a folder of immutable versions:
+Every write gets a folder of its own, and one small file in the log then names it:
 
-    <path>/v000001-<id>/created_day=2026-01-01/part-....parquet
-    <path>/v000002-<id>/...
-    <path>/_versions/            one small Parquet row per committed version
+    <path>/data/_write=000012-3f9a1c20/created_day=2026-01-01/part-....parquet
+    <path>/log/part-....parquet
 
-* ``replace`` writes the full new contents as the next version, then commits
-  it by appending its number to ``_versions``. Readers see the old version
-  until the commit lands, so a failed write leaves the table as it was.
-* ``append`` adds files to the current version (new columns are allowed;
-  readers merge schemas, so older rows read a new column as null).
-* ``read`` returns the newest committed version.
+Readers open what the log names. So a write that dies half-way is never read, its retry
+starts in a new folder, and a day that is replaced shows its old or its new rows, never
+both. The log also holds the table's schema, to which a write may add columns, and how
+many files and bytes each partition has. Reading a table opens no file for its schema,
+and planning a compaction opens none at all.
 
-Each version folder carries a unique suffix and is named in the log, so a
-write that dies half-way (a lost driver, a killed job) leaves a folder that
-no reader ever sees, and the retry writes a fresh one.
-
-Old versions are kept; retention is an operations decision, not a job's.
-The store assumes one writer per table at a time.
+Nothing is deleted; how long replaced folders are kept is decided outside the jobs. A
+table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+#: One row per write, with a null ``part``, and one per partition that it wrote or emptied.
+LOG = ("seq long, folder string, part string, files long, bytes long, replaces boolean, "
+       "batches array<long>, schema string")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FILE_BYTES = 128 << 20
+
 
 class TableStore:
-    """One versioned Parquet table at ``path``."""
+    """The table at ``path``, partitioned by at most one column if it replaces partitions
+    or is compacted, and with rows sorted by ``cluster_by`` within each file."""
 
     def __init__(self, spark: SparkSession, path: str,
                  partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
@@ -41,76 +43,153 @@ class TableStore:
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
         self.cluster_by = list(cluster_by)
-        self._latest: tuple[int, str] | None = None
-
-    # -- versions -----------------------------------------------------------
-    def _log_path(self) -> str:
-        return f"{self.path}/_versions"
-
-    def _current(self) -> tuple[int, str] | None:
-        """(version, folder) of the newest commit; remembered only after this
-        store's own commits, so a store that just reads sees those of others."""
-        if self._latest is not None:
-            return self._latest
+        self._written: list[Row] | None = None
+
+    # -- the log --------------------------------------------------------------
+    def _log(self) -> list[Row]:
+        """All entries; remembered only after this store's own writes, so a store that
+        just reads sees those of others."""
+        if self._written is not None:
+            return self._written
         try:
-            row = (self.spark.read.parquet(self._log_path())
-                   .agg(F.max_by("folder", "version"), F.max("version")).first())
-        except AnalysisException:
-            return None
-        if row is None or row[1] is None:
-            return None
-        return row[1], row[0]
-
-    def current_version(self) -> int | None:
-        current = self._current()
-        return None if current is None else current[0]
-
-    def _commit(self, version: int, folder: str, mode: str) -> None:
-        (self.spark.range(1)
-         .select(F.lit(version).alias("version"), F.lit(folder).alias("folder"),
-                 F.lit(mode).alias("mode"), F.current_timestamp().alias("committed_at"))
-         .coalesce(1).write.mode("append").parquet(self._log_path()))
-        self._latest = (version, folder)
+            return self.spark.read.schema(LOG).parquet(f"{self.path}/log").collect()
+        except AnalysisException:  # nothing written yet
+            return []
+
+    def _live(self) -> list[Row]:
+        """The entries of partitions whose files are part of the table now."""
+        log, replaced = self._log(), {}
+        for row in log:
+            if row.replaces:
+                replaced[row.part] = max(row.seq, replaced.get(row.part, 0))
+        return [row for row in log if row.files
+                and row.seq >= max(replaced.get(None, 0), replaced.get(row.part, 0))]
 
-    # -- reads --------------------------------------------------------------
     def exists(self) -> bool:
-        return self.current_version() is not None
-
-    def read(self) -> DataFrame | None:
-        current = self._current()
-        if current is None:
+        return bool(self._log())
+
+    def writes(self) -> int:
+        """How many writes the table has taken."""
+        return max((row.seq for row in self._log()), default=0)
+
+    def batches(self) -> set[int]:
+        """The numbers of all batches written by ``append`` so far."""
+        return {batch for row in self._log() for batch in row.batches or ()}
+
+    def files(self) -> DataFrame:
+        """(part, files, bytes) of every partition that has rows."""
+        found: dict[str, list[int]] = {}
+        for row in self._live():
+            total = found.setdefault(row.part, [0, 0])
+            total[0] += row.files
+            total[1] += row.bytes
+        return self.spark.createDataFrame([(part, *total) for part, total in found.items()],
+                                          "part string, files long, bytes long")
+
+    def part(self, value) -> str:
+        """How the log names the partition of a value."""
+        return f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}"
+
+    # -- reads ----------------------------------------------------------------
+    def schema(self) -> T.StructType | None:
+        newest = max((row for row in self._log() if row.schema), key=lambda row: row.seq, default=None)
+        return newest and T.StructType.fromJson(json.loads(newest.schema))
+
+    def read(self, parts: Iterable[str] | None = None,
+             batches: Callable[[int], bool] | None = None) -> DataFrame | None:
+        """The table's rows, or only those of some partitions or batches, whose files alone
+        are opened; None if the table was never written."""
+        schema, rows = self.schema(), self._live()
+        if schema is None:
             return None
-        return (self.spark.read.option("mergeSchema", "true")
-                .parquet(f"{self.path}/{current[1]}"))
-
-    # -- writes -------------------------------------------------------------
-    def _writer(self, df: DataFrame, mode: str):
-        if self.partition_by:
-            # One shuffle on the partition columns with adaptive rebalancing:
-            # few files per partition, and a hot day is split across tasks.
-            df = df.hint("rebalance", *self.partition_by)
+        if batches is not None:
+            wanted = {row.seq for row in self._log() if row.batches and all(map(batches, row.batches))}
+            rows = [row for row in rows if row.seq in wanted]
+        if parts is not None:
+            parts = set(parts)
+            rows = [row for row in rows if row.part in parts]
+        if not rows:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.path}/data/{row.folder}/{row.part}".rstrip("/") for row in rows]
+        return (self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
+                .select(*schema.names))
+
+    # -- writes ---------------------------------------------------------------
+    def _write(self, rows: DataFrame, replaces: Iterable[str | None] = (), batches: Iterable[int] = (),
+               arranged: bool = False) -> None:
+        """Write ``rows`` in place of the partitions ``replaces`` (None: of all), or beside
+        the others."""
+        log, replaces = self._log(), set(replaces)
+        seq = max((row.seq for row in log), default=0) + 1
+        folder = f"_write={seq:06d}-{uuid.uuid4().hex[:8]}"
+        known = self.schema() if log and None not in replaces else None
+        schema = T.StructType([*known, *(f for f in rows.schema if f.name not in known.names)]) if known else rows.schema
+        if self.partition_by and not arranged:
+            # One shuffle on the partition columns with adaptive rebalancing: few files
+            # per partition, and a hot day is split across tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.cluster_by:  # after the shuffle, which would undo it
-            df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        writer = df.write.mode(mode)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        return writer
-
-    def replace(self, df: DataFrame) -> int:
-        """Write ``df`` as the table's next version and commit it."""
-        version = (self.current_version() or 0) + 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        self._writer(df, "errorifexists").parquet(f"{self.path}/{folder}")
-        self._commit(version, folder, "replace")
-        return version
-
-    def append(self, df: DataFrame) -> int:
-        """Add ``df``'s rows to the current version (creating the table if needed)."""
-        current = self._current()
-        if current is None:
-            return self.replace(df)
-        self._writer(df, "append").parquet(f"{self.path}/{current[1]}")
-        return current[0]
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        writer = rows.write.partitionBy(*self.partition_by) if self.partition_by else rows.write
+        writer.parquet(f"{self.path}/data/{folder}")
+        part = F.regexp_extract("path", f"{folder}/(?:(.*)/)?[^/]+$", 1)
+        found = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "*.parquet").load(f"{self.path}/data/{folder}")
+                 .groupBy(part.alias("part")).agg(F.count("*"), F.sum("length")).collect())
+        emptied = replaces - {row[0] for row in found} - {None}
+        entries = [(seq, folder, None, 0, 0, None in replaces, sorted(batches), schema.json()),
+                   *((seq, folder, name, files, size, name in replaces, None, None) for name, files, size in found),
+                   *((seq, folder, name, 0, 0, True, None, None) for name in emptied)]
+        new = self.spark.createDataFrame(entries, LOG).coalesce(1)
+        new.write.mode("append").parquet(f"{self.path}/log")
+        self._written = [*log, *(Row(*new.columns)(*entry) for entry in entries)]
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._write(rows, [None])
+
+    def replace_parts(self, rows: DataFrame, parts: Iterable[str]) -> None:
+        """Make ``rows`` the content of some partitions; those without rows become empty."""
+        self._write(rows, parts)
+
+    def append(self, rows: DataFrame, *batches: int) -> None:
+        """Add rows. With the numbers of the batches that they come from, nothing happens
+        if those were added before, so a batch can be replayed."""
+        if batches and self.batches().issuperset(batches):
+            return
+        self._write(rows, batches=batches)
+
+    def compact(self, file_bytes: int = FILE_BYTES, at_once: int = 1 << 40) -> int:
+        """Rewrite the partitions that have more files than their bytes need, at
+        ``file_bytes`` a file, and return how many those were.
+
+        About ``at_once`` bytes are rewritten per write. Each switches its partitions from
+        old to new files; if the job is broken off, those switched before stay compact."""
+        crowded = [(row.part, -(-row.bytes // file_bytes), row.bytes) for row in self.files().collect()
+                   if row.files > max(1, -(-row.bytes // file_bytes))]
+        group, size = [], 0
+        for n, (part, files, held) in enumerate(crowded, 1):
+            group.append((part, max(1, files)))
+            size += held
+            if size >= at_once or n == len(crowded):
+                self._merge_files(group)
+                group, size = [], 0
+        return len(crowded)
+
+    def _merge_files(self, group: list[tuple[str, int]]) -> None:
+        """Give each of the partitions (part, files) that many files."""
+        first, places = 0, []
+        for part, files in group:
+            places.append((part, files, first))
+            first += files
+        column = self.partition_by[0]
+        places = self.spark.createDataFrame(places, "_part string, _files int, _first int")  # one row per partition
+        name = F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)))
+        rows = self.read(part for part, _ in group)
+        file = F.col("_first") + F.pmod(F.monotonically_increasing_id(), F.col("_files")).cast("int")
+        rows = (rows.join(F.broadcast(places), name == F.col("_part"))
+                .repartitionById(first, file).select(*rows.columns))
+        self._write(rows, [part for part, _ in group], arranged=True)
 
 
 def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -123,97 +202,29 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     return store
 
 
-class DayVersionedTable:
-    """A table partitioned by day whose days are versioned one by one.
+class BatchTable:
+    """A table of micro-batches with the columns of ``schema``.
 
-        <path>/created_day=2026-01-01/v=1/part-....parquet
-        <path>/created_day=2026-01-01/v=2/...      (the day rewritten by a merge)
-        <path>/_days/                              (day, v) per committed day version
+    ``foreachBatch`` runs at least once per batch id: after a failure the same batch is
+    replayed. One that is in the table already is left alone."""
 
-    Readers keep, for every day, the newest committed version: they read the small
-    registry first and then scan only the folders it names. A merge writes new versions only for the
-    days it touches; a day left empty gets a version without files. Nothing
-    is ever deleted, and a write that dies before its registry entry is never
-    read.
-    """
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        self.spark, self.schema = spark, schema
+        self.store = TableStore(spark, path, partition_by)
 
-    VERSION = "v"
+    def batches(self) -> set[int]:
+        return self.store.batches()
 
-    def __init__(self, spark: SparkSession, path: str, day_col: str = "created_day") -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.day = day_col
+    def rows(self, batches: Callable[[int], bool] | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        found = self.store.read(parts, batches)
+        return self.spark.createDataFrame([], self.schema) if found is None else found
 
-    def _registry_path(self) -> str:
-        return f"{self.path}/_days"
+    def before(self, batch: int) -> DataFrame:
+        """Rows of earlier batches only, which is what a replayed batch may know."""
+        return self.rows(lambda b: b < batch)
 
-    def versions(self) -> DataFrame | None:
-        """(day, v) of the newest committed version of every day."""
-        try:
-            registry = self.spark.read.parquet(self._registry_path())
-        except AnalysisException:
-            return None
-        return registry.groupBy(self.day).agg(F.max(self.VERSION).alias(self.VERSION))
+    def of(self, batches: Iterable[int]) -> DataFrame:
+        return self.rows(set(batches).__contains__)
 
-    def read(self) -> DataFrame | None:
-        current = self.versions()
-        if current is None:
-            return None
-        try:
-            files = self.spark.read.option("mergeSchema", "true").parquet(self.path)
-        except AnalysisException:
-            return None
-        # One short text per day. As literals on partition columns they keep the files
-        # of older versions out of the scan.
-        name = F.concat_ws("/", F.coalesce(F.col(self.day).cast("string"), F.lit("none")), F.col(self.VERSION))
-        live = [row[0] for row in current.select(name).collect()]
-        return files.filter(name.isin(live)).drop(self.VERSION)
-
-    def _write(self, rows: DataFrame, day_versions: DataFrame) -> None:
-        """Write ``rows`` into the given (day, v) folders, then commit them."""
-        tagged = rows.join(F.broadcast(day_versions.withColumnRenamed(self.day, "_d")),
-                           rows[self.day].eqNullSafe(F.col("_d"))).drop("_d")
-        (tagged.hint("rebalance", self.day).write.mode("append")
-         .partitionBy(self.day, self.VERSION).parquet(self.path))
-        (day_versions.select(self.day, self.VERSION)
-         .withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(self._registry_path()))
-
-    def _next_versions(self, days: DataFrame) -> DataFrame:
-        """(day, v) for a new version of each of ``days``."""
-        current = self.versions()
-        days = days.select(self.day).distinct()
-        if current is None:
-            return days.withColumn(self.VERSION, F.lit(1))
-        return (days.join(current, days[self.day].eqNullSafe(current[self.day]), "left")
-                .select(days[self.day],
-                        (F.coalesce(current[self.VERSION], F.lit(0)) + 1).alias(self.VERSION)))
-
-    def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
-        """New versions of ``days`` holding exactly ``rows`` (whose days are
-        among them); days without rows become empty."""
-        versions = self._next_versions(days).cache()
-        try:
-            self._write(rows, versions)
-        finally:
-            versions.unpersist()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the current version of their day (a new day starts at 1)."""
-        days = rows.select(self.day).distinct()
-        current = self.versions()
-        if current is None:
-            targets = days.withColumn(self.VERSION, F.lit(1))
-            self._write(rows, targets)
-            return
-        known = days.join(current, days[self.day].eqNullSafe(current[self.day]), "left")
-        targets = known.select(days[self.day],
-                               F.coalesce(current[self.VERSION], F.lit(1)).alias(self.VERSION))
-        fresh = known.filter(current[self.VERSION].isNull()).select(
-            days[self.day], F.lit(1).alias(self.VERSION))
-        tagged = rows.join(F.broadcast(targets.withColumnRenamed(self.day, "_d")),
-                           rows[self.day].eqNullSafe(F.col("_d"))).drop("_d")
-        (tagged.hint("rebalance", self.day).write.mode("append")
-         .partitionBy(self.day, self.VERSION).parquet(self.path))
-        (fresh.withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(self._registry_path()))
+    def append(self, rows: DataFrame, *batches: int) -> None:
+        self.store.append(rows, *batches)

@@ -8,8 +8,10 @@ runs the same steps on every micro-batch of a Structured Streaming query
                  message's ``message_id`` and ``publish_time``;
 * ``rejects``  - refused messages with the first reason, one row per
                  message_id (a replayable dead-letter table);
-* ``payloads`` - (order_id, payload hash) of every candidate, which is how a
-                 later redelivery or producer retry is recognised as silent.
+* ``keys``     - the order_id and payload hash of every candidate, and the message_id
+                 of every reject, by which a later redelivery or producer retry is
+                 recognised. A micro-batch looks its keys up there (``KeyLedger``)
+                 instead of reading all orders stored before.
 
 Each table commits a micro-batch whole (``BatchTable``). A micro-batch decides
 against the state of earlier batches only, and skips a table that holds it
@@ -26,16 +28,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokoshield.operators import admission as adm
 from tokoshield.operators import decode as dec
-from tokoshield.operators.joins import restrict_to_keys
 from tokoshield.operators.scoring import STORED_ORDER_COLUMNS
 from tokoshield.session import ensure_checkpoint_dir
-from tokoshield.streaming.sinks import BatchTable
+from tokoshield.sources.ledger import BUCKETS, KeyLedger
+from tokoshield.sources.store import BatchTable
 
+#: The batch under which the keys of the orders table are held that was there at the start.
+HISTORY = -(1 << 62)
 MESSAGE_SCHEMA = "message_id string, publish_time timestamp, data binary"
 STORED_SCHEMA = ", ".join([
     "order_id string", "user_id bigint", "product_id bigint", "quantity bigint",
@@ -57,6 +61,14 @@ def detect(messages: DataFrame, users: DataFrame, products: DataFrame,
     return adm.stored_rows(admitted), adm.rejects(screened, admitted)
 
 
+def order_keys(rows: DataFrame) -> DataFrame:
+    return rows.select(F.concat(F.lit("o:"), "order_id").alias("key"), F.col("payload_hash").alias("note"))
+
+
+def message_key(column: str) -> Column:
+    return F.concat(F.lit("m:"), column)
+
+
 def read_message_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Order messages arriving as Parquet files in ``folder``."""
@@ -72,7 +84,7 @@ class FraudDetector:
     """Streaming detector writing its tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, users: DataFrame, products: DataFrame,
-                 stored_orders: DataFrame) -> None:
+                 stored_orders: DataFrame, buckets: int = BUCKETS) -> None:
         self.spark = spark
         root = root.rstrip("/")
         self.users = users.select("user_id")
@@ -80,7 +92,7 @@ class FraudDetector:
         self.stored_orders = stored_orders.select("order_id")
         self.orders = BatchTable(spark, f"{root}/orders", STORED_SCHEMA)
         self.rejects = BatchTable(spark, f"{root}/rejects", REJECT_SCHEMA)
-        self.payloads = BatchTable(spark, f"{root}/payloads", "order_id string, payload_hash string")
+        self.keys = KeyLedger(spark, f"{root}/keys", buckets)
         self.replays = BatchTable(spark, f"{root}/replays", "message_id string, result string")
         self.followers: list[Callable[[int], None]] = []
 
@@ -105,12 +117,13 @@ class FraudDetector:
         count down from batch -1, so every later micro-batch knows their orders; one that
         was broken off goes on under the same number."""
         ensure_checkpoint_dir(self.spark)
+        self._hold_history()
         turn, rejects = -1 - len(self.replays.batches()), self.open_rejects()
         screened = adm.screen(rejects.select("message_id", "publish_time", "data"), self.users, self.products)
-        others = self.orders.of(self.orders.batches() - {turn})
-        admitted = adm.admit(screened.filter(F.col("reason").isNull()),
-                             self.stored_orders.unionByName(others.select("order_id"))).checkpoint()
-        self.payloads.append(admitted.select("order_id", "payload_hash"), turn)
+        candidates = screened.filter(F.col("reason").isNull())
+        known = self._known_orders(candidates, lambda batch: batch != turn)
+        admitted = adm.admit(candidates, known.select("order_id")).checkpoint()
+        self.keys.add(order_keys(admitted), turn)
         self.orders.append(adm.stored_rows(admitted), turn)
         decided = F.when(F.col("outcome") == "silent", "copy").otherwise(F.col("outcome"))
         self.replays.append(admitted.select("message_id", decided.alias("result")).unionByName(
@@ -127,15 +140,25 @@ class FraudDetector:
     def _decide(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
         screened = adm.screen(dec.distinct_messages(batch), self.users, self.products)
-        stored_ids = self.stored_orders.unionByName(self.orders.before(batch_id).select("order_id"))
-        admitted = adm.admit(screened.filter(F.col("reason").isNull()), stored_ids,
-                             self.payloads.before(batch_id)).checkpoint()
-        self.payloads.append(admitted.select("order_id", "payload_hash"), batch_id)
+        self._hold_history()
+        candidates, earlier = screened.filter(F.col("reason").isNull()), lambda batch: batch < batch_id
+        known = self._known_orders(candidates, earlier)
+        admitted = adm.admit(candidates, known.select("order_id"), known.filter("payload_hash IS NOT NULL")).checkpoint()
+        refused = adm.rejects(screened, admitted).withColumn("key", message_key("message_id"))
+        refused = refused.join(self.keys.find(refused, earlier), "key", "left_anti").dropDuplicates(["message_id"]).checkpoint()
+        self.keys.add(order_keys(admitted).unionByName(refused.select("key", F.lit(None).cast("string").alias("note"))), batch_id)
         self.orders.append(adm.stored_rows(admitted), batch_id)
-        refused = adm.rejects(screened, admitted)
-        again = restrict_to_keys(self.rejects.before(batch_id).select("message_id"), refused, "message_id")
-        refused = refused.join(again, "message_id", "left_anti")
-        self.rejects.append(refused.dropDuplicates(["message_id"]), batch_id)
+        self.rejects.append(refused.drop("key"), batch_id)
+
+    def _hold_history(self) -> None:
+        """Take up the keys of the orders table once, when the detector first runs."""
+        self.keys.add(order_keys(self.stored_orders.withColumn("payload_hash", F.lit(None).cast("string"))), HISTORY)
+
+    def _known_orders(self, candidates: DataFrame, batches: Callable[[int], bool]) -> DataFrame:
+        """(order_id, payload_hash) of what some batches hold of the candidates' orders. Of
+        each order with a candidate, one was stored, so every order found is in the table."""
+        found = self.keys.find(order_keys(candidates.withColumn("payload_hash", F.lit(None))), batches)
+        return found.select(F.substr("key", F.lit(3)).alias("order_id"), F.col("note").alias("payload_hash")).checkpoint()
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):

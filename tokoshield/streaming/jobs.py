@@ -32,12 +32,13 @@ class LiveRun:
     """The detector and what follows it, with all state under ``root``."""
 
     def __init__(self, spark: SparkSession, base_dir: str, name: str, root: str | None = None,
-                 feed: str | None = None) -> None:
+                 feed: str | None = None, files_per_batch: int | None = None) -> None:
         use_utc(spark)
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.base_dir = base_dir
         self.feed = feed
+        self.files_per_batch = files_per_batch
         self.root = (root or job_dir(spark, name)).rstrip("/")
         self.orders = tables.orders(spark, base_dir)
         self.detector = FraudDetector(spark, f"{self.root}/detector", tables.users(spark, base_dir),
@@ -48,17 +49,22 @@ class LiveRun:
 
     def messages(self) -> DataFrame:
         if self.feed:
-            return read_message_stream(self.spark, self.feed)
+            return read_message_stream(self.spark, self.feed, max_files_per_trigger=self.files_per_batch)
         return read_message_stream(self.spark, self.base_dir, file_pattern=MESSAGE_FILE)
 
     def detect(self) -> FraudDetector:
         self.detector.start(self.messages(), self.checkpoint("detector")).awaitTermination()
         return self.detector
 
-    def monitor(self, totals, keys, finish=lambda sums: sums) -> DataFrame:
-        """Run the detector with a monitor behind it; the monitor's result."""
-        monitor = mon.Monitor(self.detector.orders, f"{self.root}/monitor", totals, keys, finish)
+    def follow(self, totals, keys, **options) -> mon.Monitor:
+        """A monitor that will run behind the detector."""
+        monitor = mon.Monitor(self.detector.orders, f"{self.root}/monitor", totals, keys, **options)
         self.detector.followers.append(monitor.catch_up)
+        return monitor
+
+    def monitor(self, totals, keys, **options) -> DataFrame:
+        """Run the detector with a monitor behind it; the monitor's result."""
+        monitor = self.follow(totals, keys, **options)
         self.detect()
         return monitor.result()
 
@@ -81,17 +87,19 @@ def run_stream_hourly_fraud_windows(spark: SparkSession, base_dir: str, **where:
 
 
 def run_stream_hot_product_alerts(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
-    """Products with five or more fraud orders within ten minutes of arrival."""
+    """Products with five or more fraud orders within ten minutes of arrival. The alert is
+    stored when the fifth comes; the totals count those that follow as well."""
     run = LiveRun(spark, base_dir, "hot-product-alerts", **where)
     return run.monitor(lambda stored: mon.hot_product_windows(stored, min_frauds=1),
-                       ["window_start", "product_id"], lambda sums: sums.filter("fraud_orders >= 5"))
+                       ["window_start", "product_id"], alert_when="fraud_orders >= 5")
 
 
 def run_stream_user_velocity_alerts(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
-    """Users with three or more orders within five minutes of arrival."""
+    """Users with three or more orders within five minutes of arrival. The alert is stored
+    when the third comes; the totals count those that follow as well."""
     run = LiveRun(spark, base_dir, "user-velocity-alerts", **where)
     return run.monitor(lambda stored: mon.user_velocity_windows(stored, min_orders=1),
-                       ["window_start", "user_id"], lambda sums: sums.filter("orders >= 3"))
+                       ["window_start", "user_id"], alert_when="orders >= 3")
 
 
 def run_stream_rule_hit_totals(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
@@ -100,34 +108,45 @@ def run_stream_rule_hit_totals(spark: SparkSession, base_dir: str, **where: str)
 
 
 def run_stream_live_payment_method_mart(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
-    """The payment-method mart over stored history plus the live stream."""
+    """The payment-method mart over stored history plus the live stream. The mart table is
+    written anew after every micro-batch."""
     run = LiveRun(spark, base_dir, "live-payment-mart", **where)
     base = TableStore(spark, f"{run.root}/history-totals")
     if not base.exists():
         base.replace(order_totals(run.orders, ["payment_method"]).select(
             "payment_method", "total_orders", "genuine_orders", "fraud_orders", "gross_revenue",
             "net_revenue"))
-    return run.monitor(mon.payment_method_totals, ["payment_method"],
-                       lambda live: mon.finish_payment_mart(base.read().unionByName(live)))
+    live = run.follow(mon.payment_method_totals, ["payment_method"],
+                      finish=lambda sums: mon.finish_payment_mart(base.read().unionByName(sums)))
+    mart = TableStore(spark, f"{run.root}/mart_payment_method_analysis")
+    write = lambda _: mart.replace(live.result().coalesce(1))  # one row per payment method
+    run.detector.followers.append(write)
+    if not mart.exists():
+        write(None)
+    run.detect()
+    return mart.read()
 
 
-def run_stream_orders_to_bronze(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
-    """Bronze orders kept current by the live detector's stored orders."""
-    run = LiveRun(spark, base_dir, "stream-orders-to-bronze", **where)
-    bronze = Bronze(spark, f"{run.root}/bronze")
-    bronze.load_full("orders", run.orders)
+def land_orders(run: LiveRun) -> Bronze:
+    """Run the detector and add each micro-batch to bronze orders, which start as a full
+    load of the orders table.
+
+    The detector stores an order_id once, and never one that the orders table has. So its
+    rows have new keys, and merging them by order_id means adding them to their days. A
+    replayed micro-batch adds nothing."""
+    bronze = Bronze(run.spark, f"{run.root}/bronze")
     store = bronze.store("orders")
+    if not store.exists():
+        bronze.load_full("orders", run.orders)
+    run.detector.followers.append(lambda batch_id: store.append(
+        with_created_day(normalize_types(stored_order_columns(run.detector.orders.of([batch_id])))), batch_id))
+    run.detect()
+    return bronze
 
-    def add_new(batch_id: int) -> None:
-        batch = stored_order_columns(run.detector.orders.of([batch_id]))
-        rows = with_created_day(normalize_types(batch))
-        fresh = rows.join(store.read().select("order_id"), "order_id", "left_anti")
-        if fresh.limit(1).count():
-            store.append(fresh)
 
-    run.detector.followers.append(add_new)
-    run.detect()
-    return store.read()
+def run_stream_orders_to_bronze(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
+    """Bronze orders kept current by the live detector's stored orders."""
+    return land_orders(LiveRun(spark, base_dir, "stream-orders-to-bronze", **where)).table("orders")
 
 
 def run_fact_order_high_water_mark(spark: SparkSession, base_dir: str, **where: str) -> DataFrame:
