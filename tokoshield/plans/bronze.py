@@ -181,6 +181,13 @@ class Bronze:
         """Daily extract: rows created on the UTC day before ``run_date``."""
         return self.load(table, tables.scan_daily(source, run_date))
 
+    def load_days(self, table: str, source: DataFrame, first_run: str, last_run: str) -> None:
+        """The daily loads of all run dates from ``first_run`` to ``last_run``, one by one."""
+        day = _day(first_run)
+        while day <= _day(last_run):
+            self.load_daily(table, source, day)
+            day += dt.timedelta(days=1)
+
     def load_range(self, table: str, source: DataFrame, start_date, end_date) -> str:
         """Backfill: rows created on any UTC day in [start_date, end_date], in
         one merge; equal to the daily loads for run dates start+1 .. end+1."""

@@ -135,7 +135,8 @@ class TableStore:
         part = F.regexp_extract("path", f"{folder}/(?:(.*)/)?[^/]+$", 1)
         found = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                  .option("pathGlobFilter", "*.parquet").load(f"{self.path}/data/{folder}")
-                 .groupBy(part.alias("part")).agg(F.count("*"), F.sum("length")).collect())
+                 .select(part.alias("part"), "length").coalesce(1)  # names and sizes only
+                 .groupBy("part").agg(F.count("*"), F.sum("length")).collect())
         emptied = replaces - {row[0] for row in found} - {None}
         entries = [(seq, folder, None, 0, 0, None in replaces, sorted(batches), schema.json()),
                    *((seq, folder, name, files, size, name in replaces, None, None) for name, files, size in found),

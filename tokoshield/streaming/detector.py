@@ -158,7 +158,7 @@ class FraudDetector:
         """(order_id, payload_hash) of what some batches hold of the candidates' orders. Of
         each order with a candidate, one was stored, so every order found is in the table."""
         found = self.keys.find(order_keys(candidates.withColumn("payload_hash", F.lit(None))), batches)
-        return found.select(F.substr("key", F.lit(3)).alias("order_id"), F.col("note").alias("payload_hash")).checkpoint()
+        return found.select(F.substr("key", F.lit(3)).alias("order_id"), F.col("note").alias("payload_hash"))
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):
