@@ -38,6 +38,8 @@ FREQUENT = 1_000_000
 FEW = 16
 #: Working arrays take about 60 times as much memory.
 SLICE_BYTES = 1 << 20
+#: Shingles that a task gathers before it hands their counts on.
+HELD_CELLS = 1 << 22
 _BASE = 0x9E3779B97F4A7C15 | 1
 _ODD = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
@@ -103,19 +105,51 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 def _cells(hashes: np.ndarray) -> np.ndarray:
     """Shingles are counted by half of their hash. One that shares it with a frequent shingle
     only comes later in the orders."""
-    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _packed(cells: np.ndarray) -> pa.RecordBatch:
+    """Cells as one row per range, the upper 12 bits, with the lower 20 bits in 3 bytes each."""
+    cells = np.sort(cells)
+    bounds = np.searchsorted(cells >> 20, np.arange(4097))
+    low = np.ascontiguousarray((cells & 0xFFFFF).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
+    rows = pa.BinaryArray.from_buffers(pa.binary(), 4096, [None, pa.py_buffer((3 * bounds).astype(np.int32)), pa.py_buffer(low)])
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(4096), pa.int32()), rows], ["range", "cells"])
+
+
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(cell, n) of the cells with ``FEW`` entries or more, from rows sorted by range. A range
+    has a million counters, however many entries it gets."""
+    def finish(part: int, counts: np.ndarray) -> pa.RecordBatch:
+        found = np.flatnonzero(counts >= FEW)
+        return pa.RecordBatch.from_arrays([pa.array(found + (part << 20)), pa.array(counts[found])], ["cell", "n"])
+
+    part, counts = -1, np.zeros(0, np.int64)
+    for batch in batches:
+        for here, cells in zip(batch.column("range").to_pylist(), batch.column("cells").to_pylist()):
+            if here != part:
+                yield finish(part, counts)
+                part, counts = here, np.zeros(1 << 20, np.int64)
+            low = np.frombuffer(cells, np.uint8).reshape(-1, 3).astype(np.int64)
+            np.add.at(counts, low[:, 0] | low[:, 1] << 8 | low[:, 2] << 16, 1)
+    yield finish(part, counts)
 
 
 def frequent_cells(texts: DataFrame, shingle_words: int, most: int = FREQUENT) -> np.ndarray:
     """Cells of the shingles that the most documents share, rising."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = ShingleSets(shingle_words)
+        sets, held, size = ShingleSets(shingle_words), [np.zeros(0, np.uint32)], 0
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            yield pa.RecordBatch.from_arrays([pa.array(_cells(sets.find(batch.column("text"))[0]))], ["cell"])
-
-    counts = texts.select("text").mapInArrow(task, "cell int").groupBy("cell").agg(F.count("*").alias("n"))
-    found = most_frequent(counts.filter(F.col("n") >= FEW).checkpoint(), most)
-    return np.sort(found.select("cell").toArrow()["cell"].to_numpy())
+            held.append(_cells(sets.find(batch.column("text"))[0]))
+            size += len(held[-1])
+            if size >= HELD_CELLS:
+                yield _packed(np.concatenate(held))
+                held, size = [np.zeros(0, np.uint32)], 0
+        yield _packed(np.concatenate(held))
+
+    rows = texts.select("text").mapInArrow(task, "range int, cells binary").filter(F.length("cells") > 0)
+    counts = rows.repartition("range").sortWithinPartitions("range").mapInArrow(_counted, "cell long, n long")
+    return np.sort(most_frequent(counts.checkpoint(), most).select("cell").toArrow()["cell"].to_numpy()).astype(np.uint32)
 
 
 def _fits(a: str, b: str, percent: int) -> Column:
