@@ -8,7 +8,7 @@ import os
 from collections import Counter
 
 from tests.test_decode import reference_decode
-from tokoshield.plans import synthetic
+from tokoshield.plans import catalog, synthetic
 from tokoshield.sources import tables
 
 
@@ -102,7 +102,7 @@ def test_new_rows_start_an_hour_after_the_last(spark, sf01):
 
 
 def test_published_runs_do_not_share_ids(spark, sf01, tmp_path):
-    from tokoshield.plans import synthetic
+    from tokoshield.plans import catalog, synthetic
     from tokoshield.sources import tables
     users, products = tables.users(spark, sf01), tables.products(spark, sf01)
     for seed in (1, 2):
@@ -112,3 +112,27 @@ def test_published_runs_do_not_share_ids(spark, sf01, tmp_path):
     assert feed.select("message_id").distinct().count() == 1000
     assert feed.selectExpr("get_json_object(cast(data as string), '$.order_id') AS id").distinct().count() == 1000
     assert feed.filter("length(message_id) != 17").count() == 0
+
+
+def test_new_prices_follow_their_ranges(spark):
+    labels = [None, " perfume ", "Groceries", "", *catalog.PRICE_RANGES]
+    products = spark.createDataFrame([(i, labels[i % len(labels)]) for i in range(40_000)],
+                                     "product_id long, category string")
+    rows = catalog.reprice(products, seed=3).collect()
+    assert sorted(rows) == sorted(catalog.reprice(products.repartition(7), seed=3).collect())
+    assert len({r.product_id for r in rows}) == len(rows) == 40_000
+    kind_of = {kind: (name, prices) for name, kinds in catalog.PRICE_RANGES.items() for kind, prices in kinds.items()}
+    offsets, kinds = [], Counter()
+    for r in rows:
+        name, prices = kind_of[r.kind]
+        low, high = (x * 1e6 for x in (prices[1:3] if r.common else prices[::3]))
+        assert low - 0.01 <= r.price <= high + 0.01 and r.price % 10_000 == 0
+        offsets.append((float(r.price) - (low + high + 0.75 * high) / 3) / (high - low))
+        label = (labels[r.product_id % len(labels)] or "").strip().lower()
+        assert label in (name.lower(), "", "groceries")
+        if label == "bags":
+            kinds[r.kind] += 1
+    assert abs(sum(r.common for r in rows) / len(rows) - 0.8) < 2 / math.sqrt(len(rows))
+    assert abs(sum(offsets) / len(rows)) < 1.2 / math.sqrt(len(rows))
+    total = sum(kinds.values())
+    assert len(kinds) == 4 and all(abs(n / total - 1 / 4) < 2.5 / math.sqrt(total) for n in kinds.values())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tokoshield.plans.synthetic import pick, pick_even, uniform
+from tokoshield.plans.synthetic import pick, pick_even, triangular, uniform
 from tokoshield.session import use_utc
 from tokoshield.sources import tables
 
@@ -32,6 +32,16 @@ COLOURS = ["Amber", "Coral", "Indigo", "Jade", "Mint", "Ochre", "Plum", "Slate",
 SERIES = ["Bromo", "Kelimutu", "Merapi", "Rinjani", "Semeru", "Toba"]
 PRICE_STEP = 10_000
 
+# Prices per category and kind of product, in million rupiah: lowest, common from, common to, highest.
+PRICE_RANGES = {
+    "Timepieces": {"watch": (4.5, 8, 85, 350), "chronograph": (6.5, 12, 120, 450), "tourbillon": (85, 150, 800, 2500)},
+    "Perfume": {"eau de parfum": (0.18, 0.25, 0.68, 1.2), "parfum": (0.28, 0.38, 0.98, 2.8), "extrait": (0.45, 0.68, 1.8, 4.5)},
+    "Bags": {"handbag": (2.2, 3.8, 28, 85), "birkin": (12, 28, 120, 500), "kelly": (9.5, 18, 85, 380), "tote": (1.8, 2.9, 18, 42)},
+    "Jewelry": {"ring": (3.8, 8.5, 125, 1200), "necklace": (5.2, 12, 280, 2800), "earrings": (2.9, 6.8, 98, 950)},
+    "Shoes": {"sneaker": (0.68, 0.89, 4.2, 18), "loafer": (0.78, 1.1, 3.2, 6.8)},
+    "Outerwear": {"jacket": (2.8, 4.2, 18, 48), "coat": (3.9, 6.5, 32, 92)},
+}
+COMMON_SHARE = 0.8
 
 #: 2025-11-24 00:00:00 UTC, for tables that continue nothing.
 FIRST_HOUR = 1_763_942_400
@@ -95,6 +105,34 @@ def generate_products(catalog: DataFrame, n: int, seed: int = 42, start: int = F
                         price.cast("decimal(12,2)").alias("price"), "created_at")
 
 
+def reprice(products: DataFrame, seed: int = 42) -> DataFrame:
+    """(product_id, kind, common, price): a new price for every product.
+
+    A kind is drawn from those of the product's category, or of any category if its own
+    is not in ``PRICE_RANGES``. Four of five prices lie in the kind's common range, the
+    others anywhere in its whole range; both peak at three quarters of the upper end.
+    Prices are multiples of ``PRICE_STEP``, halves going to the even one. Everything is
+    drawn from the product's id, without a shuffle."""
+    def u(field: str) -> Column:
+        return uniform(seed, F.col("product_id"), field)
+
+    def kinds(category: str) -> Column:
+        return F.array(*[F.struct(F.lit(kind).alias("kind"), *[F.lit(round(x * 1e6, 2)).alias(name) for name, x in
+                                  zip(("lowest", "common_from", "common_to", "highest"), prices)])
+                         for kind, prices in PRICE_RANGES[category].items()])
+
+    listed = F.create_map(*[x for c in PRICE_RANGES for x in (F.lit(c.lower()), kinds(c))])
+    own = F.lower(F.trim("category"))
+    category = F.when(own.isin([c.lower() for c in PRICE_RANGES]), own) \
+        .otherwise(F.lower(pick_even(u("category"), list(PRICE_RANGES))))
+    drawn = (products.select("product_id", listed[category].alias("kinds"), (u("common") < COMMON_SHARE).alias("common"))
+             .select("product_id", "common", F.col("kinds")[F.floor(u("kind") * F.size("kinds")).cast("int")].alias("k")))
+    low = F.when(F.col("common"), F.col("k.common_from")).otherwise(F.col("k.lowest"))
+    high = F.when(F.col("common"), F.col("k.common_to")).otherwise(F.col("k.highest"))
+    price = F.bround(triangular(u("price"), low, 0.75 * high, high) / PRICE_STEP) * PRICE_STEP
+    return drawn.select("product_id", "k.kind", "common", price.cast("decimal(12,2)").alias("price"))
+
+
 def _continue_after(df: DataFrame, key: str) -> tuple[int, int, int]:
     """Row count, next id and next hour in epoch seconds after an existing table."""
     row = df.agg(F.count("*"), F.max(key), F.unix_seconds(F.max("created_at"))).first()
@@ -116,3 +154,8 @@ def run_generate_products(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = tables.products(spark, base_dir)
     n, first_id, start = _continue_after(catalog, "product_id")
     return generate_products(catalog, n, start=start, first_id=first_id)
+
+
+def run_reprice_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New prices for all of shop_products."""
+    return reprice(tables.products(spark, base_dir))

@@ -23,6 +23,10 @@ from tokoshield.sources import tables
 QUANTITY_LIMITS = (1, 2, 3, 5, 10, 50)
 AMOUNT_LIMITS = (10_000_000, 50_000_000, 100_000_000, 500_000_000, 1_000_000_000)
 
+#: What an order shows when it comes in; the hour it was placed is added.
+TRAITS = ("country_code", "payment_method", "card_brand", "card_country", "ewallet_provider", "bank_code",
+          "quantity", "product_id")
+
 
 def decided_orders(outcomes: DataFrame) -> DataFrame:
     """(order_id, confirmed) for every order with a decided case."""
@@ -44,6 +48,44 @@ def rule_hit_precision(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
                     ratio("confirmed_orders", "decided_orders").alias("precision")))
 
 
+def order_traits() -> Column:
+    """An order's traits: 'column=value' for each of ``TRAITS`` that is not null."""
+    values = {name: F.col(name) for name in TRAITS} | {"hour": F.hour("created_at")}
+    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items()]))
+
+
+def trait_sets(traits: Column) -> Column:
+    """All sets of one, two or three of the traits, each in the order of ``traits``."""
+    def after(i: Column) -> Column:
+        return F.slice(traits, i + 2, F.size(traits))
+
+    singles = F.transform(traits, lambda x: F.array(x))
+    pairs = F.flatten(F.transform(traits, lambda x, i: F.transform(after(i), lambda y: F.array(x, y))))
+    triples = F.flatten(F.flatten(F.transform(traits, lambda x, i: F.transform(
+        after(i), lambda y, j: F.transform(F.slice(traits, i + j + 3, F.size(traits)), lambda z: F.array(x, y, z))))))
+    return F.concat(singles, pairs, triples)
+
+
+def fraud_rule_candidates(orders: DataFrame, outcomes: DataFrame, least: int = 20) -> DataFrame:
+    """Sets of up to three order traits that ``least`` confirmed frauds or more share: how
+    many orders have them, how many of those were decided and confirmed, how many
+    confirmed ones passed as genuine, and the confirmed share of the decided.
+
+    Confirmed frauds are few, so they alone name the sets. The sets of all other orders
+    meet that short list before anything is grouped, and are counted within tasks first."""
+    judged = orders.select("order_id", "status", order_traits().alias("_traits")).join(decided_orders(outcomes), "order_id", "left")
+    rows = judged.select("status", "confirmed", F.explode(trait_sets(F.col("_traits"))).alias("traits"))
+    wanted = (orders.select("order_id", order_traits().alias("_traits"))
+              .join(decided_orders(outcomes).filter("confirmed"), "order_id")
+              .select(F.explode(trait_sets(F.col("_traits"))).alias("traits"))
+              .groupBy("traits").count().filter(F.col("count") >= least).select("traits"))
+    return (rows.join(wanted, "traits", "left_semi").groupBy("traits")
+            .agg(F.count("*").alias("flagged_orders"), F.count("confirmed").alias("decided_orders"),
+                 F.count_if("confirmed").alias("confirmed_orders"),
+                 F.count_if(F.col("confirmed") & (F.col("status") == GENUINE)).alias("missed_orders"))
+            .select("*", ratio("confirmed_orders", "decided_orders").alias("precision")))
+
+
 def detector_outcome_monthly(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per UTC month of decided orders (null is a group): number and value of frauds
     caught, frauds missed and good orders flagged."""
@@ -142,6 +184,11 @@ def run_large_order_limit_backtest(spark: SparkSession, base_dir: str) -> DataFr
     return large_order_limit_backtest(*_judged(spark, base_dir))
 
 
+def run_fraud_rule_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Combinations of order traits that mark confirmed fraud."""
+    return fraud_rule_candidates(*_judged(spark, base_dir))
+
+
 def run_order_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer's history before each stored order."""
     use_utc(spark)

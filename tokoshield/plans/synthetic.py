@@ -46,6 +46,13 @@ def pick_even(u: Column, values) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), index)
 
 
+def triangular(u: Column, low: Column, mode: Column, high: Column) -> Column:
+    """A draw from the triangular distribution over [low, high] with its peak at ``mode``."""
+    width = high - low
+    return F.when(u * width < mode - low, low + F.sqrt(u * width * (mode - low))) \
+        .otherwise(high - F.sqrt((1 - u) * width * (high - mode)))
+
+
 def indexed(df: DataFrame, key: str) -> DataFrame:
     """``df`` with ``_index`` = dense 0-based rank of its unique ``key``."""
     ranks = rank_counts(df, key).select(key, F.col("_below").alias("_index"))
