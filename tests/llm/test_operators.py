@@ -93,12 +93,12 @@ def test_contamination(spark, corpus, texts, monkeypatch, block):
     for i, text in texts.items():
         words, hit, names = split(text), set(), set()
         for name, item in items:
-            own = split(item) if name else []
+            own = split(item)
             for window in {tuple(own[k:k + 10]) for k in range(max(1, len(own) - 9))} - {()}:
                 for at in range(len(words) - len(window) + 1):
                     if tuple(words[at:at + len(window)]) == window:
                         hit |= set(range(at, at + len(window)))
-                        names.add(name)
+                        names |= {name} - {None}
         r = found[i]
         assert r.n_words == len(words) and {x.item for x in r.matches} == names
         assert {k for x in r.hits for k in range(x.word, x.word + x.words)} == hit
@@ -324,3 +324,18 @@ def test_pipeline(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 1024").count() == 0
+
+
+def test_stages_keep_unusual_rows(spark):
+    import corpus_pipeline
+    # Texts made up for the test: an id given twice, two rows without one, copies, and one without a letter.
+    rows = [(1, "some words of a text"), (1, "another text with the same id"), (None, "a text that has no id at all"),
+            (None, "one more of that kind, but different"), (2, "some words of a text"), (1, "some words of a text"), (3, "12 34 !")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((i or 0, t) for i, t in [*rows[:4], rows[6]])
+    # No row names a language, so none can be learned; only the text without letters goes.
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 6
+    named = docs.selectExpr("doc_id", "text", "IF(doc_id = 1, 'en', NULL) AS lang")
+    assert corpus_pipeline.keep_known_languages(spark, named, "").count() == 6

@@ -36,7 +36,7 @@ RANGES = "array<struct<word int, words int>>"
 class TestSuffixes:
     """The distinct windows at the start of every item's suffixes, ready to search for."""
 
-    def __init__(self, items: list[str], texts: list[str], window: int):
+    def __init__(self, items: list[str | None], texts: list[str], window: int):
         found = split_words(pa.array(texts, pa.string()), WORD_BYTES)
         self.items, self.window = items, window
         coded = found.words.dictionary_encode()
@@ -129,6 +129,8 @@ def match_shard(texts: pa.Array, hits: list[list[dict]],
     keep[1:] = (np.diff(text[first]) != 0) | (np.diff(item[first]) != 0)
     matches: list[list[dict]] = [[] for _ in range(len(texts))]
     for f, w in zip(first[keep].tolist(), words[keep].tolist()):
+        if tests.items[item[f]] is None:
+            continue
         matches[text[f]].append({"item": tests.items[item[f]], "item_word": int(offset[f]),
                                  "word": int(at[f] - bounds[text[f]]), "words": w})
     return np.diff(bounds), hits, matches
@@ -142,8 +144,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     ``hits`` are the ranges of the document's words inside any occurrence of a
     window; ``matches`` has, for every item that shares a window with the document,
     the longest verbatim match and its first word in both. A null text has no
-    words; items without an id or without words match nothing. All rows and
-    columns are kept; columns with one of the three names are replaced."""
+    words, and neither has an item without text. An item without an id counts for
+    ``hits`` but is not named in ``matches``. All rows and columns are kept; columns with one of the three names are replaced."""
     out = documents.withColumns({"n_words": F.lit(0).cast("long"), "hits": F.array().cast(RANGES),
                                  "matches": F.array().cast(MATCHES)})
     for items, texts in _blocks(benchmark, item_col):
@@ -151,10 +153,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     return out
 
 
-def _blocks(benchmark: DataFrame, item_col: str) -> Iterator[tuple[list[str], list[str]]]:
+def _blocks(benchmark: DataFrame, item_col: str) -> Iterator[tuple[list[str | None], list[str]]]:
     """The items in blocks of at most ``BLOCK_BYTES`` of text; one block at least."""
     items, texts, size = [], [], 0
-    rows = benchmark.select(F.col(item_col).cast("string"), "text").dropna().distinct()
+    rows = benchmark.select(F.col(item_col).cast("string"), "text").dropna(subset=["text"]).distinct()
     for item, text in rows.toLocalIterator():
         if size and size + len(text) > BLOCK_BYTES:
             yield items, texts
