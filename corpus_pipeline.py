@@ -17,19 +17,23 @@ from tokoshield.session import job_dir, ship_package
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those for which no language is likelier than
-    all others together."""
+    """Drop the texts that can be in no language because they have no letter."""
     ship_package(spark)
-    found = language.identify(docs, language.train(docs), language_col="_language", score_col="_score")
-    return found.filter((F.col("_language") != language.UNDETERMINED) & (F.col("_score") >= 0.5)).select(docs.columns)
+    model = language.train(docs)
+    if not model.languages:  # no document names its language
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return language.identify(docs, model, language_col="_language").filter(F.col("_language") != language.UNDETERMINED).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Rows
-    that repeat an id count once; rows without an id go."""
+    """Keep one document of each group of near duplicates: that with the smallest id. Rows
+    without an id come last, and rows that share an id are told apart by their texts."""
     ship_package(spark)
-    kept = simhash.near_duplicates(docs, shingle_words=3, max_bits=2).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    docs = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2, id_col="_row")
+    kept = groups.filter("_row = component_id").select("_row").distinct()
+    return docs.join(kept, "_row").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
