@@ -207,6 +207,19 @@ def test_stream_dedup_keeps_each_message_once(spark):
     assert {r.message_id: bytes(r.data) for r in got} == want
 
 
+def test_streams_read_a_message_table_of_several_files(spark, tmp_path):
+    from tokoshield.streaming.jobs import run_stream_dedup_redeliveries
+    # Made-up messages; "a" and "b" are delivered again in another file.
+    rows = [(i, dt.datetime(2026, 5, 18), i.encode()) for i in "abcabd"]
+    (spark.createDataFrame(rows, "message_id string, publish_time timestamp, data binary").repartition(3)
+     .write.parquet(str(tmp_path / "order_messages.parquet")))
+    spark.createDataFrame([], "order_id string").write.parquet(str(tmp_path / "shop_orders.parquet"))
+    for table, key in (("shop_users", "user_id"), ("shop_products", "product_id")):
+        spark.createDataFrame([], f"{key} long").write.parquet(str(tmp_path / f"{table}.parquet"))
+    got = run_stream_dedup_redeliveries(spark, str(tmp_path)).collect()
+    assert sorted((r.message_id, bytes(r.data)) for r in got) == [(i, i.encode()) for i in "abcd"]
+
+
 @pytest.mark.parametrize("job,aggregate", [
     ("run_stream_rule_hit_totals", "rule_hit_totals"),
     ("run_stream_hot_product_alerts", "hot_product_windows"),

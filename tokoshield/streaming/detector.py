@@ -69,12 +69,9 @@ def message_key(column: str) -> Column:
     return F.concat(F.lit("m:"), column)
 
 
-def read_message_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order messages arriving as Parquet files in ``folder``."""
+def read_message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Order messages arriving as Parquet files in ``folder``, which may be a pattern."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)

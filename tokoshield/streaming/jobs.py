@@ -25,7 +25,9 @@ from tokoshield.streaming import monitors as mon
 from tokoshield.streaming.detector import FraudDetector, read_message_stream, stored_order_columns
 from tokoshield.operators.admission import REJECT_COLUMNS
 
-MESSAGE_FILE = f"{tables.MESSAGES}.parquet"
+#: The message table below its folder, as a pattern that matches a single file as well as a
+#: folder of files.
+MESSAGE_TABLE = f"{{{tables.MESSAGES}.parquet}}"
 
 
 class LiveRun:
@@ -50,7 +52,7 @@ class LiveRun:
     def messages(self) -> DataFrame:
         if self.feed:
             return read_message_stream(self.spark, self.feed, max_files_per_trigger=self.files_per_batch)
-        return read_message_stream(self.spark, self.base_dir, file_pattern=MESSAGE_FILE)
+        return read_message_stream(self.spark, f"{self.base_dir.rstrip('/')}/{MESSAGE_TABLE}")
 
     def detect(self) -> FraudDetector:
         self.detector.start(self.messages(), self.checkpoint("detector")).awaitTermination()
