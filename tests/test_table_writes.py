@@ -152,3 +152,21 @@ def test_scheduled_runs_log_each_day_once(spark, tmp_path, monkeypatch):
         total += good[day]
         expected.append((day, ids[day], good[day], bad.get(day, 0), ids[day] - good[day] - bad.get(day, 0), total))
     assert sorted(map(tuple, runs.log.rows().collect())) == expected
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_rows_are_compared_by_digest(spark, tmp_path, monkeypatch, few):
+    """Merging gives the same rows whether keys are broadcast or shuffled."""
+    from tokoshield.operators import merge
+    from tokoshield.plans import bronze as plans
+    for module in (merge, plans):
+        monkeypatch.setattr(module, "FEW_KEYS", few)
+    day = dt.datetime(2026, 1, 5, 12)
+    # Made-up users. In the first two rows the same texts stand in other columns.
+    first = [(1, None, "a", day), (2, "a", None, day), (3, "b", "c", day), (4, "b", "c", None)]
+    second = [(1, "a", None, day), (2, "a", None, day), (3, "b", "c", day + dt.timedelta(days=1)), (5, "n", "n", day)]
+    old, new = (spark.createDataFrame(rows, USERS) for rows in (first, second))
+    bronze = Bronze(spark, str(tmp_path))
+    assert [bronze.load("users", rows) for rows in (old, old, new, new)] == ["created", "unchanged", "rewritten", "unchanged"]
+    assert sorted((r.user_id, r.name, r.email) for r in bronze.table("users").collect()) == [
+        (1, "a", None), (2, "a", None), (3, "b", "c"), (4, "b", "c"), (5, "n", "n")]

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PRIORITY = "_merge_priority"
+#: As many keys are sent to every task, so that the rows they pick need no shuffle.
+FEW_KEYS = 1_000_000
 
 
 def _winner(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -40,6 +42,33 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] | str, ts_col: str,
     return _winner(df, keys, order).select(*df.columns)
 
 
+def one_per_key(df: DataFrame, key: str, ts_col: str) -> DataFrame:
+    """``latest_per_key`` with all other columns as tie breakers. Whole rows are shuffled only
+    if some key is repeated."""
+    if df.groupBy(key).count().filter("count > 1").isEmpty():
+        return df
+    return latest_per_key(df, key, ts_col, [c for c in df.columns if c not in (key, ts_col)])
+
+
+def row_digest(*columns: Column) -> Column:
+    """16 bytes that stand for the values of a row, nulls included, when rows are compared."""
+    texts = [column.cast("string") for column in columns]
+    marked = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]
+    return F.substring(F.unhex(F.sha2(F.concat(*marked), 256)), 1, 16)
+
+
+def with_keys(df: DataFrame, keys: DataFrame, key: str, count: int) -> DataFrame:
+    """Rows of ``df`` whose key is among ``count`` distinct ``keys``; null equals null."""
+    keys = keys.select(F.col(key).alias("_wanted"))
+    return df.join(F.broadcast(keys) if count <= FEW_KEYS else keys, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
+def without_keys(df: DataFrame, keys: DataFrame, key: str, count: int) -> DataFrame:
+    """Rows of ``df`` whose key is null or not among ``count`` distinct ``keys``."""
+    keys = keys.select(key)
+    return df.join(F.broadcast(keys) if count <= FEW_KEYS else keys, key, "left_anti")
+
+
 def upsert(target: DataFrame | None, incoming: DataFrame, keys: Sequence[str] | str,
            ts_col: str | None = None) -> DataFrame:
     """Merge ``incoming`` into ``target`` by key.

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tokoshield.functions import calendar as cal
-from tokoshield.operators.merge import latest_per_key, newest_first, upsert
+from tokoshield.operators.merge import (FEW_KEYS, latest_per_key, newest_first, one_per_key, row_digest, upsert,
+                                        with_keys, without_keys)
 from tokoshield.session import ensure_checkpoint_dir, job_dir, use_utc
 from tokoshield.sources import tables
 from tokoshield.sources.store import NULL_PARTITION, TableStore
@@ -119,39 +120,43 @@ def merge_by_day(table: TableStore, incoming: DataFrame, key: str,
                  ts_col: str = "created_at") -> str:
     """Merge ``incoming`` into a table partitioned by day, by ``key``.
 
-    The rows that are new or newer than the stored ones are worked out once. Only new
-    keys: their rows are added to their days. Otherwise the days that those rows come to,
-    and the days that their keys leave, are replaced, and every other day stays as it is.
-    Columns that the source gained are added to the table. Returns 'created', 'appended',
-    'unchanged' or 'rewritten'.
+    Which keys are new, or newer than stored, is worked out from digests of the rows; whole
+    rows are read again for those keys only. Only new keys: their rows are added to their
+    days. Otherwise the days that those rows come to, and the days that their keys leave,
+    are replaced, and every other day stays as it is. Columns that the source gained are
+    added to the table. Returns 'created', 'appended', 'unchanged' or 'rewritten'.
     """
-    day = table.partition_by[0]
-    tie_breakers = [c for c in incoming.columns if c not in (key, ts_col)]
-    incoming = latest_per_key(incoming, key, ts_col, tie_breakers)
-    current = table.read()
+    day, current = table.partition_by[0], table.read()
     if current is None:
-        table.append(incoming)
+        table.append(one_per_key(incoming, key, ts_col))
         return "created"
+    count = incoming.count()
+    if count == 0:
+        return "unchanged"
+    if count <= FEW_KEYS:
+        incoming = latest_per_key(incoming, key, ts_col, [c for c in incoming.columns if c not in (key, ts_col)])
+        current = with_keys(current, incoming, key, count)
+    else:
+        incoming = one_per_key(incoming, key, ts_col)
     payload = [c for c in incoming.columns if c != key]
     # A column that the source gained since counts as null in the stored rows.
-    stored = [F.col(c) if c in current.columns else F.lit(None).cast(incoming.schema[c].dataType).alias(c)
-              for c in payload]
-    old = current.select(key, F.col(day).alias("_old_day"), F.struct(*stored).alias("_old"))
-    wins = (newest_first(F.col(ts_col), F.lit(1))
-            > newest_first(F.col(f"_old.{ts_col}"), F.lit(0)))
-    same = F.struct(*[F.col(c) for c in payload]).eqNullSafe(F.col("_old"))
+    stored = [F.col(c) if c in current.columns else F.lit(None) for c in payload]
+    old = current.select(key, F.col(day).alias("_old_day"), F.col(ts_col).alias("_old_ts"), row_digest(*stored).alias("_old"))
+    new = incoming.select(key, day, F.col(ts_col).alias("_ts"), row_digest(*map(F.col, payload)).alias("_new"))
+    wins = newest_first(F.col("_ts"), F.lit(1)) > newest_first(F.col("_old_ts"), F.lit(0))
     ensure_checkpoint_dir(table.spark)
-    winners = (incoming.join(old, key, "left").filter(F.col("_old").isNull() | (wins & ~same))
-               .withColumn("_known", F.col("_old").isNotNull()).drop("_old").checkpoint())
-    touched = winners.select(day, "_old_day", "_known").distinct().collect()  # pairs of days
-    rows = winners.select(*incoming.columns)
+    winners = (new.join(old, key, "left").filter(F.col("_old").isNull() | (wins & (F.col("_old") != F.col("_new"))))
+               .select(key, day, "_old_day", F.col("_old").isNotNull().alias("_known")).checkpoint())
+    touched = winners.groupBy(day, "_old_day", "_known").count().collect()  # pairs of days
     if not touched:
         return "unchanged"
+    won = sum(row["count"] for row in touched)
+    rows = with_keys(incoming, winners, key, won)
     if not any(row["_known"] for row in touched):
         table.append(rows)
         return "appended"
     days = {table.part(row[day]) for row in touched} | {table.part(row["_old_day"]) for row in touched if row["_known"]}
-    kept = table.read(days).join(winners.select(key), key, "left_anti")
+    kept = without_keys(table.read(days), winners, key, won)
     table.replace_parts(kept.unionByName(rows, allowMissingColumns=True), days)
     return "rewritten"
 

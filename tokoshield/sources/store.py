@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -86,6 +87,13 @@ class TableStore:
         return self.spark.createDataFrame([(part, *total) for part, total in found.items()],
                                           "part string, files long, bytes long")
 
+    def versions(self) -> DataFrame:
+        """(partition column, v): how many writes each partition that has rows has taken."""
+        live = {row.part for row in self._live()}
+        taken = Counter(row.part for row in self._log() if row.part in live and row.files)
+        rows = [(part.split("=", 1)[1], v) for part, v in taken.items()]
+        return self.spark.createDataFrame(rows, f"{self.partition_by[0]} string, v long")
+
     def part(self, value) -> str:
         """How the log names the partition of a value."""
         return f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}"
