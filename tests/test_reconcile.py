@@ -70,3 +70,11 @@ def test_first_load_new_column_and_empty_source(spark):
     assert content(bronze.table("users").select(*wider.columns)) == content(normalize_types(wider))
     assert reconcile(bronze, "users", wider.limit(0)).count() == len(BEFORE)
     assert bronze.table("users").count() == 0
+
+
+def test_only_differing_keys_are_read_whole(spark):
+    from tokoshield.plans.reconcile import differing_keys
+    # Made-up rows. In row 1 the same text stands in another column.
+    old = spark.createDataFrame([(1, None, "a"), (2, "a", None), (3, "b", "c"), (4, None, None)], "k long, x string, y string")
+    new = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "b", "C"), (5, None, None)], "k long, x string, y string")
+    assert sorted(row.k for row in differing_keys(old, new, "k").collect()) == [1, 3, 4, 5]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokoshield.operators.merge import latest_per_key
+from tokoshield.operators.merge import one_per_key, row_digest, with_keys, without_keys
 from tokoshield.plans.bronze import KEYS, PARTITION, Bronze, normalize_types, with_created_day
 from tokoshield.session import ensure_checkpoint_dir
 
@@ -37,26 +37,40 @@ def differences(stored: DataFrame | None, source: DataFrame, key: str) -> DataFr
                     "changed_columns", "_old", "_new"))
 
 
+def differing_keys(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The keys that only one side has, or whose rows differ, told by digests of the rows."""
+    old = [F.col(c) if c in stored.columns else F.lit(None) for c in source.columns]
+    return (stored.select(key, row_digest(*old).alias("_old"))
+            .join(source.select(key, row_digest(*map(F.col, source.columns)).alias("_new")), key, "full")
+            .filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(key).distinct())
+
+
 def reconcile(bronze: Bronze, table: str, source: DataFrame) -> DataFrame:
     """Make a bronze table equal to ``source`` and return what differed: (table_name,
     row_key, difference, changed_columns).
 
-    Both are read once. Only the days that a differing row is in, or belongs to, are
-    written again, in one step; so a run that broke off has repaired all or nothing, and
-    a second run finds nothing. If the source repeats a key, its newest row counts."""
+    All rows are compared by digest, and whole rows only where those differ. Only the days
+    that a differing row is in, or belongs to, are written again, in one step; so a run that
+    broke off has repaired all or nothing, and a second run finds nothing. If the source
+    repeats a key, its newest row counts."""
     key, store = KEYS[table], bronze.store(table)
     source = with_created_day(normalize_types(source))
-    source = latest_per_key(source, key, "created_at", [c for c in source.columns if c not in (key, "created_at")])
+    source, stored = one_per_key(source, key, "created_at"), store.read()
     ensure_checkpoint_dir(bronze.spark)
-    found = differences(store.read(), source, key).checkpoint()
+    compared = source
+    if stored is not None:
+        keys = differing_keys(stored, source, key).checkpoint()
+        count = keys.count()
+        stored, compared = with_keys(stored, keys, key, count), with_keys(source, keys, key, count)
+    found = differences(stored, compared, key).checkpoint()
     # Pairs of days: one row per day, and a few more where rows moved.
     moved = found.select(F.col("_old").isNotNull().alias("was"), f"_old.{PARTITION}",
                          F.col("_new").isNotNull().alias("is"), F.col(f"_new.{PARTITION}").alias("day")).distinct().collect()
     days = {store.part(r[PARTITION]) for r in moved if r["was"]} | {store.part(r["day"]) for r in moved if r["is"]}
     if days:
         rows = found.filter(F.col("_new").isNotNull()).select("_new.*")
-        if store.exists():
-            kept = store.read(days).join(found.select(key), key, "left_anti")
+        if stored is not None:
+            kept = without_keys(store.read(days), found, key, count)
             rows = kept.unionByName(rows, allowMissingColumns=True)
         store.replace_parts(rows, days)
     return found.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
