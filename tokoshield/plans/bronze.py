@@ -121,7 +121,8 @@ def merge_by_day(table: TableStore, incoming: DataFrame, key: str,
     """Merge ``incoming`` into a table partitioned by day, by ``key``.
 
     Which keys are new, or newer than stored, is worked out from digests of the rows; whole
-    rows are read again for those keys only. Only new keys: their rows are added to their
+    rows are read again for those keys only. Of a small load, such as that of one day, the
+    stored table is not shuffled. Only new keys: their rows are added to their
     days. Otherwise the days that those rows come to, and the days that their keys leave,
     are replaced, and every other day stays as it is. Columns that the source gained are
     added to the table. Returns 'created', 'appended', 'unchanged' or 'rewritten'.
@@ -131,9 +132,10 @@ def merge_by_day(table: TableStore, incoming: DataFrame, key: str,
         table.append(one_per_key(incoming, key, ts_col))
         return "created"
     count = incoming.count()
+    few = count <= FEW_KEYS
     if count == 0:
         return "unchanged"
-    if count <= FEW_KEYS:
+    if few:
         incoming = latest_per_key(incoming, key, ts_col, [c for c in incoming.columns if c not in (key, ts_col)])
         current = with_keys(current, incoming, key, count)
     else:
@@ -142,16 +144,17 @@ def merge_by_day(table: TableStore, incoming: DataFrame, key: str,
     # A column that the source gained since counts as null in the stored rows.
     stored = [F.col(c) if c in current.columns else F.lit(None) for c in payload]
     old = current.select(key, F.col(day).alias("_old_day"), F.col(ts_col).alias("_old_ts"), row_digest(*stored).alias("_old"))
-    new = incoming.select(key, day, F.col(ts_col).alias("_ts"), row_digest(*map(F.col, payload)).alias("_new"))
+    new = incoming.select(*(incoming.columns if few else (key, day)), F.col(ts_col).alias("_ts"),
+                          row_digest(*map(F.col, payload)).alias("_new"))
     wins = newest_first(F.col("_ts"), F.lit(1)) > newest_first(F.col("_old_ts"), F.lit(0))
     ensure_checkpoint_dir(table.spark)
     winners = (new.join(old, key, "left").filter(F.col("_old").isNull() | (wins & (F.col("_old") != F.col("_new"))))
-               .select(key, day, "_old_day", F.col("_old").isNotNull().alias("_known")).checkpoint())
+               .withColumn("_known", F.col("_old").isNotNull()).drop("_ts", "_new", "_old_ts", "_old").checkpoint())
     touched = winners.groupBy(day, "_old_day", "_known").count().collect()  # pairs of days
     if not touched:
         return "unchanged"
     won = sum(row["count"] for row in touched)
-    rows = with_keys(incoming, winners, key, won)
+    rows = winners.select(*incoming.columns) if few else with_keys(incoming, winners, key, won)
     if not any(row["_known"] for row in touched):
         table.append(rows)
         return "appended"
