@@ -47,3 +47,28 @@ def test_fact_takes_only_newer_orders(spark, sf001):
     assert newer and set(after) == set(before) | newer
     assert wh.add_newer_orders(orders) == "unchanged"
     assert wh.table("fact_order").count() == len(after)
+
+
+def test_rule_candidates_expand_groups_of_orders(spark):
+    from collections import Counter
+    from itertools import combinations
+    # Made-up orders; product 7 has enough confirmed frauds, the others do not.
+    rows = [(f"o{i}", "ID" if i % 3 else None, "card", i % 2, 7 if i % 4 else i, START, "genuine" if i % 5 else "frauds") for i in range(60)]
+    orders = spark.createDataFrame(rows, "order_id string, country_code string, payment_method string, quantity long, "
+                                         "product_id long, created_at timestamp, status string")
+    for name in ("card_brand", "card_country", "ewallet_provider", "bank_code"):
+        orders = orders.withColumn(name, fraud_review.F.lit(None).cast("string"))
+    cases = spark.createDataFrame([(f"o{i}", "fraud" if i % 2 else "ok") for i in range(50)], "order_id string, outcome string")
+    found = fraud_review.fraud_rule_candidates(orders, cases, least=8)
+    all_orders, confirmed = Counter(), Counter()
+    for i, (_, country, method, quantity, product, *_) in enumerate(rows):
+        traits = [f"{k}={v}" for k, v in (("country_code", country), ("payment_method", method), ("quantity", quantity),
+                                          ("product_id", product), ("hour", 9)) if v is not None]
+        for part in (c for n in (1, 2, 3) for c in combinations(traits, n)):
+            all_orders[part] += 1
+            confirmed[part] += i < 50 and i % 2
+    assert {tuple(r.traits): (r.flagged_orders, r.confirmed_orders) for r in found.collect()} == {
+        part: (all_orders[part], n) for part, n in confirmed.items() if n >= 8}
+    # Sets are built from groups of orders: nothing above them joins the orders again.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Join")

@@ -49,9 +49,8 @@ def rule_hit_precision(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def order_traits() -> Column:
-    """An order's traits: 'column=value' for each of ``TRAITS`` that is not null."""
-    values = {name: F.col(name) for name in TRAITS} | {"hour": F.hour("created_at")}
-    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items()]))
+    """An order's traits: 'column=value' for each of ``TRAITS`` and the hour that is not null."""
+    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in (*TRAITS, "hour")]))
 
 
 def trait_sets(traits: Column) -> Column:
@@ -71,18 +70,23 @@ def fraud_rule_candidates(orders: DataFrame, outcomes: DataFrame, least: int = 2
     many orders have them, how many of those were decided and confirmed, how many
     confirmed ones passed as genuine, and the confirmed share of the decided.
 
-    Confirmed frauds are few, so they alone name the sets. The sets of all other orders
-    meet that short list before anything is grouped, and are counted within tasks first."""
-    judged = orders.select("order_id", "status", order_traits().alias("_traits")).join(decided_orders(outcomes), "order_id", "left")
-    rows = judged.select("status", "confirmed", F.explode(trait_sets(F.col("_traits"))).alias("traits"))
-    wanted = (orders.select("order_id", order_traits().alias("_traits"))
-              .join(decided_orders(outcomes).filter("confirmed"), "order_id")
-              .select(F.explode(trait_sets(F.col("_traits"))).alias("traits"))
-              .groupBy("traits").count().filter(F.col("count") >= least).select("traits"))
-    return (rows.join(wanted, "traits", "left_semi").groupBy("traits")
-            .agg(F.count("*").alias("flagged_orders"), F.count("confirmed").alias("decided_orders"),
-                 F.count_if("confirmed").alias("confirmed_orders"),
-                 F.count_if(F.col("confirmed") & (F.col("status") == GENUINE)).alias("missed_orders"))
+    A set can't be shared by more confirmed frauds than each of its traits. So products with
+    fewer frauds than ``least`` are left out first, and orders with the same remaining traits
+    become one row. Only those rows are expanded into sets, not every order."""
+    judged = (orders.select("order_id", "status", "created_at", *TRAITS)
+              .join(decided_orders(outcomes), "order_id", "left"))
+    suspect = (judged.filter("confirmed AND product_id IS NOT NULL").groupBy("product_id").count()
+               .filter(F.col("count") >= least).select("product_id", F.lit(True).alias("_suspect")))
+    counts = {"flagged_orders": F.count("*"), "decided_orders": F.count("confirmed"),
+              "confirmed_orders": F.count_if("confirmed"),
+              "missed_orders": F.count_if(F.col("confirmed") & (F.col("status") == GENUINE))}
+    alike = (judged.join(F.broadcast(suspect), "product_id", "left")
+             .withColumn("product_id", F.when(F.col("_suspect"), F.col("product_id")))
+             .withColumn("hour", F.hour("created_at"))
+             .groupBy(*TRAITS, "hour").agg(*[count.alias(name) for name, count in counts.items()]))
+    return (alike.select(F.explode(trait_sets(order_traits())).alias("traits"), *counts)
+            .groupBy("traits").agg(*[F.sum(name).alias(name) for name in counts])
+            .filter(F.col("confirmed_orders") >= least)
             .select("*", ratio("confirmed_orders", "decided_orders").alias("precision")))
 
 
