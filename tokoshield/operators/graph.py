@@ -9,7 +9,8 @@ as user ids, so a component ends labelled with its smallest user id. Each
 round is a few joins and two partially aggregated group-bys, plus pointer
 jumping (a user takes the label of its label), so long chains collapse in a
 logarithmic number of rounds; the label table is checkpointed every round to
-cut lineage, and the loop stops when no label changes.
+cut lineage, and the loop stops when no label changes. All joins are merge joins: a
+broadcast in each of them, round after round, would fill the memory of the driver.
 """
 
 from __future__ import annotations
@@ -29,11 +30,11 @@ def connected_users(edges: DataFrame, user_col: str = "user_id", value_col: str
              .filter(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct()).checkpoint()
     labels = links.select("u").distinct().select("u", F.col("u").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        value_labels = (links.join(labels, "u").groupBy("v")
+        value_labels = (links.join(labels.hint("merge"), "u").groupBy("v")
                         .agg(F.min("label").alias("label")))
-        pulled = (links.join(value_labels, "v").groupBy("u")
+        pulled = (links.join(value_labels.hint("merge"), "v").groupBy("u")
                   .agg(F.min("label").alias("pulled")))
-        pulled_labels = (labels.join(pulled, "u", "left")
+        pulled_labels = (labels.join(pulled.hint("merge"), "u", "left")
                          .select("u", F.least("label", F.coalesce("pulled", "label"))
                                  .alias("label")))
         # Pointer jumping: a user also takes its label's label. Labels stay
@@ -41,9 +42,9 @@ def connected_users(edges: DataFrame, user_col: str = "user_id", value_col: str
         # each round instead of by one step.
         parents = pulled_labels.select(F.col("u").alias("label"),
                                        F.col("label").alias("grand"))
-        updated = (pulled_labels.join(parents, "label", "left")
+        updated = (pulled_labels.join(parents.hint("merge"), "label", "left")
                    .select("u", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                   .join(labels.select("u", F.col("label").alias("_old")), "u")
+                   .join(labels.select("u", F.col("label").alias("_old")).hint("merge"), "u")
                    .select("u", "label", (F.col("label") < F.col("_old")).alias("_changed"))
                    .checkpoint())
         changed = updated.filter("_changed").limit(1).count()
