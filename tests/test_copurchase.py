@@ -12,6 +12,20 @@ import pytest
 from tokoshield.plans.customers import product_copurchase_pairs
 
 
+def test_busy_customers_are_counted_by_tiles(spark):
+    # Made-up orders: users 1-5 buy 30 products each, the others 4; user 1 alone buys 300 more.
+    bought = [(u, (u * 3 + i) % 40) for u in range(1, 6) for i in range(30)]
+    bought += [(u, (u * i) % 40) for u in range(6, 60) for i in range(4)] + [(1, p) for p in range(100, 400)]
+    baskets = defaultdict(set)
+    for user, product in bought:
+        baskets[user].add(product)
+    counts = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket), 2))
+    orders = spark.createDataFrame([(*b, "genuine") for b in bought], "user_id long, product_id long, status string")
+    for least in (1, 3):
+        got = product_copurchase_pairs(orders, min_buyers=least, tile=7, block=50, many=10).collect()
+        assert {(r.product_a, r.product_b): r.buyers for r in got} == {p: n for p, n in counts.items() if n >= least}
+
+
 @pytest.mark.parametrize("tile,block", [(512, 2_000_000), (7, 150)])
 def test_pairs_match_brute_force(spark, tile, block):
     rng = random.Random(4)

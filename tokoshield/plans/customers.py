@@ -174,6 +174,7 @@ def customer_value_segments(orders: DataFrame, as_of: str = RFM_AS_OF,
 
 
 TILE = 512             # products per side of a count matrix
+MANY_PRODUCTS = 1000   # users who bought more are counted by tiles
 _USERS_AT_ONCE = 4096  # rows of the 0/1 matrices that are multiplied at a time
 
 
@@ -207,19 +208,13 @@ def _pair_counts(bought: pd.DataFrame) -> pd.DataFrame:
                          "buyers": shared[a, b].astype("int64")})
 
 
-def product_copurchase_pairs(orders: DataFrame, min_buyers: int = 3, tile: int = TILE,
-                             block: int = 2_000_000) -> DataFrame:
-    """Product pairs with at least ``min_buyers`` distinct shared genuine buyers.
+def _shared_by_tiles(bought: DataFrame, tile: int, block: int) -> DataFrame:
+    """(product_a, product_b, buyers) for users who bought very many products.
 
     Products are hashed into tiles of about ``tile`` and users into blocks that hold
     about ``block`` purchases. A task counts the pairs between two tiles for one block,
     so its memory depends neither on the number of products nor on how much one user
-    buys, and it returns at most tile x tile counts. These are then added up per pair.
-    """
-    ensure_checkpoint_dir(orders.sparkSession)
-    ship_package(orders.sparkSession)
-    bought = (orders.filter(_is(GENUINE) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-              .select("user_id", "product_id").distinct().checkpoint())
+    buys, and it returns at most tile x tile counts."""
     purchases, products = bought.agg(F.count("*"), F.approx_count_distinct("product_id")).first()
     tiles, blocks = products // tile + 1, purchases // block + 1
     own, other = F.col("tile"), F.col("other")
@@ -228,9 +223,40 @@ def product_copurchase_pairs(orders: DataFrame, min_buyers: int = 3, tile: int =
               .select("user_id", "product_id", "tile", F.least(own, other).alias("tile_a"),
                       F.greatest(own, other).alias("tile_b"),
                       F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block")))
-    counts = paired.groupBy("tile_a", "tile_b", "block").applyInPandas(
+    return paired.groupBy("tile_a", "tile_b", "block").applyInPandas(
         _pair_counts, "product_a long, product_b long, buyers long")
-    return (counts.groupBy("product_a", "product_b").agg(F.sum("buyers").alias("buyers"))
+
+
+def product_copurchase_pairs(orders: DataFrame, min_buyers: int = 3, tile: int = TILE,
+                             block: int = 2_000_000, many: int = MANY_PRODUCTS) -> DataFrame:
+    """Product pairs with at least ``min_buyers`` distinct shared genuine buyers.
+
+    Such a pair has a buyer besides the ``min_buyers`` - 1 users who bought the most
+    products. So all other users name the pairs, and those few are then added where they
+    bought both: a reseller of the whole catalog never yields all its pairs. Users with up
+    to ``many`` products are joined with themselves, busier ones are counted by tiles.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    ship_package(orders.sparkSession)
+    bought = (orders.filter(_is(GENUINE) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+              .select("user_id", "product_id").distinct().checkpoint())
+    sizes = bought.groupBy("user_id").agg(F.count("*").alias("products"))
+    busiest = [row[0] for row in sizes.orderBy(F.desc("products"), "user_id").limit(min_buyers - 1).collect()]
+    others = bought.filter(~F.col("user_id").isin(busiest)).join(sizes, "user_id").checkpoint()
+    usual = others.filter(F.col("products") <= many)
+    x, y = (usual.select("user_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
+    pairs = x.join(y, "user_id").filter("product_a < product_b").select("product_a", "product_b", F.lit(1).cast("long").alias("buyers"))
+    busy = others.filter(F.col("products") > many).select("user_id", "product_id")
+    if not busy.isEmpty():
+        pairs = pairs.unionByName(_shared_by_tiles(busy, tile, block))
+    counts = pairs.groupBy("product_a", "product_b").agg(F.sum("buyers").alias("buyers"))
+    by_busiest = (bought.filter(F.col("user_id").isin(busiest)).groupBy("product_id")
+                  .agg(F.collect_list("user_id").alias("who")))  # one short row per product
+    for side in "ab":
+        counts = counts.join(F.broadcast(by_busiest.select(F.col("product_id").alias(f"product_{side}"), F.col("who").alias(f"who_{side}"))),
+                             f"product_{side}", "left")
+    both = F.when(F.col("who_a").isNotNull() & F.col("who_b").isNotNull(), F.size(F.array_intersect("who_a", "who_b"))).otherwise(0)
+    return (counts.select("product_a", "product_b", (F.col("buyers") + both).alias("buyers"))
             .filter(F.col("buyers") >= min_buyers))
 
 
