@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tokoshield.llm import shingle_join
@@ -65,3 +66,26 @@ def test_empty_table_and_missing_ids(spark):
     rows = [(None, "a b c d e f"), (7, "A b c d e f"), (None, None), (3, " ")]
     found = shingle_join.similar_documents(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, found), key=str) == sorted([(None, 2, 7), (7, 2, 7), (None, 0, None), (3, 0, 3)], key=str)
+
+
+def test_repeated_rows_link_nothing_else(spark):
+    """Two texts that share most of their first tokens, but too few of all, each twice."""
+    texts = near_copies()
+    rows = spark.createDataFrame([*texts.items()] * 2, "doc_id long, text string")
+    found = {tuple(r) for r in shingle_join.similar_documents(rows, 4, 85).collect()}
+    assert found == {(i, *values) for i, values in groups(texts, 4, 85).items()}
+
+
+def test_only_texts_of_likely_pairs_are_moved(spark):
+    """Pairs are dropped by their sketches, and texts that no pair needs before the join."""
+    hashes = np.random.default_rng(5).integers(0, 1 << 63, 600, np.uint64) << np.uint64(1)
+    sets = [hashes[:300], hashes[10:310], hashes[300:]]
+    held = shingle_join.sketches(np.concatenate(sets), np.repeat(np.arange(3), 300), 3).to_pylist()
+    kinds = spark.createDataFrame([(i, 10 + i, 300, bytearray(x)) for i, x in enumerate(held)], "node long, row long, n long, sketch binary")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in shingle_join.may_be_similar(pairs, kinds, 85).collect()] == [(0, 1, 10, 11)]
+
+    rows = [-(1 << 63), -5, 0, 1, 32767, 32768, 32769, (1 << 26) - 1, (1 << 63) - 1]
+    texts = spark.createDataFrame([(row + d, "x") for row in rows for d in (0, 77) if row + d < 1 << 63], "row long, text string")
+    kept = shingle_join.only_rows(texts, spark.createDataFrame([(row,) for row in rows], "row long"))
+    assert sorted(r.row for r in kept.collect()) == rows
