@@ -180,3 +180,12 @@ def test_spend_clusters_separate_customers(spark):
     groups = [{found[u].segment for u in range(a, a + 10)} for a in (0, 10, 20)]
     assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
     assert found[12].spend == 20 * 50_000_000 and found[25].spend == 0 and found[25].fraud_share == 1
+
+
+def test_training_rows_come_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr("tokoshield.plans.models.ROWS_PER_PART", 100)
+    orders = spark.range(1_000).select(F.concat(F.lit("o"), "id").alias("order_id"), "id").coalesce(1)
+    parts = [r["count"] for r in models.dealt(orders, ["id"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(parts) == 10 and max(parts) < 200 and sum(parts) == 1_000
+    other = models.dealt(orders.repartition(7), ["id"])
+    assert other.collect() == models.dealt(orders, ["id"]).collect()
