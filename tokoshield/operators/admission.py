@@ -22,6 +22,9 @@ same order is a silent duplicate (a redelivery or a producer retry).
 
 The same functions serve the batch job and each streaming micro-batch: the
 caller passes the keys already stored and the payloads already seen.
+
+Whole messages are not shuffled for any of this. Keys are looked up on their own, and
+only the exceptions, unknown keys and messages that are not stored, are joined back.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokoshield.operators import decode as dec
-from tokoshield.operators.joins import keys_present, lookup_join, restrict_to_keys
+from tokoshield.operators.joins import join_few, keys_missing, keys_present, lookup_join, restrict_to_keys
 from tokoshield.operators.scoring import flatten_orders, wire_time, with_verdict
 from tokoshield.session import ensure_checkpoint_dir
 
@@ -64,22 +67,17 @@ def screen(messages: DataFrame, user_ids: DataFrame, product_ids: DataFrame) ->
     # step of the batch read this copy instead of decoding again.
     ensure_checkpoint_dir(messages.sparkSession)
     classified = dec.classify_messages(messages).checkpoint()
-    # Look up only the keys the messages mention: the (possibly huge) user
-    # and product tables are filtered by the messages' distinct keys, and
-    # the few matches are joined back.
-    users = (keys_present(user_ids, classified, "user_id")
-             .select(F.col("user_id").alias("_uid"), F.lit(True).alias("_user_ok")))
-    products = (keys_present(product_ids, classified, "product_id")
-                .select(F.col("product_id").alias("_pid"), F.lit(True).alias("_product_ok")))
-    checked = lookup_join(classified, users, classified["user_id"] == users["_uid"])
-    checked = lookup_join(checked, products, checked["product_id"] == products["_pid"])
-    fk_ok = ((F.col("user_id").isNull() | F.col("_user_ok").isNotNull())
-             & (F.col("product_id").isNull() | F.col("_product_ok").isNotNull()))
+    users = keys_missing(user_ids, classified, "user_id").select(F.col("user_id").alias("_uid"), F.lit(None).cast("long").alias("_pid"))
+    products = keys_missing(product_ids, classified, "product_id").select(F.lit(None).cast("long").alias("_uid"), F.col("product_id").alias("_pid"))
+    unknown = users.unionByName(products).checkpoint()
+    count = unknown.count()
+    checked = join_few(classified, unknown.filter("_uid IS NOT NULL").select("_uid"), F.col("user_id") == F.col("_uid"), count)
+    checked = join_few(checked, unknown.filter("_pid IS NOT NULL").select("_pid"), F.col("product_id") == F.col("_pid"), count)
+    fk_ok = F.col("_uid").isNull() & F.col("_pid").isNull()
     reason = (F.when(F.col("decode_error").isNotNull(), F.col("decode_error"))
               .when(~limits_ok(), F.lit(LIMIT))
               .when(~fk_ok, F.lit(FOREIGN_KEY)))
-    screened = checked.withColumn("reason", reason).drop("_uid", "_pid", "_user_ok",
-                                                         "_product_ok", "decode_error")
+    screened = checked.withColumn("reason", reason).drop("_uid", "_pid", "decode_error")
     return with_verdict(screened)
 
 
@@ -90,9 +88,19 @@ def admit(candidates: DataFrame, stored_ids: DataFrame, seen_payloads: DataFrame
     ``stored_ids`` holds order_ids already in the table; ``seen_payloads``
     (order_id, payload_hash) holds the payloads of earlier candidates, from
     previous micro-batches. Within the batch, candidates are ordered by
-    (publish_time, message_id).
+    (publish_time, message_id); each message_id comes once.
     """
-    with_hash = candidates.withColumn("payload_hash", F.sha2(F.col("data"), 256))
+    # Most orders have one message and are new. Only the others need a decision.
+    contested = (candidates.groupBy("order_id").count().filter("count > 1").select("order_id", F.lit(False).alias("_in_store"))
+                 .unionByName(keys_present(stored_ids, candidates, "order_id").withColumn("_in_store", F.lit(True))))
+    if seen_payloads is not None:
+        seen = restrict_to_keys(seen_payloads.select("order_id", "payload_hash"), candidates, "order_id").distinct().checkpoint()
+        contested = contested.unionByName(seen.select("order_id", F.lit(False).alias("_in_store")))
+    contested = contested.groupBy(F.col("order_id").alias("_order")).agg(F.max("_in_store").alias("_in_store")).checkpoint()
+    payload_hash = F.sha2(F.col("data"), 256).alias("payload_hash")
+    with_hash = (join_few(candidates.select("order_id", "publish_time", "message_id", "data"), contested,
+                          F.col("order_id") == F.col("_order"), contested.count())
+                 .filter("_order IS NOT NULL").select("order_id", "publish_time", "message_id", payload_hash, "_in_store").checkpoint())
     key = F.struct("publish_time", "message_id")
     firsts = (with_hash.groupBy("order_id", "payload_hash")
               .agg(F.min(key).alias("_first_of_payload")))
@@ -100,24 +108,20 @@ def admit(candidates: DataFrame, stored_ids: DataFrame, seen_payloads: DataFrame
                     .agg(F.min("_first_of_payload").alias("_first_of_order")))
     decided = (with_hash.join(firsts, ["order_id", "payload_hash"])
                .join(order_firsts, "order_id"))
-    stored = keys_present(stored_ids, candidates, "order_id").withColumn(
-        "_in_store", F.lit(True))
-    decided = lookup_join(decided, stored, "order_id")
     if seen_payloads is not None:
-        seen = (restrict_to_keys(seen_payloads.select("order_id", "payload_hash"),
-                                 candidates, "order_id")
-                .distinct().withColumn("_seen", F.lit(True)))
-        decided = lookup_join(decided, seen, ["order_id", "payload_hash"])
+        decided = lookup_join(decided, seen.withColumn("_seen", F.lit(True)), ["order_id", "payload_hash"])
     else:
         decided = decided.withColumn("_seen", F.lit(None).cast("boolean"))
     own = key
     outcome = (F.when(F.col("_seen"), F.lit("silent"))
                .when(own != F.col("_first_of_payload"), F.lit("silent"))
-               .when((own == F.col("_first_of_order")) & F.col("_in_store").isNull(),
+               .when((own == F.col("_first_of_order")) & ~F.col("_in_store"),
                      F.lit("stored"))
                .otherwise(F.lit(DUPLICATE_KEY)))
-    return decided.withColumn("outcome", outcome).drop(
-        "_first_of_payload", "_first_of_order", "_in_store", "_seen")
+    refused = (decided.select(F.col("message_id").alias("_message"), outcome.alias("_outcome"))
+               .filter(F.col("_outcome") != "stored").checkpoint())
+    return (join_few(candidates.select("*", payload_hash), refused, F.col("message_id").eqNullSafe(F.col("_message")), refused.count())
+            .withColumn("outcome", F.coalesce("_outcome", F.lit("stored"))).drop("_message", "_outcome"))
 
 
 def stored_rows(admitted: DataFrame) -> DataFrame:

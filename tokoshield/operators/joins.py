@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: As many rows are sent to every task, so that the rows that they meet need no shuffle.
+FEW_ROWS = 500_000
+
+
 def lookup_join(big: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
     """Join ``big`` to ``lookup``."""
     return big.join(lookup, on=on, how=how)
@@ -28,3 +32,15 @@ def restrict_to_keys(table: DataFrame, probe_keys: DataFrame, key: str) -> DataF
 def keys_present(table: DataFrame, probe_keys: DataFrame, key: str) -> DataFrame:
     """The distinct ``key`` values of ``probe_keys`` that occur in ``table``."""
     return restrict_to_keys(table.select(key), probe_keys, key).distinct()
+
+
+def keys_missing(table: DataFrame, probe_keys: DataFrame, key: str) -> DataFrame:
+    """The distinct ``key`` values of ``probe_keys``, null aside, that ``table`` lacks."""
+    probe = probe_keys.select(key).filter(F.col(key).isNotNull()).distinct()
+    return probe.join(table.select(key).hint("merge"), key, "left_anti")
+
+
+def join_few(big: DataFrame, few: DataFrame, on: Column, count: int) -> DataFrame:
+    """Every row of ``big`` with the row of ``few`` that it meets. ``few`` has at most
+    ``count`` rows; unless those are many, ``big`` is not shuffled."""
+    return big.join(F.broadcast(few) if count <= FEW_ROWS else few.hint("merge"), on, "left")
