@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tokoshield.operators.joins import join_few, keys_missing, keys_present, lookup_join
+from tokoshield.sources.ledger import KeyLedger
 
 
 @pytest.mark.parametrize("threshold, broadcast", [("10m", True), ("-1", False)])
@@ -33,3 +34,14 @@ def test_few_rows_join_without_a_shuffle(spark, monkeypatch):
         joined = join_few(big, few, F.col("k") == F.col("other"), 10)
         assert joined.count() == 2_000 and joined.filter("other IS NOT NULL").count() == 10
         assert joined._jdf.queryExecution().sparkPlan().toString().startswith("SortMergeJoin" if shuffled else "BroadcastHashJoin")
+
+
+def test_key_lookups_of_a_stream_need_no_broadcast(spark, tmp_path):
+    """They run in every micro-batch, and each broadcast passes through the driver."""
+    table, keys = (spark.range(n).select(F.col("id").cast("string").alias("key")) for n in (1_000, 50))
+    ledger = KeyLedger(spark, str(tmp_path / "keys"))
+    ledger.add(table.withColumn("note", F.lit("x")), 0)
+    for found in (keys_present(table, keys, "key"), ledger.find(keys, lambda batch: batch == 0)):
+        assert sorted(int(row.key) for row in found.collect()) == list(range(50))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
