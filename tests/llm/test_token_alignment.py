@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -61,3 +62,15 @@ def test_alignment(spark, corpus, texts, in_memory):
 
 def test_empty_table(spark, corpus):
     assert token_alignment.align(corpus.limit(0), tokens.vocabulary_file(), token_alignment.piece_model()).count() == 0
+
+
+def test_tasks_receive_few_texts_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    rows, before = spark.range(0, 3_000, 1, 1), spark.conf.get(token_alignment.BATCH_SETTING)
+    with token_alignment.small_batches(spark):
+        received = [row.n for row in rows.mapInArrow(sizes, "n long").collect()]
+    assert sum(received) == 3_000 and max(received) == token_alignment.BATCH_ROWS
+    assert spark.conf.get(token_alignment.BATCH_SETTING) == before
