@@ -133,3 +133,11 @@ def test_text_after_the_object_is_refused(spark):
     assert [errors[str(i)] for i in range(len(texts))] == ["schema"] * 2 + ["undecodable"] * 6
     ids = {r.message_id: r.o for r in rows.select("message_id", payload_order_id(F.col("data")).alias("o")).collect()}
     assert [ids[str(i)] for i in range(len(texts))] == ["ABCDE"] * 2 + [None] * 6
+
+
+def test_decoding_is_short_enough_to_be_compiled(spark, capsys):
+    import re
+    messages, _, _ = frames(spark, golden_events())
+    dec.classify_messages(messages).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods

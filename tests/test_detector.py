@@ -259,3 +259,17 @@ def test_dedup_keeps_late_first_deliveries(spark, tmp_path):
     (dedup_redeliveries(messages).writeStream.format("parquet").option("path", out)
      .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination(120))
     assert sorted(r.message_id for r in spark.read.parquet(out).collect()) == ["a", "b", "c", "d"]
+
+
+def test_micro_batch_reads_earlier_keys_once(spark, tmp_path, monkeypatch):
+    from tests.fixtures import frames, golden_events
+    from tokoshield.sources.ledger import KeyLedger
+    messages, users, products = frames(spark, golden_events())
+    detector = FraudDetector(spark, str(tmp_path), users, products, spark.createDataFrame([("00001",)], "order_id string"))
+    reads, find = [], KeyLedger.find
+    monkeypatch.setattr(KeyLedger, "find", lambda *given: reads.append(1) or find(*given))
+    for batch in range(2):  # all messages of the second one are redelivered
+        detector.process_batch(messages, batch)
+    assert len(reads) == 2
+    assert [r.order_id for r in detector.rejected().collect()] == ["00001"]
+    assert detector.stored().count() == messages.count() - 1

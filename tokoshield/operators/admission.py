@@ -66,7 +66,7 @@ def screen(messages: DataFrame, user_ids: DataFrame, product_ids: DataFrame) ->
     # Decoded once and materialized: the key lookups below and every later
     # step of the batch read this copy instead of decoding again.
     ensure_checkpoint_dir(messages.sparkSession)
-    classified = dec.classify_messages(messages).checkpoint()
+    classified = dec.classify_messages(messages).withColumn("_fits", limits_ok()).checkpoint()
     users = keys_missing(user_ids, classified, "user_id").select(F.col("user_id").alias("_uid"), F.lit(None).cast("long").alias("_pid"))
     products = keys_missing(product_ids, classified, "product_id").select(F.lit(None).cast("long").alias("_uid"), F.col("product_id").alias("_pid"))
     unknown = users.unionByName(products).checkpoint()
@@ -75,9 +75,9 @@ def screen(messages: DataFrame, user_ids: DataFrame, product_ids: DataFrame) ->
     checked = join_few(checked, unknown.filter("_pid IS NOT NULL").select("_pid"), F.col("product_id") == F.col("_pid"), count)
     fk_ok = F.col("_uid").isNull() & F.col("_pid").isNull()
     reason = (F.when(F.col("decode_error").isNotNull(), F.col("decode_error"))
-              .when(~limits_ok(), F.lit(LIMIT))
+              .when(~F.col("_fits"), F.lit(LIMIT))
               .when(~fk_ok, F.lit(FOREIGN_KEY)))
-    screened = checked.withColumn("reason", reason).drop("_uid", "_pid", "decode_error")
+    screened = checked.withColumn("reason", reason).drop("_uid", "_pid", "_fits", "decode_error")
     return with_verdict(screened)
 
 
@@ -90,17 +90,19 @@ def admit(candidates: DataFrame, stored_ids: DataFrame, seen_payloads: DataFrame
     previous micro-batches. Within the batch, candidates are ordered by
     (publish_time, message_id); each message_id comes once.
     """
-    # Most orders have one message and are new. Only the others need a decision.
-    contested = (candidates.groupBy("order_id").count().filter("count > 1").select("order_id", F.lit(False).alias("_in_store"))
-                 .unionByName(keys_present(stored_ids, candidates, "order_id").withColumn("_in_store", F.lit(True))))
+    # Most orders have one message and are new. Only the others need a decision, for which
+    # the keys of all messages are enough.
+    payload_hash = F.sha2(F.col("data"), 256).alias("payload_hash")
+    candidates = candidates.select("*", payload_hash)
+    keys = candidates.select("order_id", "publish_time", "message_id", "payload_hash").checkpoint()
+    contested = (keys.groupBy("order_id").count().filter("count > 1").select("order_id", F.lit(False).alias("_in_store"))
+                 .unionByName(keys_present(stored_ids, keys, "order_id").withColumn("_in_store", F.lit(True))))
     if seen_payloads is not None:
-        seen = restrict_to_keys(seen_payloads.select("order_id", "payload_hash"), candidates, "order_id").distinct().checkpoint()
+        seen = restrict_to_keys(seen_payloads.select("order_id", "payload_hash"), keys, "order_id").distinct()
         contested = contested.unionByName(seen.select("order_id", F.lit(False).alias("_in_store")))
     contested = contested.groupBy(F.col("order_id").alias("_order")).agg(F.max("_in_store").alias("_in_store")).checkpoint()
-    payload_hash = F.sha2(F.col("data"), 256).alias("payload_hash")
-    with_hash = (join_few(candidates.select("order_id", "publish_time", "message_id", "data"), contested,
-                          F.col("order_id") == F.col("_order"), contested.count())
-                 .filter("_order IS NOT NULL").select("order_id", "publish_time", "message_id", payload_hash, "_in_store").checkpoint())
+    with_hash = (join_few(keys, contested, F.col("order_id") == F.col("_order"), contested.count())
+                 .filter("_order IS NOT NULL").drop("_order").checkpoint())
     key = F.struct("publish_time", "message_id")
     firsts = (with_hash.groupBy("order_id", "payload_hash")
               .agg(F.min(key).alias("_first_of_payload")))
@@ -120,7 +122,7 @@ def admit(candidates: DataFrame, stored_ids: DataFrame, seen_payloads: DataFrame
                .otherwise(F.lit(DUPLICATE_KEY)))
     refused = (decided.select(F.col("message_id").alias("_message"), outcome.alias("_outcome"))
                .filter(F.col("_outcome") != "stored").checkpoint())
-    return (join_few(candidates.select("*", payload_hash), refused, F.col("message_id").eqNullSafe(F.col("_message")), refused.count())
+    return (join_few(candidates, refused, F.col("message_id").eqNullSafe(F.col("_message")), refused.count())
             .withColumn("outcome", F.coalesce("_outcome", F.lit("stored"))).drop("_message", "_outcome"))
 
 

@@ -22,6 +22,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 #: One row per write, with a null ``part``, and one per partition that it wrote or emptied.
 LOG = ("seq long, folder string, part string, files long, bytes long, replaces boolean, "
        "batches array<long>, schema string")
+LOG_TYPES = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.string()]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 FILE_BYTES = 128 << 20
 
@@ -149,9 +151,12 @@ class TableStore:
         entries = [(seq, folder, None, 0, 0, None in replaces, sorted(batches), schema.json()),
                    *((seq, folder, name, files, size, name in replaces, None, None) for name, files, size in found),
                    *((seq, folder, name, 0, 0, True, None, None) for name in emptied)]
-        new = self.spark.createDataFrame(entries, LOG).coalesce(1)
+        names = [column.split()[0] for column in LOG.split(", ")]
+        # As an Arrow table, the entries reach the file without a Python worker.
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*entries), LOG_TYPES)]
+        new = self.spark.createDataFrame(pa.table(columns, names), LOG).coalesce(1)
         new.write.mode("append").parquet(f"{self.path}/log")
-        self._written = [*log, *(Row(*new.columns)(*entry) for entry in entries)]
+        self._written = [*log, *(Row(*names)(*entry) for entry in entries)]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""

@@ -65,6 +65,11 @@ def order_keys(rows: DataFrame) -> DataFrame:
     return rows.select(F.concat(F.lit("o:"), "order_id").alias("key"), F.col("payload_hash").alias("note"))
 
 
+def known_orders(keys: DataFrame) -> DataFrame:
+    """(order_id, payload_hash) of the keys of orders."""
+    return keys.select(F.substr("key", F.lit(3)).alias("order_id"), F.col("note").alias("payload_hash"))
+
+
 def message_key(column: str) -> Column:
     return F.concat(F.lit("m:"), column)
 
@@ -138,11 +143,15 @@ class FraudDetector:
         ensure_checkpoint_dir(self.spark)
         screened = adm.screen(dec.distinct_messages(batch), self.users, self.products)
         self._hold_history()
-        candidates, earlier = screened.filter(F.col("reason").isNull()), lambda batch: batch < batch_id
-        known = self._known_orders(candidates, earlier)
+        candidates = screened.filter(F.col("reason").isNull())
+        # Orders and messages are looked up together, so that all earlier keys are read once.
+        wanted = order_keys(candidates.withColumn("payload_hash", F.lit(None))).select("key").unionByName(
+            screened.select(message_key("message_id").alias("key")))
+        found = self.keys.find(wanted, lambda batch: batch < batch_id).checkpoint()
+        known = known_orders(found.filter(F.col("key").startswith("o:")))
         admitted = adm.admit(candidates, known.select("order_id"), known.filter("payload_hash IS NOT NULL")).checkpoint()
         refused = adm.rejects(screened, admitted).withColumn("key", message_key("message_id"))
-        refused = refused.join(self.keys.find(refused, earlier).hint("merge"), "key", "left_anti").dropDuplicates(["message_id"]).checkpoint()
+        refused = refused.join(found.select("key").hint("merge"), "key", "left_anti").dropDuplicates(["message_id"]).checkpoint()
         self.keys.add(order_keys(admitted).unionByName(refused.select("key", F.lit(None).cast("string").alias("note"))), batch_id)
         self.orders.append(adm.stored_rows(admitted), batch_id)
         self.rejects.append(refused.drop("key"), batch_id)
@@ -154,8 +163,7 @@ class FraudDetector:
     def _known_orders(self, candidates: DataFrame, batches: Callable[[int], bool]) -> DataFrame:
         """(order_id, payload_hash) of what some batches hold of the candidates' orders. Of
         each order with a candidate, one was stored, so every order found is in the table."""
-        found = self.keys.find(order_keys(candidates.withColumn("payload_hash", F.lit(None))), batches)
-        return found.select(F.substr("key", F.lit(3)).alias("order_id"), F.col("note").alias("payload_hash"))
+        return known_orders(self.keys.find(order_keys(candidates.withColumn("payload_hash", F.lit(None))), batches))
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None):
